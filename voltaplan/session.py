@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -70,7 +69,4 @@ def work_root(spark: SparkSession) -> str:
 
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh, never-reused folder under the working root for one run of a job."""
-    path = f"{work_root(spark)}/{job}/run-{uuid.uuid4().hex[:12]}"
-    if "://" not in path:
-        os.makedirs(path, exist_ok=True)
-    return path
+    return f"{work_root(spark)}/{job}/run-{uuid.uuid4().hex[:12]}"
