@@ -309,7 +309,7 @@ def run_soc_floor(spark: SparkSession, base: str,
         .withColumn("soc0_kwh", F.col("soc") * F.col("battery_kwh"))
     rows = ctx.lists.join(v, "vehicle_id").join(first, "vehicle_id", "left")
     s = expand_standin(rows, as_of, ctx.n)
-    trip_next = F.element_at(F.col("debits"), F.col("slot_idx") + 1)
+    trip_next = F.try_element_at(F.col("debits"), F.col("slot_idx") + 1)
     return s.select("vehicle_id", "slot_idx",
                     floor_expr(F.col("soc0_kwh"), F.col("soc_min_kwh"), None, F.col("first_trip"),
                                trip_next).alias("floor_kwh"))

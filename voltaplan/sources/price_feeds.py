@@ -36,7 +36,7 @@ def decode_spot_prices(price_feeds: DataFrame) -> DataFrame:
     """Spot payloads to hourly retail prices in ore/kWh for the payload's own zone."""
     p = price_feeds.filter(F.col("source") == "spot")
     parsed = F.from_json("body", SPOT_SCHEMA)
-    values = parsed["areas"][F.col("zone")]["values"]
+    values = F.try_element_at(parsed["areas"], F.col("zone"))["values"]
     points = F.filter(
         F.transform(values, lambda v: F.struct(F.try_to_timestamp(v["start"]).alias("ts"),
                                                retail_ore(v["value"]).alias("price"))),

@@ -34,7 +34,7 @@ def decode_trip_lists(trip_lists: DataFrame) -> DataFrame:
                  .otherwise(F.sequence(F.lit(0), F.size(arr) - 1)))
     staged = trip_lists.select("list_id", "vehicle_id", "written_at", arr.alias("_arr"),
                                F.explode(positions).alias("_pos"))
-    t = F.col("_arr")[F.col("_pos")]
+    t = F.when(F.col("_pos") >= 0, F.try_element_at(F.col("_arr"), F.col("_pos") + 1))
     bad = F.col("_pos") < 0
     return staged.select(
         "list_id", "vehicle_id", "written_at",
