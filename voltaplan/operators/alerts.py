@@ -238,3 +238,98 @@ k AS (SELECT *, CASE WHEN previous_amp = 0 AND last_amp > 0 THEN 'started'
 SELECT vehicle_id, as_of, kind, last_amp AS amp, CAST(previous_amp AS INTEGER) AS previous_amp
 FROM k WHERE kind IS NOT NULL AND NOT (m >= 0 AND m <= 405)
 """
+
+
+# ---------------------------------------------------------------- missed charge per window
+
+def window_latest(positions: DataFrame) -> DataFrame:
+    """Per vehicle and 15-minute window [w, w + 15 min): the window's newest distinct fix."""
+    p = positions.select("position_id", "vehicle_id", "ts", "latitude", "longitude",
+                         "battery_level").dropDuplicates(["position_id"])
+    p = p.withColumn("w", floor_slot("ts"))
+    best = p.groupBy("vehicle_id", "w").agg(F.max_by(
+        F.struct("position_id", "ts", "latitude", "longitude", "battery_level"),
+        F.struct("ts", "position_id")).alias("r"))
+    return best.select("vehicle_id", "w", "r.*")
+
+
+def best_state_rows(plan_state: DataFrame) -> DataFrame:
+    """One state per (vehicle, as_of): larger amps, then larger target (NULL target as 0)."""
+    s = plan_state.withColumn("target_soc", F.coalesce(F.col("target_soc"), F.lit(0.0)))
+    return s.groupBy("vehicle_id", "as_of").agg(
+        F.max_by(F.struct("last_amp", "target_soc"), F.struct("last_amp", "target_soc")).alias("st"))
+
+
+def state_as_of(keys: DataFrame, plan_state: DataFrame, at: str = "w") -> DataFrame:
+    """For each (vehicle_id, ``at``) row: the newest state with as_of <= at.
+
+    Work is bucketed by UTC day: inside a vehicle-day at most a day of windows and
+    states are ordered; the state carried into a day comes from a per-day table.
+    """
+    s = best_state_rows(plan_state).withColumn("_day", F.to_date("as_of"))
+    k = keys.select("vehicle_id", F.col(at).alias("_t")).distinct().withColumn("_day", F.to_date("_t"))
+    last_of_day = s.groupBy("vehicle_id", "_day").agg(F.max_by("st", "as_of").alias("_last"))
+    days = k.select("vehicle_id", "_day").distinct().join(last_of_day, ["vehicle_id", "_day"], "full")
+    wd = Window.partitionBy("vehicle_id").orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    carry = days.select("vehicle_id", "_day", F.last("_last", ignorenulls=True).over(wd).alias("_carry"))
+    inday = k.select("vehicle_id", "_day", "_t", F.lit(1).alias("_kind"),
+                     F.lit(None).cast(s.schema["st"].dataType).alias("st")) \
+        .unionByName(s.select("vehicle_id", "_day", F.col("as_of").alias("_t"),
+                              F.lit(0).alias("_kind"), "st"))
+    w = Window.partitionBy("vehicle_id", "_day").orderBy("_t", "_kind") \
+        .rowsBetween(Window.unboundedPreceding, 0)
+    inday = inday.withColumn("_cur", F.last("st", ignorenulls=True).over(w)).filter("_kind = 1")
+    out = inday.join(carry, ["vehicle_id", "_day"], "left")
+    st = F.coalesce(F.col("_cur"), F.col("_carry"))
+    return out.select("vehicle_id", F.col("_t").alias(at),
+                      F.coalesce(st["last_amp"], F.lit(0)).cast("int").alias("last_amp"),
+                      F.coalesce(st["target_soc"], F.lit(0.0)).alias("target_soc"))
+
+
+def charging_at(keys: DataFrame, sessions: DataFrame, at: str = "as_of") -> DataFrame:
+    """The (vehicle_id, ``at``) rows at which some merged session is open.
+
+    Open-ended sessions reduce to one earliest start per vehicle; closed ones are
+    bucketed by the days they span and matched within the same vehicle-day.
+    """
+    m = merge_sessions(sessions).filter(F.col("start_date").isNotNull())
+    open_from = m.filter(F.col("end_date").isNull()).groupBy("vehicle_id") \
+        .agg(F.min("start_date").alias("_open_from"))
+    closed = m.filter(F.col("end_date").isNotNull() & (F.col("end_date") > F.col("start_date")))
+    spans = closed.select("vehicle_id", "start_date", "end_date", F.explode(F.sequence(
+        F.to_date("start_date"), F.to_date("end_date"))).alias("_day"))
+    k = keys.select("vehicle_id", at).distinct().withColumn("_day", F.to_date(at))
+    by_closed = k.join(spans, [k.vehicle_id == spans.vehicle_id, k._day == spans._day,
+                               spans.start_date <= k[at], spans.end_date > k[at]], "left_semi")
+    by_open = k.join(open_from, "vehicle_id").filter(F.col("_open_from") <= F.col(at)) \
+        .select("vehicle_id", at, "_day")
+    return by_closed.unionByName(by_open).select("vehicle_id", at).distinct()
+
+
+def missed_charge_windows(positions: DataFrame, vehicles: DataFrame, sites: DataFrame,
+                          sessions: DataFrame, plan_state: DataFrame,
+                          rounding: str = "unit") -> DataFrame:
+    """The missed-charge rule for every vehicle and 15-minute window holding its telemetry."""
+    wl = window_latest(positions).withColumn(
+        "as_of", F.timestamp_seconds(F.unix_seconds("w") + config.SLOT_SECONDS))
+    return evaluate_missed_charge(wl, vehicles, sites, sessions, plan_state, rounding)
+
+
+def evaluate_missed_charge(wl: DataFrame, vehicles: DataFrame, sites: DataFrame,
+                           sessions: DataFrame, plan_state: DataFrame,
+                           rounding: str = "unit") -> DataFrame:
+    homes = vehicles.select("vehicle_id", "site_id").join(sites.select("site_id", "lat", "lon"),
+                                                          "site_id")
+    state = state_as_of(wl.select("vehicle_id", "w"), plan_state, "w")
+    charging = charging_at(wl.select("vehicle_id", "as_of"), sessions, "as_of") \
+        .withColumn("_charging", F.lit(True))
+    j = (wl.join(homes, "vehicle_id").join(state, ["vehicle_id", "w"], "left")
+         .join(charging, ["vehicle_id", "as_of"], "left"))
+    soc = fraction(F.col("battery_level").cast("double"))
+    home = distance_m("latitude", "longitude", "lat", "lon") <= config.HOME_RADIUS_M
+    last_amp = F.coalesce(F.col("last_amp"), F.lit(0))
+    target = F.coalesce(F.col("target_soc"), F.lit(0.0))
+    fires = missed_charge_rule(home, F.coalesce(F.col("_charging"), F.lit(False)), last_amp,
+                               soc, target, rounding)
+    return j.filter(fires).select("vehicle_id", "as_of", soc.alias("soc"),
+                                  target.alias("target_soc"), last_amp.cast("int").alias("last_amp"))

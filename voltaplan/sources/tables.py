@@ -7,6 +7,8 @@ pushdown apply from the first operator on.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -82,4 +84,12 @@ class Tables:
         reader = self.spark.readStream.schema(SCHEMAS[name])
         if max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-        return reader.parquet(table_path(self.base, name))
+        return reader.parquet(stream_path(table_path(self.base, name)))
+
+
+def stream_path(path: str) -> str:
+    """A path a file stream can watch: a folder as is, a single file as a one-file pattern."""
+    if os.path.isfile(path):
+        head, tail = path[:-1], path[-1]
+        return f"{head}[{tail}]"
+    return path
