@@ -16,7 +16,6 @@ import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from voltaplan import config
 from voltaplan.operators import charging_dp as dp

@@ -2,24 +2,19 @@
 
 Every report reads a *schedule*: one row per plan and slot with the slot inputs
 (price, trip debit, vehicle constants) and the chosen grid and solar draw. It can
-come from the optimiser or from the fixed stand-in schedule. Plans are keyed by
+come from the optimiser or from any schedule a caller builds. Plans are keyed by
 (vehicle_id, as_of); each window below is per plan, so one partitioning by
 vehicle serves all of them.
 """
 
 from __future__ import annotations
 
-from datetime import datetime
-
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from voltaplan import config
-from voltaplan.functions.columns import round_even, safe_ratio, to_local, ts_lit, weekday_lower, \
+from voltaplan.functions.columns import round_even, safe_ratio, to_local, weekday_lower, \
     weekday_title
-from voltaplan.operators.prices import flat_adders, resolve_tariffs, with_tariff_rate
-from voltaplan.session import prepare
-from voltaplan.sources.tables import Tables
 
 PLAN_KEY = ["vehicle_id", "as_of"]
 
@@ -32,9 +27,6 @@ METRIC_COLUMNS = ["vehicle_id", "slot_idx", "slot_ts", "weekday", "hour", "minut
                   "solar_charge_kwh", "total_charge_kwh", "grid_to_batt_kwh",
                   "solar_to_batt_kwh", "total_to_batt_kwh", "amp", "soc_kwh", "cost_kr"]
 
-STANDIN_SLOTS = 96
-
-
 def plan_window() -> Window:
     return Window.partitionBy(*PLAN_KEY).orderBy("slot_idx")
 
@@ -44,31 +36,6 @@ def _dec_sum(c: str) -> Column:
     return F.sum(F.col(c).cast("decimal(20,4)")).cast("double")
 
 
-# ---------------------------------------------------------------- stand-in schedule
-
-def standin_plan(vehicles: DataFrame, sites: DataFrame, tariffs: DataFrame,
-                 as_of: datetime, n: int = STANDIN_SLOTS) -> DataFrame:
-    """A fixed schedule per vehicle, independent of optimiser ties, for checking reports."""
-    v = vehicles.select("vehicle_id", "site_id", "battery_kwh", "charger_volt", "phases") \
-        .join(sites.select("site_id", "tz", "tariff_id", "system_tariff", "transmission_tariff",
-                           "energy_tax", "supplier_fee", "solar_refund"), "site_id")
-    base = F.unix_seconds(ts_lit(as_of))
-    x = v.withColumn("slot_idx", F.explode(F.sequence(F.lit(0), F.lit(n - 1))))
-    x = x.withColumn("slot_ts", F.timestamp_seconds(base + F.col("slot_idx") * config.SLOT_SECONDS))
-    from datetime import timedelta
-    resolved = resolve_tariffs(tariffs, as_of - timedelta(days=1), as_of + timedelta(days=3))
-    x = with_tariff_rate(x, resolved, ts="slot_ts")
-    grid = F.when((F.col("slot_idx") + F.col("vehicle_id")) % 48 < 2, F.lit(2.75)).otherwise(0.0)
-    return x.select(
-        "vehicle_id", ts_lit(as_of).alias("as_of"), F.col("slot_idx").cast("int").alias("slot_idx"),
-        "slot_ts", (flat_adders() + F.col("rate")).alias("price"), grid.alias("grid_kwh"),
-        F.lit(0.0).alias("solar_kwh"),
-        F.when(F.col("slot_idx") == 40, F.lit(12.8)).otherwise(0.0).alias("trip_kwh"),
-        F.lit(0.0).alias("supercharge_kwh"), (F.col("battery_kwh") * 0.5).alias("soc0"),
-        F.lit(config.FALLBACK_CHARGE_EFF).alias("charge_eff"), "battery_kwh", "charger_volt",
-        "phases", F.coalesce(F.col("solar_refund"), F.lit(0.0)).alias("solar_refund"))
-
-
 # ---------------------------------------------------------------- per slot
 
 def soc_trajectory(schedule: DataFrame) -> DataFrame:
@@ -230,105 +197,4 @@ def fleet_grid_load(schedule: DataFrame, vehicles: DataFrame, sites: DataFrame)
     return agg.withColumn("peak_kw", F.col("grid_kwh") / config.SLOT_HOURS)
 
 
-# ---------------------------------------------------------------- jobs over landed tables
-
-def standin_schedule(t: Tables, as_of: datetime = config.DEFAULT_AS_OF) -> DataFrame:
-    return standin_plan(t.vehicles, t.sites, t.tariffs, as_of)
-
-
-def run_standin_plan(spark: SparkSession, base: str) -> DataFrame:
-    return standin_schedule(Tables(prepare(spark), base)).select(*SCHEDULE_COLUMNS)
-
-
-def run_soc_trajectory(spark: SparkSession, base: str) -> DataFrame:
-    s = standin_schedule(Tables(prepare(spark), base))
-    return soc_trajectory(s).select("vehicle_id", "slot_idx", "soc_kwh")
-
-
-def run_charging_session_starts(spark: SparkSession, base: str) -> DataFrame:
-    s = standin_schedule(Tables(prepare(spark), base))
-    return charging_session_starts(s).select("vehicle_id", "slot_idx", "active", "session_start",
-                                             "session_no")
-
-
-def run_plan_metrics(spark: SparkSession, base: str) -> DataFrame:
-    s = standin_schedule(Tables(prepare(spark), base))
-    return plan_metrics(soc_trajectory(s)).select(*METRIC_COLUMNS)
-
-
-def run_plan_soc_before_after(spark: SparkSession, base: str) -> DataFrame:
-    s = standin_schedule(Tables(prepare(spark), base))
-    return soc_before_after(plan_metrics(soc_trajectory(s))).select(
-        "vehicle_id", "slot_idx", "soc_kwh_before", "soc_pct_before", "soc_pct_after")
-
-
-def run_plan_effective_price(spark: SparkSession, base: str) -> DataFrame:
-    s = standin_schedule(Tables(prepare(spark), base))
-    return effective_price(plan_metrics(soc_trajectory(s))).select(
-        "vehicle_id", "slot_idx", "effective_price_kr_per_kwh_drawn", "effective_net_cost_kr",
-        "effective_price_kr_per_kwh_drawn_with_refusion")
-
-
-def run_plan_events(spark: SparkSession, base: str) -> DataFrame:
-    s = standin_schedule(Tables(prepare(spark), base))
-    return plan_events(plan_metrics(soc_trajectory(s))).select(
-        "vehicle_id", "slot_idx", "slot_ts", "trip_kwh_at_departure", "grid_charge_kwh",
-        "solar_charge_kwh", "amp")
-
-
-def run_plan_totals(spark: SparkSession, base: str) -> DataFrame:
-    s = standin_schedule(Tables(prepare(spark), base))
-    return plan_totals(plan_metrics(soc_trajectory(s))).drop("as_of")
-
-
-def run_daily_summary(spark: SparkSession, base: str) -> DataFrame:
-    s = standin_schedule(Tables(prepare(spark), base))
-    return daily_summary(full_plan(s)).drop("as_of")
-
-
-def run_next_plan_events(spark: SparkSession, base: str) -> DataFrame:
-    s = standin_schedule(Tables(prepare(spark), base))
-    return next_plan_events(full_plan(s)).drop("as_of")
-
-
-def run_fleet_grid_load(spark: SparkSession, base: str) -> DataFrame:
-    t = Tables(prepare(spark), base)
-    return fleet_grid_load(standin_schedule(t), t.vehicles, t.sites)
-
-
 # ---------------------------------------------------------------- reference SQL (DuckDB)
-
-STANDIN_PLAN_SQL = """
-WITH v AS (
-  SELECT v.vehicle_id, v.battery_kwh, v.charger_volt, v.phases, s.tz, s.tariff_id,
-         s.system_tariff + s.transmission_tariff + s.energy_tax + s.supplier_fee AS adders,
-         coalesce(s.solar_refund, 0.0) AS solar_refund
-  FROM vehicles v JOIN sites s ON s.site_id = v.site_id),
-x AS (
-  SELECT v.*, CAST(i AS INTEGER) AS slot_idx,
-         TIMESTAMPTZ '2024-04-10 10:00:00+00' + i * INTERVAL 15 MINUTE AS slot_ts
-  FROM v, range(96) r(i)),
-l AS (SELECT *, CAST(timezone(tz, slot_ts) AS DATE) AS ld, hour(timezone(tz, slot_ts)) AS lh FROM x),
-r AS (
-  SELECT l.*, t.rate,
-         row_number() OVER (PARTITION BY l.vehicle_id, l.slot_idx
-                            ORDER BY t.valid_from DESC NULLS LAST, t.hour_from DESC) AS rn
-  FROM l LEFT JOIN tariffs t ON t.tariff_id = l.tariff_id AND t.valid_from <= l.ld
-       AND (t.valid_to IS NULL OR l.ld < t.valid_to) AND t.hour_from <= l.lh AND l.lh < t.hour_to)
-SELECT vehicle_id, TIMESTAMPTZ '2024-04-10 10:00:00+00' AS as_of, slot_idx, slot_ts,
-       adders + coalesce(rate, 0.0) AS price,
-       CASE WHEN (slot_idx + vehicle_id) % 48 < 2 THEN 2.75 ELSE 0.0 END AS grid_kwh,
-       0.0 AS solar_kwh, CASE WHEN slot_idx = 40 THEN 12.8 ELSE 0.0 END AS trip_kwh,
-       0.0 AS supercharge_kwh, battery_kwh * 0.5 AS soc0, 0.95 AS charge_eff, battery_kwh,
-       charger_volt, phases, solar_refund
-FROM r WHERE rn = 1
-"""
-
-FLEET_GRID_LOAD_SQL = f"""
-WITH p AS ({STANDIN_PLAN_SQL})
-SELECT s.zone, p.slot_ts, sum(p.grid_kwh) AS grid_kwh,
-       count(*) FILTER (WHERE p.grid_kwh + p.solar_kwh > 0) AS vehicles_charging,
-       sum(p.grid_kwh) / 0.25 AS peak_kw
-FROM p JOIN vehicles v ON v.vehicle_id = p.vehicle_id JOIN sites s ON s.site_id = v.site_id
-GROUP BY s.zone, p.slot_ts
-"""

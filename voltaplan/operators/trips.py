@@ -24,9 +24,6 @@ from voltaplan.sources.tables import Tables
 from voltaplan.sources.trip_lists import current_lists, current_trips, decode_trip_lists, \
     encode_trip_list
 
-STANDIN_SLOTS = 672
-
-
 # ---------------------------------------------------------------- timelines
 
 def slot_calendar(slot_ts: Column) -> tuple[Column, Column]:
@@ -34,30 +31,12 @@ def slot_calendar(slot_ts: Column) -> tuple[Column, Column]:
     return weekday_lower(local), minute_of_day(local)
 
 
-def standin_timeline(spark: SparkSession, as_of: datetime, n: int = STANDIN_SLOTS) -> DataFrame:
-    """The fixed weekly timeline: slot i starts at as_of + 15 min * i."""
-    base = F.unix_seconds(ts_lit(as_of))
-    t = spark.range(n).select(F.col("id").cast("int").alias("slot_idx"))
-    t = t.withColumn("slot_ts", F.timestamp_seconds(base + F.col("slot_idx") * config.SLOT_SECONDS))
-    wd, mi = slot_calendar(F.col("slot_ts"))
-    return t.withColumn("weekday", wd).withColumn("minute", mi)
-
-
 def first_slot_lookup(timeline: DataFrame, keys: list[str] | None = None) -> DataFrame:
     """(keys..., weekday, minute) -> the first slot_idx with that local weekday and minute."""
     k = (keys or []) + ["weekday", "minute"]
     return timeline.groupBy(*k).agg(F.min("slot_idx").alias("first_idx"))
 
 
-def expand_standin(vehicle_rows: DataFrame, as_of: datetime, n: int = STANDIN_SLOTS) -> DataFrame:
-    """Every vehicle row repeated for each stand-in slot, with the slot's local calendar."""
-    base = F.unix_seconds(ts_lit(as_of))
-    x = vehicle_rows.withColumn("slot_idx", F.explode(F.sequence(F.lit(0), F.lit(n - 1))))
-    x = x.withColumn("slot_ts", F.timestamp_seconds(base + F.col("slot_idx") * config.SLOT_SECONDS))
-    wd, mi = slot_calendar(F.col("slot_ts"))
-    return x.withColumn("weekday", wd).withColumn("minute", mi)
-
-
 # ---------------------------------------------------------------- trip rows
 
 def match_departures(trips: DataFrame, lookup: DataFrame, keys: list[str] | None = None) -> DataFrame:
@@ -168,33 +147,7 @@ def trip_ceiling(trips_col: str = "trips") -> Column:
     return best["p"]
 
 
-# ---------------------------------------------------------------- assembled steps
-
-class TripContext:
-    """Trips of each vehicle's current list at ``as_of`` on the stand-in timeline."""
-
-    def __init__(self, t: Tables, as_of: datetime, n: int = STANDIN_SLOTS):
-        self.t, self.as_of, self.n = t, as_of, n
-        self.lists = current_lists(t.trip_lists, as_of).filter("decodable") \
-            .select("vehicle_id", "list_id")
-        self.trips = current_trips(t.trip_lists, as_of)
-        self.lookup = first_slot_lookup(standin_timeline(t.spark, as_of, n))
-
-    def matched(self) -> DataFrame:
-        return match_departures(self.trips, self.lookup)
-
-    def with_energy(self) -> DataFrame:
-        return trip_energy(self.matched(), self.t.drives, self.t.vehicles)
-
-    def with_prev(self, trips: DataFrame | None = None) -> DataFrame:
-        return with_previous_return(trips if trips is not None else self.matched())
-
-    def slots(self, trips: DataFrame) -> DataFrame:
-        """Vehicles with a decoded list, each with its trip array, expanded to slots."""
-        rows = self.lists.join(trip_arrays(trips), "vehicle_id", "left").withColumn(
-            "trips", F.coalesce(F.col("trips"), F.array()))
-        return expand_standin(rows, self.as_of, self.n)
-
+# ---------------------------------------------------------------- vehicle bounds
 
 def soc_bounds_vehicle(vehicles: DataFrame) -> DataFrame:
     return vehicles.select(
@@ -234,87 +187,6 @@ def run_trip_energy(spark: SparkSession, base: str,
     return e.select("vehicle_id", "trip_seq", "kwh_per_km", "need_kwh", "supercharge_kwh")
 
 
-def run_slot_availability(spark: SparkSession, base: str,
-                          as_of: datetime = config.DEFAULT_AS_OF) -> DataFrame:
-    ctx = TripContext(Tables(prepare(spark), base), as_of)
-    s = ctx.slots(ctx.trips)
-    return s.select("vehicle_id", "slot_idx", "slot_ts", "weekday", "minute",
-                    availability().alias("available"))
-
-
-def run_match_departures(spark: SparkSession, base: str,
-                         as_of: datetime = config.DEFAULT_AS_OF) -> DataFrame:
-    ctx = TripContext(Tables(prepare(spark), base), as_of)
-    return ctx.matched().select("vehicle_id", "trip_seq", "dep_idx", "end_idx", "unmatched")
-
-
-def run_previous_return(spark: SparkSession, base: str,
-                        as_of: datetime = config.DEFAULT_AS_OF) -> DataFrame:
-    ctx = TripContext(Tables(prepare(spark), base), as_of)
-    return ctx.with_prev().filter(F.col("dep_idx").isNotNull()).select(
-        "vehicle_id", "trip_seq", "dep_idx", "prev_end_idx")
-
-
-def _ceiling_slots(ctx: TripContext) -> DataFrame:
-    s = ctx.slots(ctx.with_prev()).join(soc_bounds_vehicle(ctx.t.vehicles), "vehicle_id")
-    cap = trip_ceiling()
-    return s.withColumn("ceiling_kwh", F.coalesce(cap * F.col("battery_kwh"), F.col("soc_max_kwh")))
-
-
-def run_soc_ceiling(spark: SparkSession, base: str,
-                    as_of: datetime = config.DEFAULT_AS_OF) -> DataFrame:
-    ctx = TripContext(Tables(prepare(spark), base), as_of)
-    return _ceiling_slots(ctx).select("vehicle_id", "slot_idx", "ceiling_kwh")
-
-
-def run_slot_trip_energy(spark: SparkSession, base: str,
-                         as_of: datetime = config.DEFAULT_AS_OF) -> DataFrame:
-    ctx = TripContext(Tables(prepare(spark), base), as_of)
-    s = ctx.slots(ctx.with_energy())
-    return s.select("vehicle_id", "slot_idx", debit("trips", "need_kwh").alias("trip_kwh"),
-                    debit("trips", "supercharge_kwh").alias("supercharge_kwh"))
-
-
-def run_infeasible_trips(spark: SparkSession, base: str,
-                         as_of: datetime = config.DEFAULT_AS_OF) -> DataFrame:
-    ctx = TripContext(Tables(prepare(spark), base), as_of)
-    trips = ctx.with_prev(ctx.with_energy())
-    ceilings = _ceiling_slots(ctx).select("vehicle_id", F.col("slot_idx").alias("dep_idx"),
-                                          "ceiling_kwh")
-    v = soc_bounds_vehicle(ctx.t.vehicles).select("vehicle_id", "soc_min_kwh")
-    j = trips.join(ceilings, ["vehicle_id", "dep_idx"], "left").join(v, "vehicle_id", "left")
-    infeasible = F.when(~F.col("unmatched"),
-                        F.col("soc_min_kwh") + F.col("need_kwh") > F.col("ceiling_kwh"))
-    j = j.withColumn("infeasible", infeasible)
-    w = Window.partitionBy("vehicle_id")
-    return j.select("vehicle_id", "trip_seq", "need_kwh", "ceiling_kwh", "unmatched",
-                    "infeasible",
-                    F.coalesce(F.max(F.coalesce("infeasible", F.lit(False))).over(w),
-                               F.lit(False)).alias("plan_failed"))
-
-
-def run_soc_floor(spark: SparkSession, base: str,
-                  as_of: datetime = config.DEFAULT_AS_OF) -> DataFrame:
-    ctx = TripContext(Tables(prepare(spark), base), as_of)
-    energy = ctx.with_energy()
-    per_slot = energy.filter(F.col("dep_idx").isNotNull()).groupBy("vehicle_id", "dep_idx") \
-        .agg(F.sum(F.coalesce("need_kwh", F.lit(0.0))).alias("_d"))
-    first = per_slot.filter(F.col("_d") > 0).groupBy("vehicle_id").agg(
-        F.min("dep_idx").alias("first_trip"),
-        F.map_from_entries(F.collect_list(F.struct("dep_idx", "_d"))).alias("debits"))
-    soc = latest_positions(ctx.t.positions, as_of).select(
-        "vehicle_id", fraction(F.col("battery_level").cast("double")).alias("soc")) \
-        .filter(F.col("soc").isNotNull())
-    v = soc_bounds_vehicle(ctx.t.vehicles).join(soc, "vehicle_id") \
-        .withColumn("soc0_kwh", F.col("soc") * F.col("battery_kwh"))
-    rows = ctx.lists.join(v, "vehicle_id").join(first, "vehicle_id", "left")
-    s = expand_standin(rows, as_of, ctx.n)
-    trip_next = F.try_element_at(F.col("debits"), F.col("slot_idx") + 1)
-    return s.select("vehicle_id", "slot_idx",
-                    floor_expr(F.col("soc0_kwh"), F.col("soc_min_kwh"), None, F.col("first_trip"),
-                               trip_next).alias("floor_kwh"))
-
-
 def run_write_trip_lists(spark: SparkSession, base: str,
                          as_of: datetime = config.DEFAULT_AS_OF) -> DataFrame:
     """Encode each vehicle's current list back to compact JSON and store it."""

@@ -17,11 +17,11 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from voltaplan import config
-from voltaplan.functions.columns import fraction, minute_of_day, to_local, ts_lit, weekday_lower
+from voltaplan.functions.columns import minute_of_day, to_local, ts_lit, weekday_lower
 from voltaplan.operators import optimize as opt
 from voltaplan.operators import reports as rp
 from voltaplan.operators.alerts import change_kind, latest_plan_state, local_slot_minute

@@ -75,20 +75,6 @@ def render_digests(plan: DataFrame, prior_state: DataFrame | None = None,
 
 # ---------------------------------------------------------------- jobs over landed tables
 
-def run_current_setpoints(spark: SparkSession, base: str) -> DataFrame:
-    """Setpoints of the stand-in plans, appended once to the planner's state log."""
-    t = Tables(prepare(spark), base)
-    sp = rp.current_setpoints(rp.full_plan(rp.standin_schedule(t)))
-    path = f"{work_root(spark)}/{STATE_LOG}"
-    append_state_log(spark, sp, path)
-    return sp
-
-
-def run_render_digests(spark: SparkSession, base: str) -> DataFrame:
-    t = Tables(prepare(spark), base)
-    return render_digests(rp.full_plan(rp.standin_schedule(t)))
-
-
 def alert_outbox_rows(t: Tables) -> DataFrame:
     notes = al.notify_plan_changes(t.plan_state)
     missed = al.missed_charge_windows(t.positions, t.vehicles, t.sites, t.charging_processes,
