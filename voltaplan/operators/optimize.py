@@ -123,6 +123,19 @@ def lower_bound_group(pdf: pd.DataFrame) -> pd.DataFrame:
                          "feasible": [lb is not None], "lower_bound": [lb]})
 
 
+def spread_plans(slots: DataFrame) -> DataFrame:
+    """Hash the slot rows on the plan key into a fixed number of partitions.
+
+    A plan's rows are few but its solve is heavy, so the work is not proportional
+    to the bytes shuffled: adaptive execution would merge the small shuffle output
+    into very few tasks and solve the plans one after another. An explicit count
+    keeps every executor busy; the grouping that follows reuses this partitioning.
+    """
+    n = int(slots.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n = max(n, slots.sparkSession.sparkContext.defaultParallelism)
+    return slots.repartition(n, *PLAN_KEY)
+
+
 def optimize_charging(slots: DataFrame, work_limit: int | None = None,
                       carry: bool = False) -> DataFrame:
     """The schedule of every plan: grid and solar draw per slot, status, objective and gap.
@@ -134,11 +147,11 @@ def optimize_charging(slots: DataFrame, work_limit: int | None = None,
     fn = solve_exact if work_limit is None else make_bounded_solver(work_limit)
     cols = SOLVER_COLUMNS + ([c for c in CARRIED if c not in SOLVER_COLUMNS] if carry else [])
     schema = SCHEDULE_SCHEMA + (", " + CARRY_SCHEMA if carry else "")
-    return slots.select(*cols).groupBy(*PLAN_KEY).applyInPandas(fn, schema)
+    return spread_plans(slots.select(*cols)).groupBy(*PLAN_KEY).applyInPandas(fn, schema)
 
 
 def charging_cost_lower_bound(slots: DataFrame) -> DataFrame:
     """Per plan, the cheapest cost of the continuous relaxation, or infeasible."""
     _ship_by_value()
-    return slots.select(*SOLVER_COLUMNS).groupBy(*PLAN_KEY).applyInPandas(lower_bound_group,
-                                                                          BOUND_SCHEMA)
+    return spread_plans(slots.select(*SOLVER_COLUMNS)).groupBy(*PLAN_KEY).applyInPandas(
+        lower_bound_group, BOUND_SCHEMA)
