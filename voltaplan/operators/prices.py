@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from voltaplan import config
 from voltaplan.functions.columns import floor_slot, minute_of_day, to_local, ts_lit
+from voltaplan.functions.frames import broadcast_if_small
 from voltaplan.session import prepare
 from voltaplan.sources import price_feeds as pf
 from voltaplan.sources.tables import Tables
@@ -33,7 +34,7 @@ def newest_payload_rows(rows: DataFrame, keys: list[str]) -> DataFrame:
     """Rows of the newest payload per key (ties: larger payload_id)."""
     order = F.struct("fetched_at", "payload_id")
     pick = rows.groupBy(*keys).agg(F.max(order).alias("_pick"))
-    return (rows.join(F.broadcast(pick), keys)
+    return (rows.join(broadcast_if_small(pick), keys)
             .filter(order == F.col("_pick")).drop("_pick"))
 
 
@@ -46,7 +47,7 @@ def forecast_rows(price_feeds: DataFrame, as_of: datetime, source: str) -> DataF
 def append_after(first: DataFrame, second: DataFrame) -> DataFrame:
     """All rows of ``first`` plus rows of ``second`` strictly after first's last ts per zone."""
     last = first.groupBy("zone").agg(F.max("ts").alias("_last"))
-    tail = (second.join(F.broadcast(last), "zone", "left")
+    tail = (second.join(broadcast_if_small(last), "zone", "left")
             .filter(F.col("_last").isNull() | (F.col("ts") > F.col("_last"))).drop("_last"))
     return first.unionByName(tail)
 
@@ -82,7 +83,7 @@ def build_price_curve(price_feeds: DataFrame, as_of: datetime, mode: str = "comb
     spot = published_spot(price_feeds, as_of)
     forecast = combine_forecasts(price_feeds, as_of, mode)
     zones = spot.select("zone").distinct()
-    curve = append_after(spot, forecast.join(F.broadcast(zones), "zone", "left_semi"))
+    curve = append_after(spot, forecast.join(broadcast_if_small(zones), "zone", "left_semi"))
     bound = F.timestamp_seconds(F.unix_seconds(floor_slot(ts_lit(as_of)))
                                 - config.PRICE_LOOKBACK_HOURS * 3600)
     return curve.filter(F.col("ts") >= bound).select("zone", "ts", "price", "source")
@@ -119,7 +120,7 @@ def with_tariff_rate(df: DataFrame, resolved: DataFrame, ts: str = "ts", tz: str
     with_local = df.withColumn("local_date", F.to_date(local)).withColumn("local_hour",
                                                                         F.hour(local))
     r = resolved.withColumnRenamed("tariff_id", tariff_id)
-    out = with_local.join(F.broadcast(r), [tariff_id, "local_date", "local_hour"], "left")
+    out = with_local.join(broadcast_if_small(r), [tariff_id, "local_date", "local_hour"], "left")
     return out.withColumn("rate", F.coalesce(F.col("rate"), F.lit(0.0)))
 
 
@@ -155,7 +156,7 @@ def all_in_prices(curve: DataFrame, sites: DataFrame, tariffs: DataFrame,
     resolved = resolve_tariffs(tariffs, *horizon_dates(as_of))
     s = sites.select("site_id", "zone", "tz", "tariff_id", "system_tariff",
                      "transmission_tariff", "energy_tax", "supplier_fee")
-    j = s.join(F.broadcast(curve.select("zone", "ts", "price", "source")), "zone")
+    j = s.join(broadcast_if_small(curve.select("zone", "ts", "price", "source")), "zone")
     j = with_tariff_rate(j, resolved)
     return j.select("site_id", "ts",
                     (F.col("price") / 100.0 + flat_adders() + F.col("rate")).alias("price_kr"),
@@ -189,7 +190,7 @@ def site_slot_prices(slots: DataFrame, sites: DataFrame, tariffs: DataFrame,
     """
     resolved = resolve_tariffs(tariffs, *horizon_dates(as_of))
     keep = (key or ["site_id"]) + (extra or [])
-    j = sites.join(F.broadcast(slots), "zone")
+    j = sites.join(broadcast_if_small(slots), "zone")
     j = with_tariff_rate(j, resolved, ts="hour_ts")
     price_kr = F.col("price") / 100.0 + flat_adders() + F.col("rate")
     return j.select(*keep, "slot_idx", "slot_ts", price_kr.alias("price_kr"))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from voltaplan import config
 from voltaplan.functions.columns import floor_slot, to_local, ts_lit
+from voltaplan.functions.frames import broadcast_if_small
 from voltaplan.operators.prices import build_price_curve, zone_slots
 from voltaplan.session import prepare
 from voltaplan.sources.solar_feeds import decode_inverter, decode_irradiance
@@ -74,7 +75,7 @@ def horizon_coverage(sites: DataFrame, price_feeds: DataFrame, solar_feeds: Data
     """Per site: slot count, local date span, whether irradiance matched, and a status."""
     slots = zone_slots(build_price_curve(price_feeds, as_of), as_of)
     s = sites.select("site_id", "zone", "tz")
-    site_slots = s.join(F.broadcast(slots.select("zone", "slot_ts")), "zone")
+    site_slots = s.join(broadcast_if_small(slots.select("zone", "slot_ts")), "zone")
     solar = build_solar_forecast(solar_feeds, inverter_feeds, sites, as_of) \
         .filter(F.col("irradiance").isNotNull()).select("site_id", "slot_ts",
                                                         F.lit(True).alias("_irr"))

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from voltaplan import config
 from voltaplan.functions.columns import fraction, minute_of_day, to_local, ts_lit, weekday_lower, \
     floor_slot
+from voltaplan.functions.frames import broadcast_if_small
 from voltaplan.operators.telemetry import (driving_efficiency, latest_positions,
                                            vehicles_at_home)
 from voltaplan.session import prepare
@@ -48,8 +49,8 @@ def match_departures(trips: DataFrame, lookup: DataFrame, keys: list[str] | None
     end = lookup.select(*k, F.col("weekday").alias("_wd"), F.col("minute").alias("end_min"),
                         F.col("first_idx").alias("end_idx"))
     t = trips.withColumn("_wd", day)
-    t = t.join(F.broadcast(dep), k + ["_wd", "start_min"], "left")
-    t = t.join(F.broadcast(end), k + ["_wd", "end_min"], "left")
+    t = t.join(broadcast_if_small(dep), k + ["_wd", "start_min"], "left")
+    t = t.join(broadcast_if_small(end), k + ["_wd", "end_min"], "left")
     return t.drop("_wd").withColumn("unmatched", F.col("dep_idx").isNull())
 
 

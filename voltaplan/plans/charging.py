@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from voltaplan import config
 from voltaplan.functions.columns import minute_of_day, to_local, ts_lit, weekday_lower
+from voltaplan.functions.frames import broadcast_if_small
 from voltaplan.operators import optimize as opt
 from voltaplan.operators import reports as rp
 from voltaplan.operators.alerts import change_kind, latest_plan_state, local_slot_minute
@@ -100,14 +101,14 @@ class FleetPlanner:
         counts = zslots.groupBy("zone").agg(F.count(F.lit(1)).alias("_n"))
         rows = (home.join(trip_arrays(trips), "vehicle_id", "left")
                 .withColumn("trips", F.coalesce(F.col("trips"), F.array()))
-                .join(F.broadcast(counts), "zone")
+                .join(broadcast_if_small(counts), "zone")
                 .join(self.solar_maps(), "site_id", "left"))
         if self.partitions:
             rows = rows.repartition(self.partitions, "vehicle_id")
         else:
             rows = rows.repartition("vehicle_id")
         x = rows.withColumn("slot_idx", F.explode(F.sequence(F.lit(0), F.col("_n") - 1)))
-        x = x.join(F.broadcast(zslots.withColumnRenamed("price", "spot")), ["zone", "slot_idx"])
+        x = x.join(broadcast_if_small(zslots.withColumnRenamed("price", "spot")), ["zone", "slot_idx"])
         x = with_tariff_rate(x, resolve_tariffs(self.t.tariffs, *horizon_dates(self.as_of)),
                              ts="hour_ts")
         sol = F.try_element_at(F.col("solar"), F.col("slot_ts"))
@@ -140,13 +141,13 @@ class FleetPlanner:
         counts = zslots.groupBy("zone").agg(F.count(F.lit(1)).alias("n_slots"))
         irr = (build_solar_forecast(self.t.solar_feeds, self.t.inverter_feeds, self.t.sites,
                                     self.as_of).filter(F.col("irradiance").isNotNull())
-               .join(F.broadcast(zslots.select("zone", "slot_ts")), "slot_ts")
+               .join(broadcast_if_small(zslots.select("zone", "slot_ts")), "slot_ts")
                .join(self.t.sites.select("site_id", "zone"), ["site_id", "zone"])
                .select("site_id").distinct().withColumn("has_irradiance", F.lit(True)))
         trips = self.trips(home.filter(F.col("soc").isNotNull()), zslots)
         infeasible = self.infeasible_trips(trips).select("vehicle_id").distinct() \
             .withColumn("trip_infeasible", F.lit(True))
-        j = (home.join(F.broadcast(counts), "zone", "left").join(irr, "site_id", "left")
+        j = (home.join(broadcast_if_small(counts), "zone", "left").join(irr, "site_id", "left")
              .join(infeasible, "vehicle_id", "left"))
         status = (F.when(F.col("soc").isNull(), F.lit("invalid_input"))
                   .when(F.coalesce(F.col("n_slots"), F.lit(0)) == 0, F.lit("no_prices"))

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from voltaplan.functions.frames import broadcast_if_small
 from voltaplan.operators.telemetry import merge_sessions
 from voltaplan.session import new_run_dir, prepare
 from voltaplan.sources.tables import SCHEMAS, Tables, stream_path, table_path
@@ -43,7 +44,7 @@ def append_new(spark: SparkSession, rows: DataFrame, path: str, key: str,
         existing = spark.read.parquet(path).select(key)
         if partition_by:
             days = rows.select(partition_by).distinct()
-            existing = spark.read.parquet(path).join(F.broadcast(days), partition_by,
+            existing = spark.read.parquet(path).join(broadcast_if_small(days), partition_by,
                                                      "left_semi").select(key)
         rows = rows.join(existing, key, "left_anti")
     except Exception:
