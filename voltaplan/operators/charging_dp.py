@@ -258,8 +258,11 @@ def solve(inp: PlanInput, max_pieces: int | None = None) -> PlanResult:
     for h in range(H):
         d = float(inp.trip[h])
         lo, hi = float(inp.floor[h]), float(inp.ceiling[h])
-        prev_all = np.vstack([off, on]) if len(on) else off
-        new_off = clip(envelope(prev_all + np.array([-d, -d, 0.0, 0.0])), lo, hi)
+        shift_d = np.array([-d, -d, 0.0, 0.0])
+        if len(on):
+            new_off = clip(envelope(np.vstack([off, on]) + shift_d), lo, hi)
+        else:
+            new_off = clip(off + shift_d, lo, hi)  # a shifted envelope is still one
         if can_charge(inp, h):
             cap = max(float(inp.solar_cap[h]), 0.0)
             start, pieces = cost_pieces(float(inp.price[h]), float(inp.refund), cap,
