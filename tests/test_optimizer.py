@@ -132,3 +132,18 @@ def test_fleet_optimiser_on_spark(spark):
     two = out[out.vehicle_id == 2]
     assert set(two.status) == {"infeasible"} and two.grid_kwh.isna().all()
     assert len(out) == 6
+
+
+def test_work_cap_gives_feasible_schedules_and_honest_status():
+    for seed in range(20):
+        inp = random_plan(np.random.default_rng(300 + seed), H=8)
+        exact = dp.solve(inp)
+        capped = dp.solve(inp, max_pieces=1)
+        if capped.grid is not None:
+            assert dp.violations(inp, capped.grid, capped.solar) <= 1e-6
+            if exact.status == "optimal":
+                assert capped.objective >= exact.objective - 1e-9
+        if capped.status == "optimal":
+            assert abs(capped.objective - exact.objective) <= 1e-9
+        if exact.status == "infeasible":
+            assert capped.status in ("infeasible", "limit_reached") and capped.grid is None

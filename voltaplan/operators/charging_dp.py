@@ -288,7 +288,8 @@ def solve(inp: PlanInput, max_pieces: int | None = None) -> PlanResult:
         peak = max(peak, len(off) + len(on))
         history.append((off, on))
         if len(off) == 0 and len(on) == 0:
-            return PlanResult("infeasible", None, None, None, peak)
+            # after pruning, an empty state set no longer proves infeasibility
+            return PlanResult("limit_reached" if pruned else "infeasible", None, None, None, peak)
     # cheapest end state
     best = (INF, None, None)
     for state, S in ((0, off), (1, on)):

@@ -38,6 +38,15 @@ BOUND_SCHEMA = "vehicle_id long, as_of timestamp, feasible boolean, lower_bound
 
 DEFAULT_WORK_LIMIT = 48
 
+# Value-function pieces kept per on/off state by the exact solver. Plans seen in
+# practice peak near 60, so they are solved exactly; a plan whose value functions
+# fragment beyond this is pruned and reported as limit_reached with its gap to the
+# continuous relaxation, instead of stalling its task.
+EXACT_PIECE_LIMIT = 128
+
+# The bounded solver doubles its limit up to this many pieces, never beyond.
+MAX_WORK_LIMIT = 256
+
 
 def _ship_by_value() -> None:
     """Send this package's code with the tasks, so executors need not have it installed."""
@@ -77,20 +86,20 @@ def solve_exact(pdf: pd.DataFrame) -> pd.DataFrame:
     """One plan's rows to its optimal schedule (or NULL draws and status infeasible)."""
     pdf = pdf.sort_values("slot_idx", kind="stable").reset_index(drop=True)
     inp = plan_input(pdf)
-    r = dp.solve(inp)
-    if r.status == "infeasible":
-        return _frame(pdf, None, None, "infeasible", None, None)
+    r = dp.solve(inp, max_pieces=EXACT_PIECE_LIMIT)
+    if r.grid is None:
+        return _frame(pdf, None, None, r.status, None, None)
     lb = dp.relaxation_bound(inp)
     gap = None if lb is None else max(r.objective - lb, 0.0)
-    return _frame(pdf, r.grid, r.solar, "optimal", r.objective, gap)
+    return _frame(pdf, r.grid, r.solar, r.status, r.objective, gap)
 
 
 def make_bounded_solver(work_limit: int = DEFAULT_WORK_LIMIT):
     """A solver that keeps at most ``work_limit`` value-function pieces per state.
 
     When pruning happened and the schedule is not provably within 1 % + 0.01 kr of
-    the relaxation bound, the limit doubles and the plan is solved again; the
-    last attempt is the exact solve, so the tolerance always holds.
+    the relaxation bound, the limit doubles and the plan is solved again, up to
+    ``MAX_WORK_LIMIT`` pieces; the status then says whether the tolerance was met.
     """
     def solve_bounded(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("slot_idx", kind="stable").reset_index(drop=True)
@@ -101,15 +110,13 @@ def make_bounded_solver(work_limit: int = DEFAULT_WORK_LIMIT):
         limit = work_limit
         while True:
             r = dp.solve(inp, max_pieces=limit)
-            if r.status == "optimal" or limit is None:
+            if r.status in ("optimal", "infeasible") or limit >= MAX_WORK_LIMIT:
                 break
-            if r.status == "limit_reached":
-                tol = 0.01 * abs(r.objective) + 0.01
-                if r.objective - lb <= tol:
-                    break
-            limit = None if limit * 2 > 4096 else limit * 2
-        if r.status == "infeasible":
-            return _frame(pdf, None, None, "infeasible", None, None)
+            if r.grid is not None and r.objective - lb <= 0.01 * abs(r.objective) + 0.01:
+                break
+            limit = min(limit * 2, MAX_WORK_LIMIT)
+        if r.grid is None:
+            return _frame(pdf, None, None, r.status, None, None)
         gap = max(r.objective - lb, 0.0)
         status = "optimal" if (r.status == "optimal" or gap <= 1e-6) else "limit_reached"
         return _frame(pdf, r.grid, r.solar, status, r.objective, gap)

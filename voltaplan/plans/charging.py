@@ -302,25 +302,33 @@ def backfill_instants(first: datetime, last: datetime) -> list[datetime]:
 
 def run_backfill_plans(spark: SparkSession, base: str,
                        first: datetime = config.DEFAULT_AS_OF,
-                       last: datetime | None = None) -> DataFrame:
+                       last: datetime | None = None,
+                       instants_per_job: int = 4) -> DataFrame:
     """Replay the planner at every 15-minute instant of [first, last) for every vehicle.
 
-    Each instant is an independent lazy planning pipeline; their optimiser inputs
-    are unioned so all plans of the period are solved in one distributed pass.
-    The result compares each plan's first-slot (acted-on) energy and cost with
-    the energy the vehicle's sessions actually added in that slot.
+    Instants are solved in batches of ``instants_per_job``: each batch unions the
+    optimiser inputs of its instants, solves all their plans in one distributed
+    pass and writes the acted-on first slots as its own table under the run
+    folder. A long period thus never becomes one huge plan, and each finished
+    batch is kept if a later one fails. The result compares each plan's
+    first-slot energy and cost with the energy the sessions actually drew then.
     """
     from datetime import timedelta
     from functools import reduce
     t = Tables(prepare(spark), base)
     last = last or first + timedelta(hours=1)
-    slots = reduce(DataFrame.unionByName,
-                   [FleetPlanner(t, a).charging_slots() for a in backfill_instants(first, last)])
-    solved = opt.optimize_charging(slots, carry=True)
-    plan = rp.full_plan(solved.filter(F.col("status") == "optimal"))
-    acted = plan.filter(F.col("slot_idx") == 0).select(
-        "vehicle_id", "as_of", "slot_ts", F.col("total_charge_kwh").alias("planned_kwh"),
-        F.col("cost_kr").alias("planned_cost_kr"), "price_kr_per_kwh")
+    instants = backfill_instants(first, last)
+    run = new_run_dir(spark, "backfill_plans")
+    for i in range(0, len(instants), instants_per_job):
+        batch = instants[i:i + instants_per_job]
+        slots = reduce(DataFrame.unionByName, [FleetPlanner(t, a).charging_slots() for a in batch])
+        solved = opt.optimize_charging(slots, carry=True)
+        plan = rp.full_plan(solved.filter(F.col("status") == "optimal"))
+        plan.filter(F.col("slot_idx") == 0).select(
+            "vehicle_id", "as_of", "slot_ts", F.col("total_charge_kwh").alias("planned_kwh"),
+            F.col("cost_kr").alias("planned_cost_kr"), "price_kr_per_kwh") \
+            .write.parquet(f"{run}/acted/batch={i // instants_per_job:06d}")
+    acted = spark.read.parquet(f"{run}/acted").drop("batch")
     actual = actual_slot_energy(t.charging_processes, acted.select("vehicle_id", "slot_ts"))
     return acted.join(actual, ["vehicle_id", "slot_ts"], "left").withColumn(
         "actual_kwh", F.coalesce("actual_kwh", F.lit(0.0))).withColumn(
