@@ -212,7 +212,7 @@ def run_missed_charge_alarm(spark: SparkSession, base: str,
                                t.plan_state, as_of)
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- the same queries in DuckDB SQL, for tests
 
 LATEST_PLAN_STATE_SQL = """
 SELECT vehicle_id, as_of AS state_as_of, last_amp, coalesce(target_soc, 0.0) AS target_soc

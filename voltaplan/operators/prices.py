@@ -259,7 +259,7 @@ def run_home_slot_prices(spark: SparkSession, base: str,
     return home_slot_prices(home, t.sites, t.price_feeds, t.tariffs, as_of)
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- the same queries in DuckDB SQL, for tests
 
 APPLY_TARIFFS_SQL = """
 WITH h AS (

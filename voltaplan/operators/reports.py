@@ -195,6 +195,3 @@ def fleet_grid_load(schedule: DataFrame, vehicles: DataFrame, sites: DataFrame)
         F.sum("grid_kwh").alias("grid_kwh"),
         F.count(F.when((F.col("grid_kwh") + F.col("solar_kwh")) > 0, True)).alias("vehicles_charging"))
     return agg.withColumn("peak_kw", F.col("grid_kwh") / config.SLOT_HOURS)
-
-
-# ---------------------------------------------------------------- reference SQL (DuckDB)

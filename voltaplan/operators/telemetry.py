@@ -257,7 +257,7 @@ def run_vehicle_snapshot(spark: SparkSession, base: str,
                             as_of)
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- the same queries in DuckDB SQL, for tests
 
 AS_OF_SQL = "TIMESTAMPTZ '2024-04-10 10:00:00+00'"
 
