@@ -12,7 +12,8 @@ from voltaplan.functions.columns import floor_slot, to_local, ts_lit
 from voltaplan.functions.frames import broadcast_if_small
 from voltaplan.operators.prices import build_price_curve, zone_slots
 from voltaplan.session import prepare
-from voltaplan.sources.solar_feeds import decode_inverter, decode_irradiance
+from voltaplan.sources.solar_feeds import decode_inverter, decode_irradiance, \
+    newest_usable_payloads
 from voltaplan.sources.tables import Tables
 
 
@@ -61,7 +62,8 @@ def solar_yield(irradiance, sites_prefix: str = "") -> F.Column:
 def build_solar_forecast(solar_feeds: DataFrame, inverter_feeds: DataFrame, sites: DataFrame,
                          as_of: datetime) -> DataFrame:
     """Expected solar energy per site and slot, the live reading overriding the current slot."""
-    slots = irradiance_slots(decode_irradiance(solar_feeds, sites), as_of)
+    newest = newest_usable_payloads(solar_feeds, ts_lit(as_of))
+    slots = irradiance_slots(decode_irradiance(newest, sites), as_of)
     panels = sites.select("site_id", "panel_area", "panel_eff", "solar_eff")
     j = slots.join(panels, "site_id", "left")
     kwh = F.coalesce(solar_yield("irradiance"), F.lit(0.0))

@@ -32,7 +32,7 @@ from voltaplan.operators.solar import build_solar_forecast
 from voltaplan.operators.telemetry import vehicle_limits, vehicle_snapshot
 from voltaplan.operators.trips import adjust_for_presence, availability, debit, floor_expr, \
     first_slot_lookup, match_departures, trip_arrays, trip_ceiling, with_previous_return
-from voltaplan.session import new_run_dir, prepare
+from voltaplan.session import ensure_checkpoint_dir, new_run_dir, prepare
 from voltaplan.sources.tables import Tables
 from voltaplan.sources.trip_lists import current_trips
 
@@ -50,6 +50,7 @@ class FleetPlanner:
     def __init__(self, t: Tables, as_of: datetime, shuffle_partitions: int | None = None):
         self.t, self.as_of = t, as_of
         self.partitions = shuffle_partitions
+        self._zone_slots: DataFrame | None = None
 
     # ------------------------------------------------------------ shared inputs
     def snapshot(self) -> DataFrame:
@@ -58,10 +59,20 @@ class FleetPlanner:
                                 t.drives, self.as_of)
 
     def zone_slots(self) -> DataFrame:
-        slots = zone_slots(build_price_curve(self.t.price_feeds, self.as_of), self.as_of)
-        local = to_local("slot_ts", config.PLANNER_TZ)
-        return slots.withColumn("weekday", weekday_lower(local)) \
-            .withColumn("minute", minute_of_day(local))
+        """Each zone's horizon slots with local weekday and minute, computed once.
+
+        The table is small (zones x horizon slots) but feeds several joins and their
+        size checks, so it is checkpointed to the shared folder once per planner
+        instead of decoding the price feeds again for every use.
+        """
+        if self._zone_slots is None:
+            slots = zone_slots(build_price_curve(self.t.price_feeds, self.as_of), self.as_of)
+            local = to_local("slot_ts", config.PLANNER_TZ)
+            slots = slots.withColumn("weekday", weekday_lower(local)) \
+                .withColumn("minute", minute_of_day(local))
+            ensure_checkpoint_dir(self.t.spark)
+            self._zone_slots = slots.checkpoint(eager=True)
+        return self._zone_slots
 
     def at_home(self) -> DataFrame:
         """At-home vehicles with their limits and site attributes."""

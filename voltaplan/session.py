@@ -67,6 +67,15 @@ def work_root(spark: SparkSession) -> str:
     return root
 
 
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """Point ``DataFrame.checkpoint`` at the shared working folder if it is not set yet."""
+    root = work_root(spark)
+    sc = spark.sparkContext
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(root)
+    return root
+
+
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh, never-reused folder under the working root for one run of a job."""
     return f"{work_root(spark)}/{job}/run-{uuid.uuid4().hex[:12]}"

@@ -17,19 +17,44 @@ IRRADIANCE_COLUMNS = ["payload_id", "site_id", "resolution", "fetched_at", "ts",
                       "error"]
 
 
+def _arrays(parsed):
+    is_q = F.col("resolution") == "minutely_15"
+    times = F.when(is_q, parsed["minutely_15"]["time"]).otherwise(parsed["hourly"]["time"])
+    values = F.when(is_q, parsed["minutely_15"]["global_tilted_irradiance_instant"]) \
+        .otherwise(parsed["hourly"]["global_tilted_irradiance"])
+    return times, values
+
+
+def newest_usable_payloads(solar_feeds: DataFrame, as_of_col) -> DataFrame:
+    """The newest payload per site and resolution fetched by ``as_of`` that can decode.
+
+    Usable means equal, non-empty time and value arrays with at least one readable
+    time. The choice is made per payload, before any array is expanded, so the work
+    of a forecast lookup does not grow with the history of landed forecasts.
+    """
+    parsed = solar_feeds.filter(F.col("fetched_at") <= as_of_col).withColumn(
+        "_j", F.from_json("body", IRRADIANCE_SCHEMA))
+    times, values = _arrays(F.col("_j"))
+    usable = F.coalesce((F.size(times) > 0) & (F.size(times) == F.size(values))
+                        & F.exists(times, lambda t: F.try_to_timestamp(t).isNotNull()),
+                        F.lit(False))
+    order = F.struct("fetched_at", "payload_id")
+    good = parsed.filter(usable)
+    pick = good.groupBy("site_id", "resolution").agg(F.max(order).alias("_pick"))
+    return good.join(pick, ["site_id", "resolution"]).filter(order == F.col("_pick")) \
+        .drop("_pick", "_j")
+
+
 def decode_irradiance(solar_feeds: DataFrame, sites: DataFrame) -> DataFrame:
     """Irradiance payloads to UTC-stamped W/m2 values per site and resolution.
 
     Naive local times are read in the site's zone; times skipped by a daylight
     saving change are dropped and ambiguous ones take the earlier offset.
     """
-    j = solar_feeds.join(sites.select("site_id", "tz"), "site_id", "left")
+    j = solar_feeds.join(sites.select("site_id", "tz"), "site_id", "left") \
+        .withColumn("_j", F.from_json("body", IRRADIANCE_SCHEMA))  # parsed once per payload
     tz = F.coalesce(F.col("tz"), F.lit(config.PLANNER_TZ))
-    parsed = F.from_json("body", IRRADIANCE_SCHEMA)
-    is_q = F.col("resolution") == "minutely_15"
-    times = F.when(is_q, parsed["minutely_15"]["time"]).otherwise(parsed["hourly"]["time"])
-    values = F.when(is_q, parsed["minutely_15"]["global_tilted_irradiance_instant"]) \
-        .otherwise(parsed["hourly"]["global_tilted_irradiance"])
+    times, values = _arrays(F.col("_j"))
     good = F.coalesce((F.size(times) > 0) & (F.size(times) == F.size(values)), F.lit(False))
     error = (F.when(times.isNull() | values.isNull(), F.lit("missing time or value array"))
              .when(F.size(times) == 0, F.lit("empty arrays"))
