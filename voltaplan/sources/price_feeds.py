@@ -34,8 +34,9 @@ def _explode_or_error(payloads: DataFrame, points: Column, error: Column) -> Dat
 
 def decode_spot_prices(price_feeds: DataFrame) -> DataFrame:
     """Spot payloads to hourly retail prices in ore/kWh for the payload's own zone."""
-    p = price_feeds.filter(F.col("source") == "spot")
-    parsed = F.from_json("body", SPOT_SCHEMA)
+    p = price_feeds.filter(F.col("source") == "spot") \
+        .withColumn("_j", F.from_json("body", SPOT_SCHEMA))  # parsed once per payload
+    parsed = F.col("_j")
     values = F.try_element_at(parsed["areas"], F.col("zone"))["values"]
     points = F.filter(
         F.transform(values, lambda v: F.struct(F.try_to_timestamp(v["start"]).alias("ts"),
@@ -51,8 +52,9 @@ def decode_spot_prices(price_feeds: DataFrame) -> DataFrame:
 
 def decode_map_forecast(price_feeds: DataFrame) -> DataFrame:
     """Timestamp-to-price forecasts; prices are already ore/kWh and are not converted."""
-    p = price_feeds.filter(F.col("source") == "forecast_map")
-    m = F.from_json("body", MAP_SCHEMA)
+    p = price_feeds.filter(F.col("source") == "forecast_map") \
+        .withColumn("_j", F.from_json("body", MAP_SCHEMA))  # parsed once per payload
+    m = F.col("_j")
     points = F.filter(
         F.transform(F.map_entries(m), lambda e: F.struct(F.try_to_timestamp(e["key"]).alias("ts"),
                                                          e["value"].alias("price"))),
@@ -66,8 +68,9 @@ def decode_map_forecast(price_feeds: DataFrame) -> DataFrame:
 
 def decode_record_forecast(price_feeds: DataFrame) -> DataFrame:
     """Prediction-record forecasts per MWh to retail ore/kWh."""
-    p = price_feeds.filter(F.col("source") == "forecast_records")
-    preds = F.from_json("body", RECORDS_SCHEMA)["predictions"]
+    p = price_feeds.filter(F.col("source") == "forecast_records") \
+        .withColumn("_j", F.from_json("body", RECORDS_SCHEMA))  # parsed once per payload
+    preds = F.col("_j")["predictions"]
     points = F.filter(
         F.transform(preds, lambda r: F.struct(F.try_to_timestamp(r["utctime"]).alias("ts"),
                                               retail_ore(r["prediction"]).alias("price"))),
