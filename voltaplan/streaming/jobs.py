@@ -117,27 +117,30 @@ def start_missed_charge(spark: SparkSession, positions: DataFrame, t: Tables, ou
                         checkpoint: str):
     """Re-evaluate the rule for every window a micro-batch touches.
 
-    The window table (newest fix per vehicle and window) is an append-only log;
-    a batch merges its rows into the windows it touches and writes the verdict of
-    each touched window, firing or not, so late rows revise earlier verdicts.
+    The window table (newest fix per vehicle and window) is an append-only log
+    partitioned by the window's day; a batch reads only the days it touches
+    (the semi-join on the day lets Spark prune the other partitions), merges its
+    rows into the windows it touches and writes the verdict of each touched
+    window, firing or not, so late rows revise earlier verdicts.
     """
     windows_path, verdicts_path = f"{out}/windows", f"{out}/verdicts"
 
     def sink(df: DataFrame, batch_id: int) -> None:
-        new = al.window_latest(df)
-        keys = new.select("vehicle_id", "w").distinct()
+        new = al.window_latest(df).withColumn("w_day", F.to_date("w"))
+        keys = new.select("w_day", "vehicle_id", "w").distinct()
         try:
             old = spark.read.parquet(windows_path).drop("batch_id") \
-                .join(keys, ["vehicle_id", "w"], "left_semi")
+                .join(keys, ["w_day", "vehicle_id", "w"], "left_semi")
             both = old.unionByName(new)
         except Exception:
             both = new
-        merged = both.groupBy("vehicle_id", "w").agg(F.max_by(
+        merged = both.groupBy("w_day", "vehicle_id", "w").agg(F.max_by(
             F.struct(*POSITION_FIELDS), F.struct("ts", "position_id")).alias("r")) \
-            .select("vehicle_id", "w", "r.*")
-        _append(merged, windows_path, batch_id)
+            .select("w_day", "vehicle_id", "w", "r.*")
+        merged.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("append") \
+            .partitionBy("w_day").parquet(windows_path)
         merged = spark.read.parquet(windows_path).filter(F.col("batch_id") == batch_id) \
-            .drop("batch_id").dropDuplicates(["vehicle_id", "w"])
+            .drop("batch_id", "w_day").dropDuplicates(["vehicle_id", "w"])
         wl = merged.withColumn("as_of", F.timestamp_seconds(F.unix_seconds("w")
                                                              + config.SLOT_SECONDS))
         fired = al.evaluate_missed_charge(wl, t.vehicles, t.sites, t.charging_processes,
