@@ -1,7 +1,7 @@
 """Vectorised word hashing over Arrow text columns.
 
 A word is a maximal run of bytes other than space and the controls 9 to 13. Words compare
-equal when their bytes are equal after lower-casing A-Z. All functions work on the UTF-8
+equal when their bytes are equal, by default after lower-casing A-Z. All functions work on the UTF-8
 bytes of a whole Arrow batch, in windows of bounded size, so a very long text only costs
 memory in proportion to its number of words.
 """
@@ -32,14 +32,15 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x
 
 
-def _byte_values() -> np.ndarray:
-    """One 64-bit value per byte, the same for an ASCII letter in either case."""
+def _byte_values(folded: bool) -> np.ndarray:
+    """One 64-bit value per byte; ``folded``: the same for an ASCII letter in either case."""
     code = np.arange(256)
-    code[65:91] += 32
+    if folded:
+        code[65:91] += 32
     return mix((code + 1).astype(np.uint64) * _ODD)
 
 
-_VALUES = _byte_values()
+_VALUES = {folded: _byte_values(folded) for folded in (False, True)}
 
 
 @lru_cache(maxsize=2)
@@ -77,8 +78,8 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return body, at - at[0]
 
 
-def scan(column: pa.Array) -> Words:
-    """Find and hash every word of a text column."""
+def scan(column: pa.Array, folded: bool = True) -> Words:
+    """Find and hash every word of a text column; ``folded`` ignores the case of A-Z."""
     data, offsets = text_bytes(column)
     n = len(data)
     new_text = np.zeros(n + 1, bool)
@@ -98,7 +99,7 @@ def scan(column: pa.Array) -> Words:
                     break
                 span *= 2
                 high = min(n, low + span)
-        parts.append(_scan_window(data[low:high], new_text[low:high + 1], low))
+        parts.append(_scan_window(data[low:high], new_text[low:high + 1], low, folded))
         low = high
     start, end, hashes = (np.concatenate(x) if parts else np.zeros(0, kind) for x, kind in
                           zip(list(zip(*parts)) or [(), (), ()], (np.int64, np.int64, np.uint64)))
@@ -106,7 +107,7 @@ def scan(column: pa.Array) -> Words:
     return Words(data, offsets, doc, start, end, hashes)
 
 
-def _scan_window(data: np.ndarray, new_text: np.ndarray, at: int):
+def _scan_window(data: np.ndarray, new_text: np.ndarray, at: int, folded: bool):
     n = len(data)
     solid = ~_SPACE[data]
     opens, closes = solid.copy(), solid.copy()
@@ -116,7 +117,7 @@ def _scan_window(data: np.ndarray, new_text: np.ndarray, at: int):
     size = WINDOW_BYTES if n <= WINDOW_BYTES else 1 << (n - 1).bit_length()
     power, inverse = _powers(size)
     total = np.zeros(n + 1, np.uint64)
-    np.cumsum(_VALUES[data] * power[:n], out=total[1:])
+    np.cumsum(_VALUES[folded][data] * power[:n], out=total[1:])
     hashes = mix((total[end] - total[start]) * inverse[start])
     return start + at, end + at, hashes
 
@@ -152,3 +153,24 @@ def shingle_sets(words: Words, width: int = 5) -> list[np.ndarray]:
         else:
             out.append(np.zeros(0, np.uint64))
     return out
+
+
+def stem_hashes(words: Words, lengths: range) -> dict[int, tuple[np.ndarray, np.ndarray]]:
+    """For each length, the words that long in bytes or longer, and the hash of their first bytes."""
+    out = {}
+    size = words.end - words.start
+    live = np.arange(len(size))
+    value = np.zeros(len(size), np.uint64)
+    for k in range(lengths.stop - 1):
+        keep = size[live] > k
+        live, value = live[keep], value[keep]
+        value = value * np.uint64(0x2545F4914F6CDD1D) + _VALUES[True][words.data[words.start[live] + k]]
+        if k + 1 in lengths:
+            out[k + 1] = live, mix(value + np.uint64(k))
+    return out
+
+
+def spread_sums(flags: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Sum of ``flags`` between consecutive ``offsets``."""
+    total = np.concatenate([[0], np.cumsum(flags, dtype=np.int64)])
+    return total[offsets[1:]] - total[offsets[:-1]]
