@@ -36,3 +36,24 @@ def free_name(df: DataFrame, name: str) -> str:
 def id_bucket(doc_id, modulus: int):
     """Fixed split of documents: crc32 of the id's decimal text modulo ``modulus`` (null id: 0)."""
     return F.coalesce(F.crc32(doc_id.cast("string")) % modulus, F.lit(0))
+
+
+# Most rows of ids and hashes (24 bytes each) that are sent to every task.
+MOST_SENT_KEYS = 1_000_000
+
+
+def without(docs: DataFrame, dropped: DataFrame, keys: dict) -> DataFrame:
+    """Rows of ``docs`` whose keys are not in ``dropped``, with a null equal to a null.
+
+    ``keys`` maps each column of ``dropped``, all integers, to the expression that it equals in
+    ``docs``. The dropped keys go to every task only if they are few; otherwise both sides are shuffled.
+    """
+    names = {c: free_name(docs, f"dropped_{c}") for c in keys}
+    dropped = dropped.select(*(F.col(c).alias(n) for c, n in names.items())).distinct()
+    if dropped.count() <= MOST_SENT_KEYS:
+        dropped = F.broadcast(dropped)
+    same = [value.eqNullSafe(F.col(names[c])) for c, value in keys.items()]
+    condition = same[0]
+    for one in same[1:]:
+        condition = condition & one
+    return docs.join(dropped, condition, "left_anti")

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voltaplan.llm import words as W
-from voltaplan.llm.common import read_table
+from voltaplan.llm.common import read_table, without
 from voltaplan.llm.components import connected_components
 from voltaplan.session import new_run_dir
 
@@ -179,6 +179,22 @@ def similar_components(docs: DataFrame, width: int = WIDTH, percent: int = PERCE
         "doc_id", F.col("n").alias("n_shingles"), F.coalesce("component", "doc_id").alias("component_id"))
 
 
+def keep_one_of_each(docs: DataFrame) -> DataFrame:
+    """The rows of ``docs``, with all their columns, that stand for their component.
+
+    The document with the smallest id stays. Rows that repeat both its id and its text are
+    reduced to one; rows with a null ``doc_id`` stay.
+    """
+    dropped = similar_components(docs).filter("doc_id <> component_id").select("doc_id")
+    kept = without(docs, dropped, {"doc_id": docs["doc_id"].cast("long")})
+    repeated = docs.groupBy("doc_id").count().filter("count > 1 and doc_id is not null").select("doc_id")
+    if repeated.isEmpty():
+        return kept
+    single = kept.join(repeated, "doc_id", "left_anti").select(*docs.columns)
+    return single.unionByName(kept.join(repeated, "doc_id", "left_semi").select(*docs.columns)
+                              .dropDuplicates(["doc_id", "text"]))
+
+
 def run_similar_documents(spark: SparkSession, base: str) -> DataFrame:
     """Components of near-duplicate documents: five-word shingles, similarity of 0.8 or more."""
     return similar_components(read_table(spark, base, "documents"))

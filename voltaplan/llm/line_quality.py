@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voltaplan.llm import words as W
-from voltaplan.llm.common import read_table
+from voltaplan.llm.common import read_table, without
 from voltaplan.session import new_run_dir
 
 MIN_WORDS = 50
@@ -126,6 +126,13 @@ def judge_documents(docs: DataFrame, line_limit: int = LINE_LIMIT) -> DataFrame:
                 F.col("lost_words") <= MAX_LOST * F.col("n_words"))))
 
 
+def keep_good(docs: DataFrame) -> DataFrame:
+    """The rows of ``docs``, with all their columns, that :func:`judge_documents` keeps."""
+    rejected = judge_documents(docs).filter(~F.col("kept"))
+    return without(docs, rejected, {"doc_id": docs["doc_id"].cast("long"),
+                                    "text_key": F.xxhash64(docs["text"].cast("string"))})
+
+
 def run_judge_documents(spark: SparkSession, base: str) -> DataFrame:
     """Judge all documents, counting shared lines per source."""
     return judge_documents(read_table(spark, base, "documents")).select(

@@ -35,9 +35,9 @@ FOLDS = 10
 
 # Words whose counts are sent to every task (12 bytes each); rarer ones are joined.
 SENT_WORDS = 500_000
-BATCH = 4096
+BATCH = 2048
 NOISE = 32
-STEP = 0.15
+STEP = 0.04
 # A task with fewer tokens goes over its texts again until it has seen this many.
 LEAST_TOKENS = 400_000
 
@@ -179,7 +179,7 @@ class Trainer:
 
     def __init__(self, counts: np.ndarray, seed: int):
         self.rows = _start(counts).astype(np.float64)
-        self._speed = np.full_like(self.rows, 1e-2)
+        self._speed = np.full_like(self.rows, 1e-8)
         self._rng = np.random.default_rng(seed)
         share = (counts + 0.5) / (counts.sum() + 0.5 * UNITS)
         self._noise, self._log_noise = np.cumsum(share), np.log(share * NOISE)

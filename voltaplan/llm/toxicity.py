@@ -190,6 +190,19 @@ def score_toxicity(docs: DataFrame, model: Model) -> DataFrame:
         score, "doc_id long, text_key long, score double")
 
 
+def drop_toxic(docs: DataFrame, model: Model, threshold: float = 0.5) -> DataFrame:
+    """The rows of ``docs``, with all their columns, whose text scores below ``threshold``."""
+    at = docs.columns.index("text")
+
+    def keep(batches):
+        for batch in batches:
+            found = W.scan(batch.column(at))
+            x = features(stem_counts(found, model.stems), np.bincount(found.doc, minlength=batch.num_rows))
+            yield batch.filter(pa.array(1 / (1 + np.exp(-np.clip(x @ model.weights, -30, 30))) < threshold))
+
+    return docs.mapInArrow(keep, docs.schema)
+
+
 def run_score_toxicity(spark: SparkSession, base: str) -> DataFrame:
     """Score all documents; a fifth of the labelled rows is held out from fitting."""
     docs = read_table(spark, base, "documents")
