@@ -82,7 +82,7 @@ def text_facts(docs: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([
                 batch.column(0), batch.column(1), batch.column(2),
                 pa.array(np.bincount(found.doc, minlength=n)),
-                pa.array(W.spread_sums(_LEADING[found.data] & ~W._SPACE[found.data], at)),
+                pa.array(W.spread_sums(_LEADING[found.data] & ~W.WHITE[found.data], at)),
                 pa.array(W.spread_sums(_SYMBOLS[found.data], at)),
                 pa.array([r for r, _ in lines], pa.int64()),
                 pa.array(np.bincount(found.doc, _repeated_words(found), n).astype(np.int64)),

@@ -74,17 +74,9 @@ def shapes(found: W.Words) -> np.ndarray:
     return FREQUENT + (W.mix((last * 256 + before).astype(np.uint64)) % np.uint64(SHAPES)).astype(np.int64)
 
 
-def _look_up(sorted_: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Where each value is in a sorted array, and whether it is there."""
-    if not len(sorted_):
-        return np.zeros(len(values), np.int64), np.zeros(len(values), bool)
-    at = np.minimum(np.searchsorted(sorted_, values), len(sorted_) - 1)
-    return at, sorted_[at] == values
-
-
 def units(found: W.Words, frequent: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The units of all texts end to end, each text closed by the end, and the row of each."""
-    at, known = _look_up(frequent, found.hash)
+    at, known = W.look_up(frequent, found.hash)
     own = np.where(known, at, shapes(found))
     n = len(found.offsets) - 1
     ends = np.cumsum(np.bincount(found.doc, minlength=n))
@@ -265,10 +257,10 @@ def score_texts(docs: DataFrame, counts: DataFrame, lexicon: Lexicon, scores: Sc
             unit, doc = units(found, lexicon.frequent)
             last, second = contexts(unit, doc)
             log_p = scores.bias[unit] + scores.last[last, unit] + scores.second[second, unit] - scores.total[last, second]
-            at, sent = _look_up(lexicon.sent, found.hash)
+            at, sent = W.look_up(lexicon.sent, found.hash)
             times = lexicon.sent_counts[at] if len(lexicon.sent) else np.zeros(len(at))
             log_c = np.where(sent, np.log10(times + SMOOTHING), 0.0)
-            in_shape = ~_look_up(lexicon.frequent, found.hash)[1]
+            in_shape = ~W.look_up(lexicon.frequent, found.hash)[1]
             shape = shapes(found)
             room = np.log10(lexicon.unit_counts + SMOOTHING * (lexicon.unit_words + 1))
             share = in_shape * (log_c - room[shape])

@@ -173,22 +173,24 @@ class PieceEncoder(TextEncoder):
     """Encodes texts part by part; no piece continues from a solid character into a space."""
 
     def __init__(self, vocabulary: Vocabulary, trie: Trie):
-        self.vocabulary, self._trie, self._spaced = vocabulary, trie, False
-        self._whole = any(re.search(f"[^{MARK}]{MARK}", p) for p in vocabulary.pieces)
+        if any(re.search(f"[^{MARK}]{MARK}", p) for p in vocabulary.pieces):
+            raise ValueError("a piece continues from a solid character into a space")
+        self.vocabulary, self._trie, self._spaced = vocabulary, trie, True
         self._bytes = [p.replace(MARK, " ").encode() for p in vocabulary.pieces]
         for byte, i in enumerate(vocabulary.byte_ids):
             self._bytes[i] = bytes([byte])
         self._forget()
 
-    def _split(self, text: str) -> list[str]:
-        if self._whole:
-            return [text]
-        if "  " in text or text[0] == " " or text[-1] == " ":
-            return [p[1:] for p in re.findall(r" *[^ ]+| +", f" {text}")]
-        return text.split(" ")
+    def _encode_whole(self, text: str) -> np.ndarray:
+        return self._encode_parts(re.findall(r" *[^ ]+| +", f" {text}"))[0]
+
+    def _odd_spaces(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        opens = offsets[:-1][np.diff(offsets) > 0]
+        return np.concatenate([super()._odd_spaces(data, offsets), opens[data[opens] == 32]])
 
     def _encode_parts(self, parts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        coded = [f" {p}".replace(" ", MARK).encode() for p in parts]
+        # The first part of a text comes without its space; the marker stands before it as well.
+        coded = [(p if p[:1] == " " else f" {p}").replace(" ", MARK).encode() for p in parts]
         order = sorted(range(len(coded)), key=lambda i: len(coded[i]))
         out: list = [None] * len(coded)
         while order:
@@ -221,7 +223,7 @@ def encode_pieces(docs: DataFrame, path: str) -> DataFrame:
     """
     def encode(batches):
         for batch in batches:
-            ids, counts = piece_encoder(path).encode(batch.column(1).to_pylist())
+            ids, counts = piece_encoder(path).encode(batch.column(1))
             ends = np.concatenate([[0], np.cumsum(counts)]).astype(np.int32)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.ListArray.from_arrays(pa.array(ends), pa.array(ids.astype(np.int32)))],

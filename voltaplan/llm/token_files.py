@@ -34,7 +34,7 @@ def count_ids(docs: DataFrame, tokenizer_path: str, end_id: int = END_ID) -> np.
     def count(batches):
         total = np.zeros(0, np.int64)
         for batch in batches:
-            ids, _ = encode_with_end(tokenizer_path, True, batch.column(0).to_pylist(), end_id)
+            ids, _ = encode_with_end(tokenizer_path, True, batch.column(0), end_id)
             own = np.bincount(ids, minlength=len(total))
             own[:len(total)] += total
             total = own
@@ -76,7 +76,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str,
                                   ("lengths", pa.list_(pa.int64())), ("coded", pa.binary())]))
 
         for batch in batches:
-            ids, lengths = encode_with_end(tokenizer_path, True, batch.column(1).to_pylist(), end_id)
+            ids, lengths = encode_with_end(tokenizer_path, True, batch.column(1), end_id)
             ends = np.cumsum(lengths)
             for name, size, end in zip(batch.column(0).to_pylist(), lengths.tolist(), ends.tolist()):
                 if held and held + size > BLOCK_IDS:

@@ -2,23 +2,42 @@
 
 Both supported kinds of vocabulary split a text before any single space that a solid
 character follows, so the parts between such spaces encode on their own. Each part is
-encoded by the library once per worker process and looked up afterwards. A text with
-other runs of white space is encoded whole.
+encoded by the library once per worker process and looked up by its 64-bit hash afterwards.
+A text with other runs of white space is encoded whole.
 """
 
 from __future__ import annotations
 
 import os
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
+import pyarrow as pa
 
-# Parts remembered per worker process; the memory is emptied and refilled beyond it.
-REMEMBERED_PARTS = 400_000
+from voltaplan.llm import words as W
+
+# Parts remembered per worker process (about 30 bytes each); all are forgotten beyond it.
+REMEMBERED_PARTS = 2_000_000
+_SPACE = np.arange(256) == 32
+_FIRST = np.uint64(0x5851F42D4C957F2D)
+
+
+def _white_after_space(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Positions of spaces that end their text or stand before other white space."""
+    at = np.flatnonzero(data == 32)
+    ends = np.zeros(len(data) + 1, bool)
+    ends[offsets[1:]] = True
+    a, b, c = (np.append(data, [0] * 3)[at + k] for k in (1, 2, 3))
+    plain = W.WHITE[a] | ((a >= 28) & (a <= 31))
+    wide = ((a == 0xC2) & ((b == 0x85) | (b == 0xA0))) | ((a == 0xE1) & (b == 0x9A) & (c == 0x80)) | (
+        (a == 0xE2) & (b == 0x80) & ((c <= 0x8A) | (c == 0xA8) | (c == 0xA9) | (c == 0xAF))) | (
+        (a == 0xE2) & (b == 0x81) & (c == 0x9F)) | ((a == 0xE3) & (b == 0x80) & (c == 0x80))
+    return at[plain | wide | ends[at + 1]]
 
 
 class TextEncoder:
-    """Encodes lists of texts to token ids with one tokenizer file.
+    """Encodes text columns to token ids with one tokenizer file.
 
     ``spaced`` says that a part's ids depend on the space before it (byte-level
     vocabularies); otherwise white space is dropped by the vocabulary itself.
@@ -34,69 +53,64 @@ class TextEncoder:
         self._forget()
 
     def _forget(self) -> None:
-        self._codes: dict = {None: 0}
+        self._keys = np.zeros(0, np.uint64)
+        self._start = np.zeros(0, np.int64)
+        self._length = np.zeros(0, np.int64)
         self._ids = np.zeros(0, np.uint32)
-        self._start = np.zeros(1, np.int64)
-        self._length = np.zeros(1, np.int64)
 
     def _encode_parts(self, parts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all parts end to end, and how many each has."""
         coded = [e.ids for e in self._tokenizer.encode_batch_fast(parts, add_special_tokens=False)]
         lengths = np.fromiter(map(len, coded), np.int64, len(coded))
-        return np.fromiter((i for ids in coded for i in ids), np.uint32, int(lengths.sum())), lengths
-
-    def _split(self, text: str) -> list:
-        return text.split(" ")
-
-    def _learn(self, parts: list[str]) -> int:
-        """Encode parts and remember their ids; returns the code of the first, others follow."""
-        flat, lengths = self._encode_parts(parts)
-        first = len(self._start)
-        self._start = np.concatenate(
-            [self._start, len(self._ids) + np.cumsum(lengths) - lengths])
-        self._length = np.concatenate([self._length, lengths])
+        return np.fromiter(chain.from_iterable(coded), np.uint32, int(lengths.sum())), lengths
+
+    def _encode_whole(self, text: str) -> np.ndarray:
+        return self._encode_parts([text])[0]
+
+    def _odd_spaces(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """Positions of spaces that make their text one to encode whole."""
+        return _white_after_space(data, offsets) if self._spaced else np.zeros(0, np.int64)
+
+    def _learn(self, found: W.Words, keys: np.ndarray, new: np.ndarray) -> None:
+        """Encode and remember the parts ``new``, given by their places in ``found``."""
+        body = found.data.tobytes()
+        lead = found.start[new] - (self._spaced & (found.start[new] > found.offsets[found.doc[new]]))
+        flat, lengths = self._encode_parts(
+            [body[a:b].decode() for a, b in zip(lead.tolist(), found.end[new].tolist())])
+        start = len(self._ids) + np.cumsum(lengths) - lengths
         self._ids = np.concatenate([self._ids, flat])
-        return first
+        at = np.searchsorted(self._keys, keys)
+        self._keys = np.insert(self._keys, at, keys)
+        self._start = np.insert(self._start, at, start)
+        self._length = np.insert(self._length, at, lengths)
 
-    def encode(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
+    def encode(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids end to end, and the number of ids of each text. Null is empty."""
-        if len(self._codes) > REMEMBERED_PARTS:
+        if len(self._keys) > REMEMBERED_PARTS:
             self._forget()
-        parts: list[str | None] = []
-        counts = np.zeros(len(texts), np.int64)
-        heads: list[tuple[int, str]] = []
-        for i, text in enumerate(texts):
-            if text:
-                own = self._split(text)
-                if self._spaced:
-                    heads.append((len(parts), own[0]))
-                    own[0] = None
-                parts += own
-                counts[i] = len(own)
-        known = self._codes
-        new = [p for p in set(parts) if p not in known]
+        found = W.scan(column, folded=False, breaks=_SPACE)
+        keys = found.hash
         if self._spaced:
-            for p in [p for p in new if not p or p[0].isspace()]:
-                known[p] = -1  # white space that may belong to the part before it
-            new = [p for p in new if p not in known]
-        if new:
-            first = self._learn([f" {p}" for p in new] if self._spaced else new)
-            known.update(zip(new, range(first, first + len(new))))
-        codes = np.fromiter(map(known.__getitem__, parts), np.int64, len(parts))
-        if heads:
-            first = self._learn([p for _, p in heads])
-            codes[[at for at, _ in heads]] = np.arange(first, first + len(heads))
-        begin = np.cumsum(counts) - counts
-        if (codes < 0).any():
-            row = np.repeat(np.arange(len(texts)), counts)
-            for i in np.unique(row[codes < 0]):
-                codes[begin[i]:begin[i] + counts[i]] = 0
-                codes[begin[i]] = self._learn([texts[i]])
-        lengths = self._length[codes]
+            keys = np.where(found.start == found.offsets[found.doc], keys ^ _FIRST, keys)
+        at, known = W.look_up(self._keys, keys)
+        if not known.all():
+            missing = np.flatnonzero(~known)
+            new, first = np.unique(keys[missing], return_index=True)
+            self._learn(found, new, missing[first])
+            at = np.searchsorted(self._keys, keys)
+        lengths = self._length[at]
         ends = np.cumsum(lengths)
         total = int(ends[-1]) if len(ends) else 0
-        picks = np.repeat(self._start[codes] - (ends - lengths), lengths) + np.arange(total)
-        before = np.concatenate([[0], ends])
-        return self._ids[picks], before[begin + counts] - before[begin]
+        ids = self._ids[np.repeat(self._start[at] - (ends - lengths), lengths) + np.arange(total)]
+        counts = W.spread_sums(lengths, np.searchsorted(found.doc, np.arange(len(found.offsets))))
+        odd = self._odd_spaces(found.data, found.offsets)
+        if len(odd):
+            texts = np.split(ids, np.cumsum(counts)[:-1])
+            for i in np.unique(np.searchsorted(found.offsets, odd, side="right") - 1):
+                texts[i] = self._encode_whole(column[int(i)].as_py())
+                counts[i] = len(texts[i])
+            ids = np.concatenate(texts)
+        return ids, counts
 
 
 @lru_cache(maxsize=2)
@@ -110,8 +124,7 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-def encode_with_end(path: str, spaced: bool, texts: list[str | None],
-                    end_id: int) -> tuple[np.ndarray, np.ndarray]:
+def encode_with_end(path: str, spaced: bool, column: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
     """As :meth:`TextEncoder.encode`, with ``end_id`` after the ids of each text."""
-    ids, lengths = encoder(path, spaced).encode(texts)
+    ids, lengths = encoder(path, spaced).encode(column)
     return np.insert(ids, np.cumsum(lengths), end_id), lengths + 1

@@ -46,7 +46,7 @@ def cut_documents(docs: DataFrame, tokenizer_path: str, end_id: int = END_ID,
     """
     def cut(batches):
         for batch in batches:
-            ids, lengths = encode_with_end(tokenizer_path, False, batch.column(1).to_pylist(), end_id)
+            ids, lengths = encode_with_end(tokenizer_path, False, batch.column(1), end_id)
             pieces = -(-lengths // longest)
             doc = np.repeat(np.arange(len(lengths)), pieces)
             start = (np.arange(len(doc)) - np.repeat(np.cumsum(pieces) - pieces, pieces)) * longest

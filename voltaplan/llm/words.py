@@ -17,8 +17,8 @@ import pyarrow.compute as pc
 
 WINDOW_BYTES = 1 << 20
 _ODD = np.uint64(0x9E3779B97F4A7C15)
-_SPACE = np.zeros(256, bool)
-_SPACE[[32, 9, 10, 11, 12, 13]] = True
+WHITE = np.zeros(256, bool)
+WHITE[[32, 9, 10, 11, 12, 13]] = True
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -78,8 +78,11 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return body, at - at[0]
 
 
-def scan(column: pa.Array, folded: bool = True) -> Words:
-    """Find and hash every word of a text column; ``folded`` ignores the case of A-Z."""
+def scan(column: pa.Array, folded: bool = True, breaks: np.ndarray = WHITE) -> Words:
+    """Find and hash every word of a text column.
+
+    ``folded`` ignores the case of A-Z, and ``breaks`` says which bytes part words.
+    """
     data, offsets = text_bytes(column)
     n = len(data)
     new_text = np.zeros(n + 1, bool)
@@ -91,15 +94,15 @@ def scan(column: pa.Array, folded: bool = True) -> Words:
         if high < n:  # end the window between two words
             span = WINDOW_BYTES
             while True:
-                breaks = np.flatnonzero(_SPACE[data[low + 1:high]] | new_text[low + 1:high])
-                if len(breaks):
-                    high = low + 1 + int(breaks[-1])
+                ends = np.flatnonzero(breaks[data[low + 1:high]] | new_text[low + 1:high])
+                if len(ends):
+                    high = low + 1 + int(ends[-1])
                     break
                 if high == n:
                     break
                 span *= 2
                 high = min(n, low + span)
-        parts.append(_scan_window(data[low:high], new_text[low:high + 1], low, folded))
+        parts.append(_scan_window(data[low:high], new_text[low:high + 1], low, folded, breaks))
         low = high
     start, end, hashes = (np.concatenate(x) if parts else np.zeros(0, kind) for x, kind in
                           zip(list(zip(*parts)) or [(), (), ()], (np.int64, np.int64, np.uint64)))
@@ -107,9 +110,9 @@ def scan(column: pa.Array, folded: bool = True) -> Words:
     return Words(data, offsets, doc, start, end, hashes)
 
 
-def _scan_window(data: np.ndarray, new_text: np.ndarray, at: int, folded: bool):
+def _scan_window(data: np.ndarray, new_text: np.ndarray, at: int, folded: bool, breaks: np.ndarray):
     n = len(data)
-    solid = ~_SPACE[data]
+    solid = ~breaks[data]
     opens, closes = solid.copy(), solid.copy()
     opens[1:] &= ~solid[:-1] | new_text[1:n]
     closes[:-1] &= ~solid[1:] | new_text[1:n]
@@ -122,6 +125,14 @@ def _scan_window(data: np.ndarray, new_text: np.ndarray, at: int, folded: bool):
     return start + at, end + at, hashes
 
 
+def look_up(sorted_: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each value is in a sorted array, and whether it is there."""
+    if not len(sorted_):
+        return np.zeros(len(values), np.int64), np.zeros(len(values), bool)
+    at = np.minimum(np.searchsorted(sorted_, values), len(sorted_) - 1)
+    return at, sorted_[at] == values
+
+
 def window_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
     """Hash of every run of ``width`` consecutive words (runs may cross texts)."""
     n = len(hashes) - width + 1
