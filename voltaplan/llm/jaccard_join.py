@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from voltaplan.llm import words as W
@@ -56,8 +56,8 @@ def common_shingles(texts: DataFrame, width: int = WIDTH) -> tuple[np.ndarray, n
                                              ["shingle", "n"])
 
     rows = (texts.select("text").mapInArrow(count, "shingle long, n long").groupBy("shingle")
-            .agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "shingle").limit(MOST_COMMON).toPandas())
-    shingle = rows["shingle"].to_numpy(np.int64).view(np.uint64)
+            .agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "shingle").limit(MOST_COMMON).toArrow())
+    shingle = rows["shingle"].to_numpy().astype(np.int64).view(np.uint64)
     order = np.argsort(shingle)
     return shingle[order], (len(shingle) - np.arange(len(shingle)))[order]
 
@@ -95,8 +95,6 @@ def prefixes(docs: DataFrame, common: tuple[np.ndarray, np.ndarray], width: int,
 def _verified(pairs: DataFrame, docs: DataFrame, folder: str, width: int, percent: int) -> DataFrame:
     """The pairs ``a``, ``b`` of document ids whose shingle sets are similar enough."""
     spark = docs.sparkSession
-    pairs.write.parquet(f"{folder}/pairs")
-    pairs = spark.read.parquet(f"{folder}/pairs")
     ids = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
     ids.write.parquet(f"{folder}/ids")
     ids = spark.read.parquet(f"{folder}/ids")
@@ -139,19 +137,22 @@ def similar_components(docs: DataFrame, width: int = WIDTH, percent: int = PERCE
     known = rows.filter("n > 0 and doc_id is not null")
     classes = keep(known.groupBy("set_key", "group_key", "n").agg(F.min("doc_id").alias("id")), "classes")
     groups = known.groupBy("group_key", "n").agg(F.min(F.struct("doc_id", "prefix")).alias("first"))
-    postings = keep(groups.select("group_key", "n", F.col("first.doc_id").alias("id"),
-                                  F.explode("first.prefix").alias("shingle")), "postings")
+    # Most shingles occur in one group; only the others are worth keeping.
+    met = groups.select(F.col("first.doc_id").alias("id"), F.explode("first.prefix").alias("shingle"))
+    shared = keep(met.withColumn("m", F.count("*").over(Window.partitionBy("shingle")))
+                  .filter("m > 1").select("shingle", "id"), "shared")
+    heads = classes.groupBy("group_key", "n").agg(F.min("id").alias("id"))
+    postings = keep(shared.join(heads, "id"), "postings")
     copies = known.join(classes.select("set_key", "id"), "set_key").select(
         F.col("doc_id").alias("a"), F.col("id").alias("b"))
 
     # Each group's members against one hub per shingle, and against the group's first member.
-    hubs = postings.groupBy("shingle").agg(F.min(F.struct("id", "n")).alias("hub"), F.count("*").alias("m")) \
-        .filter("m > 1").select("shingle", F.col("hub.id").alias("id"), F.col("hub.n").alias("n"))
+    hubs = postings.groupBy("shingle").agg(F.min(F.struct("id", "n")).alias("hub")).select("shingle", F.col("hub.id").alias("id"), F.col("hub.n").alias("n"))
     near = postings.alias("p").join(hubs.alias("q"), "shingle").filter(size_fits).select(
         "p.group_key", F.col("q.id").alias("b"))
     firsts = classes.groupBy("group_key").agg(F.min("id").alias("b"))
-    first_pairs = near.unionByName(firsts).distinct().join(classes, "group_key").select(
-        F.col("id").alias("a"), "b").filter("a <> b").distinct()
+    first_pairs = keep(near.unionByName(firsts).distinct().join(classes, "group_key").select(
+        F.col("id").alias("a"), "b").filter("a <> b").distinct(), "first-pairs")
     links = keep(_verified(first_pairs, docs, f"{folder}/hubs", width, percent), "hub-links")
 
     # All other members that share a prefix shingle but lie in different components.
@@ -172,6 +173,7 @@ def similar_components(docs: DataFrame, width: int = WIDTH, percent: int = PERCE
                   ["shingle", "y"])
             .filter(size_fits).select(F.col("p.id").alias("a"), F.col("q.id").alias("b")).distinct()
             .join(first_pairs.select("a", "b").union(first_pairs.select("b", "a")), ["a", "b"], "left_anti"))
+    rest = keep(rest, "rest-pairs")
     more = keep(_verified(rest, docs, f"{folder}/rest", width, percent), "more-links")
 
     whole = connected_components(links.union(more).union(copies))

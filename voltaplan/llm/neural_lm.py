@@ -34,7 +34,7 @@ SMOOTHING = 0.1
 FOLDS = 10
 
 # Words whose counts are sent to every task (12 bytes each); rarer ones are joined.
-SENT_WORDS = 500_000
+SENT_WORDS = 300_000
 BATCH = 2048
 NOISE = 32
 STEP = 0.04
@@ -125,20 +125,20 @@ def count_words(texts: DataFrame, folder: str) -> tuple[DataFrame, Lexicon]:
      .agg(F.min("unit").alias("unit"), F.sum("n").alias("n")).write.parquet(table))
     counts = spark.read.parquet(table)
     end = F.col("word") == int(END_HASH)
-    top = counts.filter(~end).orderBy(F.desc("n"), "word").limit(SENT_WORDS).toPandas()
-    word = top["word"].to_numpy(np.int64).view(np.uint64)
-    own = top[:FREQUENT]
+    top = counts.filter(~end).orderBy(F.desc("n"), "word").limit(SENT_WORDS).toArrow()
+    word = top["word"].to_numpy().astype(np.int64).view(np.uint64)
+    times, unit = top["n"].to_numpy().astype(np.int64), top["unit"].to_numpy()[:FREQUENT]
     per_unit = np.zeros((2, UNITS), np.int64)
     for row in counts.groupBy("unit").agg(F.sum("n").alias("n"), F.count("*").alias("v")).collect():
         per_unit[:, row["unit"]] = row["n"], row["v"]
     tokens, words = (int(x) for x in per_unit.sum(axis=1))
-    np.subtract.at(per_unit[0], own["unit"], own["n"])
-    np.subtract.at(per_unit[1], own["unit"], 1)
+    np.subtract.at(per_unit[0], unit, times[:FREQUENT])
+    np.subtract.at(per_unit[1], unit, 1)
     frequent = np.argsort(word[:FREQUENT])
-    per_unit[0, :len(own)] = own["n"].to_numpy()[frequent]
-    per_unit[1, :len(own)] = 1
+    per_unit[0, :len(frequent)] = times[frequent]
+    per_unit[1, :len(frequent)] = 1
     order = np.argsort(word)
-    return counts, Lexicon(word[:FREQUENT][frequent], word[order], top["n"].to_numpy()[order],
+    return counts, Lexicon(word[:FREQUENT][frequent], word[order], times[order],
                            per_unit[0], per_unit[1], tokens, words)
 
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from voltaplan.llm import range_coding
 from voltaplan.llm.common import read_table
-from voltaplan.llm.tokenizing import encode_with_end, tokenizer_file
+from voltaplan.llm.tokenizing import encode_with_end, encoder, tokenizer_file
 from voltaplan.session import new_run_dir
 
 END_ID = 0
@@ -34,18 +34,16 @@ def count_ids(docs: DataFrame, tokenizer_path: str, end_id: int = END_ID) -> np.
     def count(batches):
         total = np.zeros(0, np.int64)
         for batch in batches:
-            ids, _ = encode_with_end(tokenizer_path, True, batch.column(0), end_id)
-            own = np.bincount(ids, minlength=len(total))
-            own[:len(total)] += total
-            total = own
+            own = encoder(tokenizer_path, True).count(batch.column(0))
+            size = max(len(own), len(total), end_id + 1)
+            total = np.pad(own, (0, size - len(own))) + np.pad(total, (0, size - len(total)))
+            total[end_id] += batch.num_rows
         seen = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(total[seen])], ["id", "n"])
 
     rows = (docs.select(F.col("text").cast("string")).mapInArrow(count, "id long, n long")
-            .groupBy("id").agg(F.sum("n").alias("n")).toPandas())
-    counts = np.zeros(int(rows["id"].max()) + 1 if len(rows) else 1, np.int64)
-    counts[rows["id"].to_numpy(np.int64)] = rows["n"].to_numpy(np.int64)
-    return counts
+            .groupBy("id").agg(F.sum("n").alias("n")).toArrow())
+    return np.bincount(rows["id"].to_numpy(), rows["n"].to_numpy(), end_id + 1).astype(np.int64)
 
 
 def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str,

@@ -84,8 +84,8 @@ class TextEncoder:
         self._start = np.insert(self._start, at, start)
         self._length = np.insert(self._length, at, lengths)
 
-    def encode(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """All ids end to end, and the number of ids of each text. Null is empty."""
+    def _parts(self, column: pa.Array) -> tuple[W.Words, np.ndarray]:
+        """The parts of a column, and where each is remembered."""
         if len(self._keys) > REMEMBERED_PARTS:
             self._forget()
         found = W.scan(column, folded=False, breaks=_SPACE)
@@ -98,6 +98,11 @@ class TextEncoder:
             new, first = np.unique(keys[missing], return_index=True)
             self._learn(found, new, missing[first])
             at = np.searchsorted(self._keys, keys)
+        return found, at
+
+    def encode(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """All ids end to end, and the number of ids of each text. Null is empty."""
+        found, at = self._parts(column)
         lengths = self._length[at]
         ends = np.cumsum(lengths)
         total = int(ends[-1]) if len(ends) else 0
@@ -112,6 +117,19 @@ class TextEncoder:
             ids = np.concatenate(texts)
         return ids, counts
 
+    def count(self, column: pa.Array) -> np.ndarray:
+        """How often each id occurs in a column, without laying out all ids."""
+        found, at = self._parts(column)
+        if len(self._odd_spaces(found.data, found.offsets)):
+            return np.bincount(self.encode(column)[0])
+        times = np.bincount(at, minlength=len(self._keys))
+        used = np.flatnonzero(times)
+        lengths = self._length[used]
+        ends = np.cumsum(lengths)
+        total = int(ends[-1]) if len(ends) else 0
+        ids = self._ids[np.repeat(self._start[used] - (ends - lengths), lengths) + np.arange(total)]
+        return np.bincount(ids, np.repeat(times[used], lengths)).astype(np.int64)
+
 
 @lru_cache(maxsize=2)
 def encoder(path: str, spaced: bool) -> TextEncoder:
