@@ -5,7 +5,7 @@ Two sets with a Jaccard similarity of at least ``t`` share one of their first
 order, so prefixes hold rare ones.
 
 1. Documents with equal sets form a class; classes with equal prefixes and size form a group.
-2. Groups meet on a shared prefix shingle, if their sizes allow the similarity. Each group is
+2. Groups meet on a shared prefix shingle, if what follows it allows the similarity. Each group is
    first compared with one hub per shingle only, and its members with its own first member.
    Large families of near copies join up here, at a cost in proportion to their size.
 3. What still lies in different components and shares a prefix shingle is expanded to its
@@ -30,6 +30,8 @@ PERCENT = 80
 # ones are put last in the order of shingles; the number only affects speed, not results.
 COMMON_IN_BATCH = 6
 MOST_COMMON = 200_000
+# Cells of the counts that rule out most pairs before their sets are compared.
+CELLS = 512
 # Ids that may be sent to every task to pick documents (16 bytes each).
 MOST_BROADCAST_IDS = 1_000_000
 
@@ -92,6 +94,12 @@ def prefixes(docs: DataFrame, common: tuple[np.ndarray, np.ndarray], width: int,
         cut, "doc_id long, n long, set_key long, group_key long, prefix array<long>")
 
 
+def _spread(shingles: np.ndarray) -> bytes:
+    """How many shingles fall in each of ``CELLS`` cells; two sets share at most the sum of the minima."""
+    cells = np.bincount((shingles % np.uint64(CELLS)).astype(np.int64), minlength=CELLS)
+    return np.minimum(cells, 0xFFFF).astype("<u2").tobytes()
+
+
 def _verified(pairs: DataFrame, docs: DataFrame, folder: str, width: int, percent: int) -> DataFrame:
     """The pairs ``a``, ``b`` of document ids whose shingle sets are similar enough."""
     spark = docs.sparkSession
@@ -103,12 +111,25 @@ def _verified(pairs: DataFrame, docs: DataFrame, folder: str, width: int, percen
 
     def sets(batches):
         for batch in batches:
+            found = W.shingle_sets(W.scan(batch.column(1)), width)
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), _lists(W.shingle_sets(W.scan(batch.column(1)), width))], ["id", "shingles"])
+                [batch.column(0), pa.array([_spread(s) for s in found], pa.binary()), _lists(found)],
+                ["id", "spread", "shingles"])
+
+    def possible(batches):
+        for batch in batches:
+            x, y = (np.frombuffer(b"".join(c.to_pylist()), "<u2").reshape(-1, CELLS).astype(np.int64)
+                    for c in batch.columns[2:])
+            full = (np.maximum(x, y) == 0xFFFF).any(axis=1)
+            reach = (100 + percent) * np.minimum(x, y).sum(axis=1) >= percent * (x.sum(axis=1) + y.sum(axis=1))
+            yield pa.RecordBatch.from_arrays(batch.columns[:2], ["a", "b"]).filter(pa.array(reach | full))
 
     docs.select("doc_id", "text").join(ids, "doc_id", "left_semi").mapInArrow(
-        sets, "id long, shingles array<long>").dropDuplicates(["id"]).write.parquet(f"{folder}/sets")
+        sets, "id long, spread binary, shingles array<long>").dropDuplicates(["id"]).write.parquet(f"{folder}/sets")
     found = spark.read.parquet(f"{folder}/sets")
+    pairs = (pairs.join(found.select(F.col("id").alias("a"), F.col("spread").alias("x")), "a")
+             .join(found.select(F.col("id").alias("b"), F.col("spread").alias("y")), "b")
+             .select("a", "b", "x", "y").mapInArrow(possible, "a long, b long"))
     left = found.select(F.col("id").alias("a"), F.col("shingles").alias("x"))
     right = found.select(F.col("id").alias("b"), F.col("shingles").alias("y"))
     both = F.size(F.array_intersect("x", "y"))
@@ -127,7 +148,8 @@ def similar_components(docs: DataFrame, width: int = WIDTH, percent: int = PERCE
     spark = docs.sparkSession
     folder = new_run_dir(spark, "similar-texts")
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    size_fits = "100 * least(p.n, q.n) >= {0} * greatest(p.n, q.n)".format(percent)
+    # Nothing before the first common shingle is shared, so what follows it in both must suffice.
+    can_link = f"{100 + percent} * least(p.n - p.at, q.n - q.at) >= {percent} * (p.n + q.n)"
 
     def keep(df: DataFrame, name: str) -> DataFrame:
         df.write.parquet(f"{folder}/{name}")
@@ -138,17 +160,17 @@ def similar_components(docs: DataFrame, width: int = WIDTH, percent: int = PERCE
     classes = keep(known.groupBy("set_key", "group_key", "n").agg(F.min("doc_id").alias("id")), "classes")
     groups = known.groupBy("group_key", "n").agg(F.min(F.struct("doc_id", "prefix")).alias("first"))
     # Most shingles occur in one group; only the others are worth keeping.
-    met = groups.select(F.col("first.doc_id").alias("id"), F.explode("first.prefix").alias("shingle"))
+    met = groups.select(F.col("first.doc_id").alias("id"), F.posexplode("first.prefix").alias("at", "shingle"))
     shared = keep(met.withColumn("m", F.count("*").over(Window.partitionBy("shingle")))
-                  .filter("m > 1").select("shingle", "id"), "shared")
+                  .filter("m > 1").select("shingle", "id", "at"), "shared")
     heads = classes.groupBy("group_key", "n").agg(F.min("id").alias("id"))
     postings = keep(shared.join(heads, "id"), "postings")
     copies = known.join(classes.select("set_key", "id"), "set_key").select(
         F.col("doc_id").alias("a"), F.col("id").alias("b"))
 
     # Each group's members against one hub per shingle, and against the group's first member.
-    hubs = postings.groupBy("shingle").agg(F.min(F.struct("id", "n")).alias("hub")).select("shingle", F.col("hub.id").alias("id"), F.col("hub.n").alias("n"))
-    near = postings.alias("p").join(hubs.alias("q"), "shingle").filter(size_fits).select(
+    hubs = postings.groupBy("shingle").agg(F.min(F.struct("id", "n", "at")).alias("hub")).select("shingle", "hub.*")
+    near = postings.alias("p").join(hubs.alias("q"), "shingle").filter(can_link).select(
         "p.group_key", F.col("q.id").alias("b"))
     firsts = classes.groupBy("group_key").agg(F.min("id").alias("b"))
     first_pairs = keep(near.unionByName(firsts).distinct().join(classes, "group_key").select(
@@ -159,19 +181,19 @@ def similar_components(docs: DataFrame, width: int = WIDTH, percent: int = PERCE
     parts = connected_components(links)
     placed = keep(classes.join(parts, F.col("id") == F.col("node"), "left").select(
         "group_key", "id", "n", F.coalesce("component", "id").alias("part")), "placed")
-    mixed = postings.select("shingle", "group_key").join(placed, "group_key")
+    mixed = postings.select("shingle", "group_key", "at").join(placed, "group_key")
     torn = mixed.groupBy("shingle").agg(F.min("part").alias("x"), F.max("part").alias("y")) \
         .filter("x <> y").select("shingle")
-    mixed = keep(mixed.join(torn, "shingle").select("shingle", "id", "n", "part"), "mixed")
+    mixed = keep(mixed.join(torn, "shingle").select("shingle", "id", "n", "at", "part"), "mixed")
     met = mixed.groupBy("shingle", "part").agg(F.min("n").alias("low"), F.max("n").alias("high"))
     meetings = met.alias("p").join(met.alias("q"), "shingle").filter(
         f"p.part < q.part and 100 * p.high >= {percent} * q.low and 100 * q.high >= {percent} * p.low"
     ).select("shingle", F.col("p.part").alias("x"), F.col("q.part").alias("y"))
-    rest = (meetings.join(mixed.select("shingle", F.col("part").alias("x"), F.struct("id", "n").alias("p")),
+    rest = (meetings.join(mixed.select("shingle", F.col("part").alias("x"), F.struct("id", "n", "at").alias("p")),
                           ["shingle", "x"])
-            .join(mixed.select("shingle", F.col("part").alias("y"), F.struct("id", "n").alias("q")),
+            .join(mixed.select("shingle", F.col("part").alias("y"), F.struct("id", "n", "at").alias("q")),
                   ["shingle", "y"])
-            .filter(size_fits).select(F.col("p.id").alias("a"), F.col("q.id").alias("b")).distinct()
+            .filter(can_link).select(F.col("p.id").alias("a"), F.col("q.id").alias("b")).distinct()
             .join(first_pairs.select("a", "b").union(first_pairs.select("b", "a")), ["a", "b"], "left_anti"))
     rest = keep(rest, "rest-pairs")
     more = keep(_verified(rest, docs, f"{folder}/rest", width, percent), "more-links")
