@@ -38,8 +38,9 @@ SENT_WORDS = 300_000
 BATCH = 2048
 NOISE = 32
 STEP = 0.04
-# A task with fewer tokens goes over its texts again until it has seen this many.
+# A task with fewer tokens goes over its texts again until it has seen this many, or often enough.
 LEAST_TOKENS = 400_000
+MOST_PASSES = 20
 
 
 class Lexicon(NamedTuple):
@@ -219,11 +220,9 @@ def train(texts: DataFrame, lexicon: Lexicon) -> np.ndarray:
                 if seen < LEAST_TOKENS:
                     kept.append(own)
         if seen:
-            done = seen
-            while done < LEAST_TOKENS:
+            for _ in range(min(MOST_PASSES, -(-LEAST_TOKENS // seen)) - 1):
                 for own in kept:
                     steps(*own)
-                done += seen
             yield pa.RecordBatch.from_arrays(
                 [pa.array(np.arange(UNITS + 1)), pa.array(np.full(UNITS + 1, float(seen))),
                  pa.array(list(model.rows * seen), pa.list_(pa.float64()))], ["row", "weight", "summed"])
@@ -278,7 +277,7 @@ def score_texts(docs: DataFrame, counts: DataFrame, lexicon: Lexicon, scores: Sc
                 pa.array(np.bincount(found.doc, sent, n).astype(np.int64) + int(end_count > 0)),
                 pa.array(np.bincount(found.doc, log_c, n) + np.log10(end_count + SMOOTHING)),
                 pa.array(np.bincount(doc, log_p, n) / np.log(10)),
-                pa.array(np.bincount(found.doc, share, n)),
+                pa.array(np.bincount(found.doc, share, n).astype(float)),
                 pa.ListArray.from_arrays(pa.array(ends), pa.array(rare_word[first].view(np.int64))),
                 pa.ListArray.from_arrays(pa.array(ends), pa.array(np.diff(first, append=len(order)))),
             ], [f.split()[0] for f in FACTS_SCHEMA.split(", ")])
