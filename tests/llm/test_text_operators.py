@@ -186,7 +186,13 @@ def test_packing_respects_every_limit(spark):
     full = packed.groupBy("sequence_id").agg(*(F.sum(c).alias(c) for c in limits)).collect()
     assert all(r[c] <= limit for r in full for c, limit in limits.items())
     assert packed.select("i").distinct().count() == 2000
-    assert max(sum(r[c] for r in full) / limits[c] / len(full) for c in limits) > 0.9
+    # Fewer sequences than filling them in order of arrival.
+    used, room = 0, [0, 0, 0]
+    for _, *demand in rows:
+        if any(d > r for d, r in zip(demand, room)):
+            used, room = used + 1, list(limits.values())
+        room = [r - d for d, r in zip(demand, room)]
+    assert len(full) < 0.85 * used
 
 
 def test_toxicity_on_held_out_rows(spark):
