@@ -409,6 +409,6 @@ def convex_cost(inp: PlanInput, draw_lo: np.ndarray, draw_hi: np.ndarray) -> flo
             xs = np.concatenate([[a], xs[inner], [b]])
             ys = np.concatenate([[ya], ys[inner], [yb]])
         else:
-            xs = np.array([a])
-            ys = np.array([np.interp(a, xs, ys) if len(xs) > 1 else ys[0]])
+            ya = np.interp(a, xs, ys) if len(xs) > 1 else ys[0]
+            xs, ys = np.array([a]), np.array([ya])
     return float(np.min(ys))

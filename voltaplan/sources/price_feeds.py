@@ -14,7 +14,6 @@ from voltaplan.functions.columns import retail_ore
 
 SPOT_SCHEMA = ("struct<areas: map<string, struct<values: array<struct<start: string, "
                "value: double>>>>>")
-MAP_SCHEMA = "map<string, double>"
 RECORDS_SCHEMA = "struct<predictions: array<struct<utctime: string, prediction: double>>>"
 
 DECODED_COLUMNS = ["payload_id", "zone", "fetched_at", "ts", "price", "error"]
@@ -53,12 +52,12 @@ def decode_spot_prices(price_feeds: DataFrame) -> DataFrame:
 def decode_map_forecast(price_feeds: DataFrame) -> DataFrame:
     """Timestamp-to-price forecasts; prices are already ore/kWh and are not converted."""
     p = price_feeds.filter(F.col("source") == "forecast_map") \
-        .withColumn("_j", F.from_json("body", MAP_SCHEMA))  # parsed once per payload
+        .withColumn("_j", F.from_json("body", "map<string,string>"))  # parsed once per payload
     m = F.col("_j")
     points = F.filter(
         F.transform(F.map_entries(m), lambda e: F.struct(F.try_to_timestamp(e["key"]).alias("ts"),
-                                                         e["value"].alias("price"))),
-        lambda x: x["ts"].isNotNull() & x["price"].isNotNull())
+                                                         e["value"].try_cast("double").alias("price"))),
+        lambda x: x["ts"].isNotNull() & x["price"].isNotNull() & ~F.isnan(x["price"]))
     error = (F.when(m.isNull(), F.lit("body is not a JSON object of prices"))
              .otherwise(F.lit("no timestamped numeric prices")))
     return _explode_or_error(p.select("payload_id", "zone", "fetched_at", "source",

@@ -23,7 +23,7 @@ DECODED_COLUMNS = ["list_id", "vehicle_id", "written_at", "trip_seq", "day", "st
 
 def parsed_trips(body: str = "body") -> Column:
     """The trip array of a stored list, NULL when the body is not a JSON array."""
-    return F.from_json(F.col(body), TRIP_SCHEMA)
+    return F.when(F.col(body).rlike(r"^\s*\["), F.from_json(F.col(body), TRIP_SCHEMA))
 
 
 def decode_trip_lists(trip_lists: DataFrame) -> DataFrame:
