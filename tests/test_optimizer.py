@@ -134,16 +134,37 @@ def test_fleet_optimiser_on_spark(spark):
     assert len(out) == 6
 
 
-def test_work_cap_gives_feasible_schedules_and_honest_status():
+def test_quick_search_gives_feasible_schedules_and_honest_status():
     for seed in range(20):
         inp = random_plan(np.random.default_rng(300 + seed), H=8)
         exact = dp.solve(inp)
-        capped = dp.solve(inp, max_pieces=1)
-        if capped.grid is not None:
-            assert dp.violations(inp, capped.grid, capped.solar) <= 1e-6
+        to_go = dp.cost_to_go(inp)
+        if to_go is None:
+            assert exact.status == "infeasible"
+            continue
+        quick = dp.search(inp, to_go, dp.INF, max_pieces=1)
+        if quick.grid is not None:
+            assert dp.violations(inp, quick.grid, quick.solar) <= 1e-6
             if exact.status == "optimal":
-                assert capped.objective >= exact.objective - 1e-9
-        if capped.status == "optimal":
-            assert abs(capped.objective - exact.objective) <= 1e-9
+                assert quick.objective >= exact.objective - 1e-9
+        if quick.status == "optimal":
+            assert abs(quick.objective - exact.objective) <= 1e-9
         if exact.status == "infeasible":
-            assert capped.status in ("infeasible", "limit_reached") and capped.grid is None
+            assert quick.status in ("infeasible", "limit_reached") and quick.grid is None
+
+
+@pytest.mark.parametrize("seed", range(12))
+def test_leaving_out_hopeless_pieces_keeps_the_optimum_of_a_day(seed):
+    # Losses and 24 slots give many pieces; the search without any bound is the yardstick.
+    inp = random_plan(np.random.default_rng(400 + seed), H=24)
+    inp.charge_eff = 0.9
+    inp.trip = inp.trip * 0.4
+    got = dp.solve(inp)
+    to_go = dp.cost_to_go(inp)
+    want = None if to_go is None else dp.search(inp, to_go, dp.INF)
+    if want is None or want.status == "infeasible":
+        assert got.status == "infeasible"
+    else:
+        assert got.status == want.status == "optimal"
+        assert dp.violations(inp, got.grid, got.solar) <= 1e-6
+        assert abs(got.objective - want.objective) <= 1e-8

@@ -17,8 +17,13 @@ function V_h(energy) of each on/off state is piecewise linear. One slot is:
 then the lower envelope of all candidate pieces is taken and clipped to the
 slot's energy bounds. This is exact: no energy grid, no rounding. The schedule
 is recovered by walking back from the cheapest end state, where every optimal
-predecessor lies on a breakpoint. A separate convex version (no minimum draw,
-no start penalty) gives the continuous relaxation, a lower bound on the cost.
+predecessor lies on a breakpoint.
+
+A separate convex version (no minimum draw, no start penalty) gives the
+continuous relaxation: a lower bound on the cost, and on the cost to go from
+any energy after any slot. A quick search that keeps few pieces first finds a
+good schedule; the exact pass then leaves out only pieces that cannot beat it,
+because their value plus the relaxed cost to go is higher.
 
 These kernels work on one plan's NumPy arrays; Spark runs them for every plan
 in parallel through ``applyInPandas``.
@@ -134,7 +139,7 @@ def envelope(S):
     w = x1 - x0
     B = np.unique(np.concatenate([x0, x1]))
     B = B[np.concatenate([[True], np.diff(B) > EPS])]
-    for _ in range(64):
+    while True:  # every pass adds crossings of the given lines, of which there are finitely many
         if len(B) < 2:
             break
         l, r = B[:-1], B[1:]
@@ -153,8 +158,11 @@ def envelope(S):
         ok = (xs > l[diff] + EPS) & (xs < r[diff] - EPS)
         if not ok.any():
             break
+        before = len(B)
         B = np.unique(np.concatenate([B, xs[ok]]))
         B = B[np.concatenate([[True], np.diff(B) > EPS])]
+        if len(B) == before:
+            break
     out = []
     if len(B) >= 2:
         l, r = B[:-1], B[1:]
@@ -242,12 +250,57 @@ def convolve(S, start: float, pieces, shift: float):
 
 # ---------------------------------------------------------------- exact solver
 
+# Pieces per on/off state in the quick searches for a first schedule; a larger number is tried
+# only when the smaller ones find none.
+QUICK_PIECES = (3, 12, 48)
+# Costs this close (kr) count as equal.
+SURE = 1e-8
+
+
 def can_charge(inp: PlanInput, h: int) -> bool:
     return (inp.available[h] > 0 and inp.solar_cap[h] >= 0 and inp.max_kwh >= inp.min_kwh - EPS)
 
 
-def solve(inp: PlanInput, max_pieces: int | None = None) -> PlanResult:
-    """Cheapest schedule for one plan; ``max_pieces`` bounds the work (pruning)."""
+def solve(inp: PlanInput) -> PlanResult:
+    """Cheapest schedule for one plan, or status ``infeasible`` when none exists."""
+    to_go = cost_to_go(inp)
+    if to_go is None:
+        return PlanResult("infeasible", None, None, None)
+    bound = float(np.interp(inp.soc0, *to_go[0]))
+    best = None
+    for few in QUICK_PIECES:
+        best = search(inp, to_go, INF, few)
+        if best.status != "limit_reached" or best.grid is not None:
+            break
+    if best.status != "limit_reached":
+        return best
+    if best.grid is not None and best.objective - bound <= SURE:
+        best.status = "optimal"
+        return best
+    return search(inp, to_go, INF if best.grid is None else best.objective)
+
+
+def within(S, to_go, limit: float):
+    """The pieces of ``S`` on which value plus relaxed cost to go can be at most ``limit``."""
+    if len(S) == 0 or limit == INF:
+        return S
+    xs, ys = to_go
+    k = _slopes(S)
+    # The sum is convex on a piece: its minimum is where the cost to go falls as the piece rises.
+    if len(xs) > 1:
+        turn = xs[np.searchsorted(np.diff(ys) / np.diff(xs), -k)]
+    else:
+        turn = np.full(len(S), xs[0])
+    at = np.clip(turn, S[:, 0], S[:, 1])
+    return S[S[:, 2] + k * (at - S[:, 0]) + np.interp(at, xs, ys) <= limit + SURE]
+
+
+def search(inp: PlanInput, to_go, limit: float, max_pieces: int | None = None) -> PlanResult:
+    """The dynamic program, without pieces that cannot lead to a cost of at most ``limit``.
+
+    With ``max_pieces`` only the most promising pieces per on/off state are kept; if that
+    left any out, the status is ``limit_reached`` and the schedule need not be the cheapest.
+    """
     H = len(inp.price)
     e = float(inp.charge_eff)
     init = np.array([[inp.soc0, inp.soc0, 0.0, 0.0]])
@@ -273,17 +326,10 @@ def solve(inp: PlanInput, max_pieces: int | None = None) -> PlanResult:
             new_on = clip(envelope(np.vstack(cand)), lo, hi)
         else:
             new_on = np.zeros((0, 4))
-        if max_pieces is not None:
-            for name in ("off", "on"):
-                S = new_off if name == "off" else new_on
-                if len(S) > max_pieces:
-                    pruned = True
-                    best = np.minimum(S[:, 2], S[:, 3])
-                    S = S[np.sort(np.argsort(best, kind="stable")[:max_pieces])]
-                    if name == "off":
-                        new_off = S
-                    else:
-                        new_on = S
+        new_off, new_on = (within(S, to_go[h + 1], limit) for S in (new_off, new_on))
+        if max_pieces is not None and max(len(new_off), len(new_on)) > max_pieces:
+            pruned = True
+            new_off, new_on = (most_promising(S, to_go[h + 1], max_pieces) for S in (new_off, new_on))
         off, on = new_off, new_on
         peak = max(peak, len(off) + len(on))
         history.append((off, on))
@@ -330,7 +376,7 @@ def solve(inp: PlanInput, max_pieces: int | None = None) -> PlanResult:
                     best_c = (tot, float(x), pstate)
         _, x, pstate = best_c
         if x is None:
-            return PlanResult("infeasible", None, None, None, peak)
+            raise ArithmeticError(f"no predecessor of slot {h} at {s} kWh")
         g, so = split(x)
         grid[h], solar[h] = g, so
         s = s + d - e * x
@@ -340,6 +386,14 @@ def solve(inp: PlanInput, max_pieces: int | None = None) -> PlanResult:
     return PlanResult(status, grid, solar, objective, peak)
 
 
+def most_promising(S, to_go, n: int):
+    """The ``n`` pieces with the lowest value plus relaxed cost to go at one of their ends."""
+    if len(S) <= n:
+        return S
+    total = np.minimum(S[:, 2] + np.interp(S[:, 0], *to_go), S[:, 3] + np.interp(S[:, 1], *to_go))
+    return S[np.sort(np.argsort(total, kind="stable")[:n])]
+
+
 def objective_value(inp: PlanInput, grid: np.ndarray, solar: np.ndarray) -> float:
     on = (grid + solar) > EPS
     starts = on & ~np.concatenate([[False], on[:-1]])
@@ -367,48 +421,46 @@ def relaxation_bound(inp: PlanInput) -> float | None:
 
     Returns None when even the relaxation is infeasible.
     """
-    hi = np.where(inp.solar_cap >= 0, inp.max_kwh * inp.available, 0.0)
-    return convex_cost(inp, np.zeros(len(inp.price)), hi)
+    to_go = cost_to_go(inp)
+    return None if to_go is None else float(np.interp(inp.soc0, *to_go[0]))
 
 
-def convex_cost(inp: PlanInput, draw_lo: np.ndarray, draw_hi: np.ndarray) -> float | None:
-    """Cheapest cost when slot h draws anything in [draw_lo[h], draw_hi[h]].
+def cost_to_go(inp: PlanInput) -> list[tuple[np.ndarray, np.ndarray]] | None:
+    """Relaxed cost of the slots from h on, by battery energy before slot h, for h = 0..H.
 
-    Every value function is convex, kept as breakpoints; a slot is a slope merge.
+    Each function is convex, given by its breakpoints and values; one step back in time
+    merges the slopes of the later function with those of the slot's cost. None when the
+    starting energy cannot meet the bounds.
     """
-    e = float(inp.charge_eff)
-    xs = np.array([inp.soc0])
-    ys = np.array([0.0])
-    for h in range(len(inp.price)):
-        d = float(inp.trip[h])
-        lo_d, hi_d = float(draw_lo[h]), float(draw_hi[h])
-        if hi_d < lo_d - EPS:
-            return None
-        cap = max(float(inp.solar_cap[h]), 0.0)
-        start, pieces = cost_pieces(float(inp.price[h]), float(inp.refund), cap, lo_d, hi_d, e)
-        lens = np.diff(xs)
-        slopes = np.diff(ys) / np.where(lens > EPS, lens, 1.0) if len(xs) > 1 else np.zeros(0)
-        sl = np.concatenate([slopes, [p[0] for p in pieces]])
-        ln = np.concatenate([lens, [p[1] for p in pieces]])
-        keep = ln > EPS
-        sl, ln = sl[keep], ln[keep]
-        order = np.argsort(sl, kind="stable")
-        sl, ln = sl[order], ln[order]
-        x0, y0 = xs[0] + e * lo_d - d, ys[0] + start
-        xs = np.concatenate([[x0], x0 + np.cumsum(ln)])
-        ys = np.concatenate([[y0], y0 + np.cumsum(sl * ln)])
-        lo, hi = float(inp.floor[h]), float(inp.ceiling[h])
-        if xs[-1] < lo - 1e-9 or xs[0] > hi + 1e-9:
-            return None
-        a, b = max(xs[0], lo), min(xs[-1], hi)
-        if b < a - 1e-9:
+    e, H = float(inp.charge_eff), len(inp.price)
+    most = np.where(inp.solar_cap >= 0, inp.max_kwh * inp.available, 0.0)
+    lo, hi = float(inp.floor[-1]), float(inp.ceiling[-1])
+    xs, ys = np.array([lo, hi]), np.zeros(2)
+    out = [None] * (H + 1)
+    for h in range(H, -1, -1):
+        # Energy after slot h - 1 lies within that slot's bounds.
+        lo, hi = (float(inp.floor[h - 1]), float(inp.ceiling[h - 1])) if h else (inp.soc0, inp.soc0)
+        a, b = max(lo, xs[0]), min(hi, xs[-1])
+        if b < a - 1e-7:
             return None
+        ya, yb = np.interp([a, b], xs, ys)
+        inner = (xs > a + EPS) & (xs < b - EPS)
         if b > a + EPS:
-            ya, yb = np.interp(a, xs, ys), np.interp(b, xs, ys)
-            inner = (xs > a + EPS) & (xs < b - EPS)
-            xs = np.concatenate([[a], xs[inner], [b]])
-            ys = np.concatenate([[ya], ys[inner], [yb]])
+            xs, ys = np.concatenate([[a], xs[inner], [b]]), np.concatenate([[ya], ys[inner], [yb]])
         else:
-            ya = np.interp(a, xs, ys) if len(xs) > 1 else ys[0]
             xs, ys = np.array([a]), np.array([ya])
-    return float(np.min(ys))
+        out[h] = (xs, ys)
+        if h == 0:
+            return out
+        # Before slot h - 1: energy s with s + e * draw - trip = energy after it.
+        cap = max(float(inp.solar_cap[h - 1]), 0.0)
+        draw = float(max(most[h - 1], 0.0))
+        _, pieces = cost_pieces(float(inp.price[h - 1]), float(inp.refund), cap, 0.0, draw, e)
+        cost = sum(slope * length for slope, length in pieces)
+        slopes = np.concatenate([np.diff(ys) / np.diff(xs), [-p[0] for p in pieces]])
+        lens = np.concatenate([np.diff(xs), [p[1] for p in pieces]])
+        order = np.argsort(slopes[lens > EPS], kind="stable")
+        slopes, lens = slopes[lens > EPS][order], lens[lens > EPS][order]
+        x0, y0 = xs[0] + float(inp.trip[h - 1]) - e * draw, ys[0] + cost
+        xs = np.concatenate([[x0], x0 + np.cumsum(lens)])
+        ys = np.concatenate([[y0], y0 + np.cumsum(slopes * lens)])

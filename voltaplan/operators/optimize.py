@@ -36,17 +36,6 @@ CARRIED = ["slot_ts", "price", "trip_kwh", "supercharge_kwh", "soc0", "charge_ef
 
 BOUND_SCHEMA = "vehicle_id long, as_of timestamp, feasible boolean, lower_bound double"
 
-DEFAULT_WORK_LIMIT = 48
-
-# Value-function pieces kept per on/off state by the exact solver. Plans seen in
-# practice peak near 60, so they are solved exactly; a plan whose value functions
-# fragment beyond this is pruned and reported as limit_reached with its gap to the
-# continuous relaxation, instead of stalling its task.
-EXACT_PIECE_LIMIT = 128
-
-# The bounded solver doubles its limit up to this many pieces, never beyond.
-MAX_WORK_LIMIT = 256
-
 
 def _ship_by_value() -> None:
     """Send this package's code with the tasks, so executors need not have it installed."""
@@ -86,7 +75,7 @@ def solve_exact(pdf: pd.DataFrame) -> pd.DataFrame:
     """One plan's rows to its optimal schedule (or NULL draws and status infeasible)."""
     pdf = pdf.sort_values("slot_idx", kind="stable").reset_index(drop=True)
     inp = plan_input(pdf)
-    r = dp.solve(inp, max_pieces=EXACT_PIECE_LIMIT)
+    r = dp.solve(inp)
     if r.grid is None:
         return _frame(pdf, None, None, r.status, None, None)
     lb = dp.relaxation_bound(inp)
@@ -94,35 +83,6 @@ def solve_exact(pdf: pd.DataFrame) -> pd.DataFrame:
     return _frame(pdf, r.grid, r.solar, r.status, r.objective, gap)
 
 
-def make_bounded_solver(work_limit: int = DEFAULT_WORK_LIMIT):
-    """A solver that keeps at most ``work_limit`` value-function pieces per state.
-
-    When pruning happened and the schedule is not provably within 1 % + 0.01 kr of
-    the relaxation bound, the limit doubles and the plan is solved again, up to
-    ``MAX_WORK_LIMIT`` pieces; the status then says whether the tolerance was met.
-    """
-    def solve_bounded(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("slot_idx", kind="stable").reset_index(drop=True)
-        inp = plan_input(pdf)
-        lb = dp.relaxation_bound(inp)
-        if lb is None:
-            return _frame(pdf, None, None, "infeasible", None, None)
-        limit = work_limit
-        while True:
-            r = dp.solve(inp, max_pieces=limit)
-            if r.status in ("optimal", "infeasible") or limit >= MAX_WORK_LIMIT:
-                break
-            if r.grid is not None and r.objective - lb <= 0.01 * abs(r.objective) + 0.01:
-                break
-            limit = min(limit * 2, MAX_WORK_LIMIT)
-        if r.grid is None:
-            return _frame(pdf, None, None, r.status, None, None)
-        gap = max(r.objective - lb, 0.0)
-        status = "optimal" if (r.status == "optimal" or gap <= 1e-6) else "limit_reached"
-        return _frame(pdf, r.grid, r.solar, status, r.objective, gap)
-    return solve_bounded
-
-
 def lower_bound_group(pdf: pd.DataFrame) -> pd.DataFrame:
     pdf = pdf.sort_values("slot_idx", kind="stable").reset_index(drop=True)
     lb = dp.relaxation_bound(plan_input(pdf))
@@ -143,18 +103,18 @@ def spread_plans(slots: DataFrame) -> DataFrame:
     return slots.repartition(n, *PLAN_KEY)
 
 
-def optimize_charging(slots: DataFrame, work_limit: int | None = None,
-                      carry: bool = False) -> DataFrame:
-    """The schedule of every plan: grid and solar draw per slot, status, objective and gap.
+def optimize_charging(slots: DataFrame, carry: bool = False) -> DataFrame:
+    """The cheapest schedule of every plan: grid and solar draw per slot, status, objective and gap.
+
+    ``gap`` is the distance from the objective to ``charging_cost_lower_bound``.
 
     With ``carry`` the slot inputs the reports read come out next to the draws, so
     the schedule needs no join back to the slots.
     """
     _ship_by_value()
-    fn = solve_exact if work_limit is None else make_bounded_solver(work_limit)
     cols = SOLVER_COLUMNS + ([c for c in CARRIED if c not in SOLVER_COLUMNS] if carry else [])
     schema = SCHEDULE_SCHEMA + (", " + CARRY_SCHEMA if carry else "")
-    return spread_plans(slots.select(*cols)).groupBy(*PLAN_KEY).applyInPandas(fn, schema)
+    return spread_plans(slots.select(*cols)).groupBy(*PLAN_KEY).applyInPandas(solve_exact, schema)
 
 
 def charging_cost_lower_bound(slots: DataFrame) -> DataFrame:

@@ -255,10 +255,13 @@ def run_optimize_charging(spark: SparkSession, base: str,
 
 
 def run_optimize_charging_bounded(spark: SparkSession, base: str,
-                                  as_of: datetime = config.DEFAULT_AS_OF,
-                                  work_limit: int = opt.DEFAULT_WORK_LIMIT) -> DataFrame:
-    slots = FleetPlanner(Tables(prepare(spark), base), as_of).charging_slots()
-    return opt.optimize_charging(slots, work_limit=work_limit)
+                                  as_of: datetime = config.DEFAULT_AS_OF) -> DataFrame:
+    """Schedules with their objective and its gap to the continuous lower bound.
+
+    The optimiser bounds its own work by what can still beat a quickly found schedule, so
+    these schedules are optimal as well.
+    """
+    return opt.optimize_charging(FleetPlanner(Tables(prepare(spark), base), as_of).charging_slots())
 
 
 def run_charging_cost_lower_bound(spark: SparkSession, base: str,
