@@ -18,7 +18,7 @@ from voltaplan import config
 from voltaplan.functions.columns import distance_m, floor_slot, fraction, minute_of_day, to_local, \
     ts_lit
 from voltaplan.operators.telemetry import latest_positions, merge_sessions, open_sessions
-from voltaplan.session import new_run_dir, prepare
+from voltaplan.session import lasting_table, new_run_dir, prepare, read_if_written
 from voltaplan.sources.tables import Tables
 
 OUTBOX_COLUMNS = ["vehicle_id", "as_of", "kind", "subject", "body"]
@@ -148,29 +148,38 @@ def missed_charge_alarm(vehicles: DataFrame, sites: DataFrame, positions: DataFr
 
 # ---------------------------------------------------------------- outbox
 
+ALERT_KEY = ["vehicle_id", "as_of", "kind"]
+
+
+def describe_change(kind: Column, amp: Column, previous: Column) -> Column:
+    """What an alert of this kind says about its vehicle, as the rest of a sentence."""
+    return (F.when(kind == "started", F.format_string("begins to charge with %d A", amp))
+            .when(kind == "stopped", F.format_string("no longer charges (%d A before)", previous))
+            .when(kind == "changed", F.format_string("now charges with %d A, not %d A", amp, previous))
+            .when(kind == "digest", F.format_string("has a setpoint of %d A this evening", amp))
+            .when(kind == "missed_charge", F.lit("is at home and should charge, but draws no power"))
+            .otherwise(F.lit("keeps its setpoint")))
+
+
 def alert_text(kind: Column, vehicle_id: Column, amp: Column, previous: Column,
                as_of: Column) -> tuple[Column, Column]:
     """Subject and body of an outbox message."""
-    local = F.date_format(to_local(floor_slot(as_of), config.PLANNER_TZ), "yyyy-MM-dd HH:mm")
-    reason = (F.when(kind == "started", F.format_string("Charging started at %dA", amp))
-              .when(kind == "stopped", F.lit("Charging stopped"))
-              .when(kind == "changed", F.format_string("Amps changed from %dA to %dA", previous, amp))
-              .when(kind == "digest", F.lit("Daily charge plan"))
-              .when(kind == "missed_charge", F.lit("NOT CHARGING"))
-              .otherwise(kind))
-    subject = F.format_string("Vehicle %d: %s", vehicle_id, reason)
-    body = F.concat_ws("\n", F.format_string("%s at %s.", reason, local),
-                       F.format_string("Vehicle: %d", vehicle_id),
-                       F.format_string("Kind: %s", kind))
+    local = F.date_format(to_local(floor_slot(as_of), config.PLANNER_TZ), "EEEE d MMMM, HH:mm")
+    subject = F.format_string("[%s] vehicle %d", kind, vehicle_id)
+    body = F.format_string("%s: vehicle %d %s (%s).", local, vehicle_id,
+                           describe_change(kind, amp, previous), kind)
     return subject, body
 
 
-def outbox_rows(notifications: DataFrame, missed: DataFrame) -> DataFrame:
-    """Notifications and missed-charge alerts as outbox messages."""
-    n = notifications.select("vehicle_id", "as_of", "kind", "amp", "previous_amp")
-    m = missed.select("vehicle_id", "as_of", F.lit("missed_charge").alias("kind"),
-                      F.col("last_amp").alias("amp"), F.lit(None).cast("int").alias("previous_amp"))
-    u = n.unionByName(m)
+def missed_notifications(missed: DataFrame) -> DataFrame:
+    """Missed charges with the columns of a plan-change notification."""
+    return missed.select("vehicle_id", "as_of", F.lit("missed_charge").alias("kind"),
+                         F.col("last_amp").alias("amp"), F.lit(None).cast("int").alias("previous_amp"))
+
+
+def outbox_rows(notifications: DataFrame) -> DataFrame:
+    """Notifications as outbox messages."""
+    u = notifications.select("vehicle_id", "as_of", "kind", "amp", "previous_amp")
     subject, body = alert_text(F.col("kind"), F.col("vehicle_id"), F.col("amp"),
                                F.col("previous_amp"), F.col("as_of"))
     return u.select("vehicle_id", "as_of", "kind", subject.alias("subject"), body.alias("body"))
@@ -180,15 +189,18 @@ def append_idempotent(spark: SparkSession, rows: DataFrame, path: str,
                       key: list[str]) -> DataFrame:
     """Append rows whose key is not in the table yet; rerunning appends nothing twice."""
     fresh = rows.dropDuplicates(key)
-    try:
-        existing = spark.read.parquet(path).select(*key)
-        fresh = fresh.join(existing, key, "left_anti")
-    except Exception:
-        pass
+    existing = read_if_written(spark, path)
+    if existing is not None:
+        fresh = fresh.join(existing.select(*key), key, "left_anti")
     fresh.write.mode("append").parquet(path)
     return spark.read.parquet(path)
 
 
+def send_alerts(spark: SparkSession, base: str, rows: DataFrame) -> DataFrame:
+    """Append outbox messages to the one outbox of the landed folder ``base``, each once for all runs."""
+    return append_idempotent(spark, rows, lasting_table(spark, base, "alert_outbox"), ALERT_KEY)
+
+
 # ---------------------------------------------------------------- jobs over landed tables
 
 def run_latest_plan_state(spark: SparkSession, base: str,
@@ -202,14 +214,19 @@ def run_latest_plan_state(spark: SparkSession, base: str,
 
 def run_notify_plan_changes(spark: SparkSession, base: str) -> DataFrame:
     t = Tables(prepare(spark), base)
-    return notify_plan_changes(t.plan_state)
+    notes = notify_plan_changes(t.plan_state)
+    send_alerts(spark, base, outbox_rows(notes))
+    return notes
 
 
 def run_missed_charge_alarm(spark: SparkSession, base: str,
                             as_of: datetime = config.DEFAULT_AS_OF) -> DataFrame:
     t = Tables(prepare(spark), base)
-    return missed_charge_alarm(t.vehicles, t.sites, t.positions, t.charging_processes,
-                               t.plan_state, as_of)
+    missed = missed_charge_alarm(t.vehicles, t.sites, t.positions, t.charging_processes,
+                                 t.plan_state, as_of)
+    alerts = missed_notifications(missed.withColumn("as_of", ts_lit(as_of)))
+    send_alerts(spark, base, outbox_rows(alerts))
+    return missed
 
 
 # ---------------------------------------------------------------- the same queries in DuckDB SQL, for tests

@@ -9,11 +9,10 @@ from voltaplan import config
 from voltaplan.functions.columns import floor_slot, to_local
 from voltaplan.operators import alerts as al
 from voltaplan.operators import reports as rp
-from voltaplan.session import prepare, work_root
+from voltaplan.session import prepare
 from voltaplan.sources.tables import Tables
 
 STATE_LOG = "plan_state_log"
-OUTBOX = "alert_outbox"
 
 
 def append_state_log(spark: SparkSession, setpoints: DataFrame, path: str) -> DataFrame:
@@ -23,13 +22,13 @@ def append_state_log(spark: SparkSession, setpoints: DataFrame, path: str) -> Da
 
 
 def _num(x: Column, fmt: str) -> Column:
-    """Formatted number, 'nan' for NULL (format_string would print a fragment of 'null')."""
-    return F.when(x.isNull(), F.lit("nan")).otherwise(F.format_string(fmt, x))
+    """Formatted number, or a dash for NULL."""
+    return F.when(x.isNull(), F.lit("-")).otherwise(F.format_string(fmt, x))
 
 
 def render_digests(plan: DataFrame, prior_state: DataFrame | None = None,
                    n: int = config.NEXT_EVENTS) -> DataFrame:
-    """Per plan: notification subject and body with reason, setpoint and next events."""
+    """Per plan: a message on what the vehicle does now, and a list of what it does next."""
     cur = rp.current_setpoints(plan)
     if prior_state is not None:
         cur = cur.join(prior_state.select("vehicle_id", F.col("last_amp").alias("_prev")),
@@ -37,40 +36,25 @@ def render_digests(plan: DataFrame, prior_state: DataFrame | None = None,
     else:
         cur = cur.withColumn("_prev", F.lit(None).cast("int"))
     prev = F.coalesce(F.col("_prev"), F.lit(0))
-    kind = al.change_kind(F.col("amp"), prev)
-    reason = (F.when(kind == "started", F.format_string("Charging started at %dA", F.col("amp")))
-              .when(kind == "stopped", F.lit("Charging stopped"))
-              .when(kind == "changed", F.format_string("Amps changed from %dA to %dA", prev,
-                                                       F.col("amp")))
-              .otherwise(F.lit("No change")))
-    slot_local = to_local(floor_slot(F.col("as_of")), config.PLANNER_TZ)
-    events = rp.next_plan_events(plan, n)
-    line = F.format_string("%-9s | %2d | %2d | %4d | %20s | %11s | %10s", F.col("weekday"),
-                           F.col("hour"), F.col("minute"), F.col("amp"),
-                           _num(F.col("effective_price_kr_per_kwh_drawn_with_refusion"), "%.2f"),
-                           _num(F.col("soc_pct_before"), "%.1f"),
-                           _num(F.col("soc_pct_after"), "%.1f"))
-    table = events.groupBy("vehicle_id", "as_of").agg(
-        F.array_sort(F.collect_list(F.struct("rank", line.alias("line")))).alias("_rows"))
-    header = ("weekday   | hh | mm |  amp |     eff_price_kr/kWh | SoC% before | SoC% after")
-    j = cur.join(table, ["vehicle_id", "as_of"], "left")
-    rows = F.array_join(F.transform(F.coalesce(F.col("_rows"), F.array()), lambda r: r["line"]),
-                        "\n")
-    subject = F.format_string("EV Charging Alert: %dA at %s", F.col("amp"),
-                              F.date_format(slot_local, "HH:mm"))
-    body = F.concat_ws(
-        "\n",
-        F.format_string("%s at %s.", reason, F.date_format(slot_local, "yyyy-MM-dd HH:mm")),
-        F.lit(""),
-        F.format_string("Amps: %d", F.col("amp")),
-        F.concat(F.lit("Grid: "), _num(F.col("grid_charge_kwh"), "%.2f"), F.lit(" kWh")),
-        F.concat(F.lit("Solar: "), _num(F.col("solar_charge_kwh"), "%.2f"), F.lit(" kWh")),
-        F.concat(F.lit("SoC before: "), _num(F.col("soc_pct_before"), "%.1f"), F.lit("%")),
-        F.concat(F.lit("SoC after:  "), _num(F.col("soc_pct_after"), "%.1f"), F.lit("%")),
-        F.lit(""), F.lit("Next charging and trip events (15-min):"), F.lit(header),
-        F.lit("-" * len(header)), rows)
+    reason = al.describe_change(al.change_kind(F.col("amp"), prev), F.col("amp"), prev)
+    battery = F.concat(_num(F.col("soc_pct_before"), "%.0f"), F.lit(" to "),
+                       _num(F.col("soc_pct_after"), "%.0f"), F.lit(" %"))
+    step = F.concat(
+        F.format_string("- %s %02d:%02d, %d A, battery ", F.initcap("weekday"), F.col("hour"),
+                        F.col("minute"), F.col("amp")), battery, F.lit(", "),
+        _num(F.col("effective_price_kr_per_kwh_drawn_with_refusion"), "%.2f"), F.lit(" kr/kWh"))
+    steps = rp.next_plan_events(plan, n).groupBy("vehicle_id", "as_of").agg(
+        F.array_sort(F.collect_list(F.struct("rank", step.alias("step")))).alias("_steps"))
+    j = cur.join(steps, ["vehicle_id", "as_of"], "left")
+    listed = F.when(F.col("_steps").isNull(), F.lit("Nothing else is planned.")).otherwise(
+        F.concat(F.lit("Coming up:\n"), F.array_join(F.col("_steps.step"), "\n")))
+    when = F.date_format(to_local(floor_slot(F.col("as_of")), config.PLANNER_TZ), "EEEE d MMMM, HH:mm")
+    now = F.concat(F.lit("This quarter of an hour takes "), _num(F.col("grid_charge_kwh"), "%.2f"),
+                   F.lit(" kWh from the grid and "), _num(F.col("solar_charge_kwh"), "%.2f"),
+                   F.lit(" kWh from the roof; the battery goes from "), battery, F.lit("."))
     return j.select("vehicle_id", "as_of", reason.alias("reason"), "amp",
-                    subject.alias("subject"), body.alias("body"))
+                    F.format_string("Vehicle %d %s", F.col("vehicle_id"), reason).alias("subject"),
+                    F.concat_ws("\n\n", when, now, listed).alias("body"))
 
 
 # ---------------------------------------------------------------- jobs over landed tables
@@ -79,18 +63,16 @@ def alert_outbox_rows(t: Tables) -> DataFrame:
     notes = al.notify_plan_changes(t.plan_state)
     missed = al.missed_charge_windows(t.positions, t.vehicles, t.sites, t.charging_processes,
                                       t.plan_state)
-    return al.outbox_rows(notes, missed)
+    return al.outbox_rows(notes.select("vehicle_id", "as_of", "kind", "amp", "previous_amp").unionByName(
+        al.missed_notifications(missed)))
 
 
 def run_write_alert_outbox(spark: SparkSession, base: str) -> DataFrame:
     """Notifications and missed-charge alerts, appended once each to the outbox table."""
     t = Tables(prepare(spark), base)
     rows = alert_outbox_rows(t)
-    path = f"{work_root(spark)}/{OUTBOX}"
-    key = ["vehicle_id", "as_of", "kind"]
-    al.append_idempotent(spark, rows, path, key)
-    return spark.read.parquet(path).join(rows.select(*key), key, "left_semi") \
-        .select(*al.OUTBOX_COLUMNS)
+    sent = al.send_alerts(spark, base, rows)
+    return sent.join(rows.select(*al.ALERT_KEY), al.ALERT_KEY, "left_semi").select(*al.OUTBOX_COLUMNS)
 
 
 def run_missed_charge_windows(spark: SparkSession, base: str) -> DataFrame:

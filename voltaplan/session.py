@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 
 _RECOMMENDED = {
     "spark.sql.session.timeZone": "UTC",
@@ -79,3 +81,24 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh, never-reused folder under the working root for one run of a job."""
     return f"{work_root(spark)}/{job}/run-{uuid.uuid4().hex[:12]}"
+
+
+def lasting_table(spark: SparkSession, source: str, name: str) -> str:
+    """Path of a table that later applications go on with, kept apart for each input folder ``source``.
+
+    It lies below the setting ``spark.voltaplan.tables``, or else ``spark.checkpoint.dir``. A
+    session with neither has no lasting place, and the table goes to its working folder.
+    """
+    root = spark.conf.get("spark.voltaplan.tables", None) or spark.conf.get("spark.checkpoint.dir", None)
+    own = hashlib.sha256(source.rstrip("/").encode()).hexdigest()[:12]
+    return f"{(root or work_root(spark)).rstrip('/')}/voltaplan-tables/{own}/{name}"
+
+
+def read_if_written(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet table at ``path``, or None when nothing was written there yet."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
+        return None

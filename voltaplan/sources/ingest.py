@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from voltaplan.functions.frames import broadcast_if_small
 from voltaplan.operators.telemetry import merge_sessions
-from voltaplan.session import new_run_dir, prepare
+from voltaplan.session import new_run_dir, prepare, read_if_written
 from voltaplan.sources.tables import SCHEMAS, Tables, stream_path, table_path
 
 POSITION_COLUMNS = [f.name for f in SCHEMAS["positions"].fields]
@@ -40,15 +40,12 @@ def split_positions(positions: DataFrame) -> tuple[DataFrame, DataFrame]:
 def append_new(spark: SparkSession, rows: DataFrame, path: str, key: str,
                partition_by: str | None = None) -> None:
     """Append rows whose key is not in the table at ``path`` yet."""
-    try:
-        existing = spark.read.parquet(path).select(key)
+    existing = read_if_written(spark, path)
+    if existing is not None:
         if partition_by:
             days = rows.select(partition_by).distinct()
-            existing = spark.read.parquet(path).join(broadcast_if_small(days), partition_by,
-                                                     "left_semi").select(key)
-        rows = rows.join(existing, key, "left_anti")
-    except Exception:
-        pass
+            existing = existing.join(broadcast_if_small(days), partition_by, "left_semi")
+        rows = rows.join(existing.select(key), key, "left_anti")
     w = rows.write.mode("append")
     if partition_by:
         w = w.partitionBy(partition_by)

@@ -18,7 +18,7 @@ from voltaplan import config
 from voltaplan.functions.columns import floor_slot
 from voltaplan.operators import alerts as al
 from voltaplan.operators.optimize import _ship_by_value
-from voltaplan.session import new_run_dir, prepare
+from voltaplan.session import new_run_dir, prepare, read_if_written
 from voltaplan.sources.tables import Tables
 
 POSITION_FIELDS = ["position_id", "ts", "latitude", "longitude", "battery_level"]
@@ -107,8 +107,10 @@ def run_setpoint_changes_stream(spark: SparkSession, base: str) -> DataFrame:
     run = new_run_dir(spark, "setpoint_changes_stream")
     start_setpoint_changes(t.stream("plan_state"), f"{run}/events", f"{run}/checkpoint") \
         .awaitTermination()
-    return current_view(spark, f"{run}/events", ["vehicle_id", "as_of"]) \
+    changes = current_view(spark, f"{run}/events", ["vehicle_id", "as_of"]) \
         .select("vehicle_id", "as_of", "kind", "amp", "previous_amp")
+    al.send_alerts(spark, base, al.outbox_rows(changes))
+    return changes
 
 
 # ---------------------------------------------------------------- missed charge
@@ -128,12 +130,9 @@ def start_missed_charge(spark: SparkSession, positions: DataFrame, t: Tables, ou
     def sink(df: DataFrame, batch_id: int) -> None:
         new = al.window_latest(df).withColumn("w_day", F.to_date("w"))
         keys = new.select("w_day", "vehicle_id", "w").distinct()
-        try:
-            old = spark.read.parquet(windows_path).drop("batch_id") \
-                .join(keys, ["w_day", "vehicle_id", "w"], "left_semi")
-            both = old.unionByName(new)
-        except Exception:
-            both = new
+        old = read_if_written(spark, windows_path)
+        both = new if old is None else new.unionByName(
+            old.drop("batch_id").join(keys, ["w_day", "vehicle_id", "w"], "left_semi"))
         merged = both.groupBy("w_day", "vehicle_id", "w").agg(F.max_by(
             F.struct(*POSITION_FIELDS), F.struct("ts", "position_id")).alias("r")) \
             .select("w_day", "vehicle_id", "w", "r.*")
@@ -163,10 +162,7 @@ def run_missed_charge_stream(spark: SparkSession, base: str) -> DataFrame:
     start_missed_charge(spark, t.stream("positions"), t, f"{run}/out", f"{run}/checkpoint") \
         .awaitTermination()
     rows = missed_charge_table(spark, f"{run}/out")
-    outbox = al.outbox_rows(spark.createDataFrame([], "vehicle_id long, as_of timestamp, "
-                                                      "kind string, amp int, previous_amp int"),
-                            rows)
-    al.append_idempotent(spark, outbox, f"{run}/alert_outbox", ["vehicle_id", "as_of", "kind"])
+    al.send_alerts(spark, base, al.outbox_rows(al.missed_notifications(rows)))
     return rows
 
 
