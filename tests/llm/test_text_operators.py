@@ -168,6 +168,17 @@ def test_similar_documents_match_brute_force(spark):
     assert got == want
 
 
+def test_similar_documents_with_equal_prefixes_link_without_the_first(spark):
+    """Of three texts that differ at the end, the last two are similar and the first is not."""
+    docs = []
+    for i in range(300):
+        base = text(5000 + i, 12).split()
+        docs += [" ".join(base[:11] + ["z", "u"]), " ".join(base + ["x"]), " ".join(base + ["y"])]
+    df = prepare_text(spark).createDataFrame(list(enumerate(docs)), "doc_id long, text string")
+    got = {r["doc_id"]: r["component_id"] for r in jaccard_join.similar_components(df).collect()}
+    assert got == {i: i - (i % 3 == 2) for i in range(900)}
+
+
 def test_shared_lines_reject_depleted_documents(spark):
     menu = text(9, 60)
     rows = [(i, f"{menu}\n{text(200 + i, 55)}" if i < 30 else f"{menu}\n{text(200 + i, 200)}", "h")

@@ -9,7 +9,8 @@ order, so prefixes hold rare ones.
    first compared with one hub per shingle only, and its members with its own first member.
    Large families of near copies join up here, at a cost in proportion to their size.
 3. What still lies in different components and shares a prefix shingle is expanded to its
-   members and verified pair by pair. So no link between different components is missed.
+   members and verified pair by pair, members of the same group as well. So no link between
+   different components is missed.
 """
 
 from __future__ import annotations
@@ -158,11 +159,13 @@ def similar_components(docs: DataFrame, width: int = WIDTH, percent: int = PERCE
     rows = keep(prefixes(docs, common_shingles(docs, width), width, percent), "rows")
     known = rows.filter("n > 0 and doc_id is not null")
     classes = keep(known.groupBy("set_key", "group_key", "n").agg(F.min("doc_id").alias("id")), "classes")
-    groups = known.groupBy("group_key", "n").agg(F.min(F.struct("doc_id", "prefix")).alias("first"))
-    # Most shingles occur in one group; only the others are worth keeping.
-    met = groups.select(F.col("first.doc_id").alias("id"), F.posexplode("first.prefix").alias("at", "shingle"))
+    groups = known.groupBy("group_key", "n").agg(F.min(F.struct("doc_id", "prefix")).alias("first"),
+                                                 (F.min("set_key") < F.max("set_key")).alias("mixed"))
+    # Most shingles occur in one group; only the others are worth keeping, and the first one of
+    # each group with several classes, on which its own members meet.
+    met = groups.select(F.col("first.doc_id").alias("id"), "mixed", F.posexplode("first.prefix").alias("at", "shingle"))
     shared = keep(met.withColumn("m", F.count("*").over(Window.partitionBy("shingle")))
-                  .filter("m > 1").select("shingle", "id", "at"), "shared")
+                  .filter("m > 1 or mixed and at = 0").select("shingle", "id", "at"), "shared")
     heads = classes.groupBy("group_key", "n").agg(F.min("id").alias("id"))
     postings = keep(shared.join(heads, "id"), "postings")
     copies = known.join(classes.select("set_key", "id"), "set_key").select(
