@@ -188,6 +188,16 @@ def test_shared_lines_reject_depleted_documents(spark):
     assert [i for i, k in kept.items() if k] == [i for i in kept if i >= 30]
 
 
+def test_all_of_several_shared_lines_are_found(spark):
+    """Each of 40 documents has ten shared lines; copies of one clean text share theirs with nobody."""
+    menu = "\n".join(text(300 + k, 6) for k in range(10))
+    rows = [(i, f"{menu}\n{text(400 + i, 25)}\n{text(500 + i, 25)}", "h") for i in range(40)]
+    rows += [(i, f"{text(600, 40)}\n{text(601, 40)}", "h") for i in range(40, 80)]
+    df = prepare_text(spark).createDataFrame(rows, "doc_id long, text string, source string")
+    got = {r["doc_id"]: (r["lost_words"], r["kept"]) for r in line_quality.judge_documents(df).collect()}
+    assert got == {i: (60, False) if i < 40 else (0, True) for i in range(80)}
+
+
 def test_packing_respects_every_limit(spark):
     rng = random.Random(3)
     rows = [(i, rng.randrange(1, 100), 1, rng.randrange(0, 60)) for i in range(2000)]

@@ -3,8 +3,7 @@
 Lines that many different documents of one host share are boilerplate: menus, notices,
 licence lines. The job hashes normalised lines, counts the distinct documents per host that
 hold each, removes lines above the limit, and rejects a document that loses most of its
-words. Copies of a document count once for their lines: two documents count as different
-for a line if the smallest hash of their other lines differs.
+words. Exact copies of a document count once for their lines.
 """
 
 from __future__ import annotations
@@ -106,15 +105,11 @@ def judge_documents(docs: DataFrame, line_limit: int = LINE_LIMIT) -> DataFrame:
     folder = f"{new_run_dir(spark, 'text-facts')}/facts"
     text_facts(docs).withColumn("row", F.monotonically_increasing_id()).write.parquet(folder)
     facts = spark.read.parquet(folder)
-    least = F.array_min("lines")
     lines = facts.select(
-        "row", F.coalesce("host", F.lit("")).alias("host"), least.alias("least"),
-        F.array_min(F.filter("lines", lambda h: h != least)).alias("second"),
+        "row", "text_key", F.coalesce("host", F.lit("")).alias("host"),
         F.explode(F.arrays_zip("lines", "line_words")).alias("line")).select(
-        "row", "host", F.col("line.lines").alias("line"), F.col("line.line_words").alias("n"),
-        F.when(F.col("line.lines") == F.col("least"), F.col("second")).otherwise(
-            F.col("least")).alias("company"))
-    common = (lines.select("host", "line", "company").distinct().groupBy("host", "line").count()
+        "row", "text_key", "host", F.col("line.lines").alias("line"), F.col("line.line_words").alias("n"))
+    common = (lines.select("host", "line", "text_key").distinct().groupBy("host", "line").count()
               .filter(F.col("count") > line_limit).select("host", "line"))
     lost = lines.join(common, ["host", "line"]).groupBy("row").agg(F.sum("n").alias("lost_words"))
     failed = (F.col("n_words") < MIN_WORDS) | (
