@@ -119,7 +119,8 @@ def test_url_rules_and_block_list(spark):
 def test_encoding_by_parts_equals_the_library(name, spaced):
     from tokenizers import Tokenizer
 
-    texts = ["a  b", "", "x\n y \n\n z ", None, " lead", "tail ", "don't 12 34", "a  b « c ", "\t\tq"]
+    texts = ["a  b", "", "x\n y \n\n z ", None, " lead", "tail ", "don't 12 34", "a  b « c ", "\t\tq",
+             "one <|endoftext|> two", "a<|endoftext|>b"]
     own = tokenizing.TextEncoder(tokenizing.tokenizer_file(name), spaced)
     ids, lengths = own.encode(pa.array(texts))
     library = Tokenizer.from_file(tokenizing.tokenizer_file(name))
