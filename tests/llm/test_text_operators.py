@@ -233,6 +233,17 @@ def test_toxicity_on_held_out_rows(spark):
     assert all((r["score"] >= 0.5) == bool(r["toxic"]) for r in scores)
 
 
+def test_toxic_words_with_equal_counts_all_count(spark):
+    # Made-up insults, not real ones. Each is in as many texts as the others, but not in the same.
+    insults = ["zorgface", "plimhead", "quockel", "brantling"]
+    rows = [(i, text(2000 + i, 40) + (f" {insults[i // 5 % 4]}" if i % 5 == 0 else ""), int(i % 5 == 0))
+            for i in range(400)]
+    df = prepare_text(spark).createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = toxicity.fit_toxicity(df, df.select("doc_id", "toxic"))
+    found = words.scan(pa.array(insults))
+    assert (toxicity.stem_counts(found, model.stems).sum(axis=1) == 1).all()
+
+
 def test_language_model_is_normalised():
     counts = np.random.default_rng(2).integers(0, 50, neural_lm.UNITS)
     model = neural_lm.Trainer(counts, 1)

@@ -24,7 +24,7 @@ from voltaplan.llm.common import id_bucket, read_table
 # Labelled rows that fit the lexicon, the label model and the classifier, chosen by hash.
 SAMPLE_ROWS = 30_000
 STEMS = range(4, 10)  # bytes of a word's beginning
-LEXICON_SIZE = 160
+LEXICON_SIZE = 500
 MIN_SUPPORT = 4
 # How often the human label says toxic on texts that are not, and on texts that are.
 LABEL_RATES = (0.02, 0.95)
@@ -63,31 +63,37 @@ def features(counts: np.ndarray, n_words: np.ndarray) -> np.ndarray:
 
 
 def _fit_lexicon(sample: DataFrame) -> np.ndarray:
-    """Stems whose texts are mostly toxic, strongest first; one of each family of equal counts."""
+    """Stems whose texts are mostly toxic, strongest first; one of those that occur in the same texts."""
     def count(batches):
         for batch in batches:
             found = W.scan(batch.column(0))
             toxic = batch.column(1).to_numpy(zero_copy_only=False).astype(bool)
+            key = batch.column(2).to_numpy()
             stems, docs = [], []
             for which, value in W.stem_hashes(found, STEMS).values():
                 stems.append(value)
                 docs.append(found.doc[which])
             pair = np.rec.fromarrays([np.concatenate(stems), np.concatenate(docs)], names="s,d")
             pair = np.unique(pair)
-            stem, at = np.unique(pair.s, return_inverse=True)
+            stem, first, at = np.unique(pair.s, return_index=True, return_inverse=True)
             hits = np.bincount(at, toxic[pair.d], len(stem)).astype(np.int64)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(stem.view(np.int64)), pa.array(hits), pa.array(np.bincount(at) - hits)],
-                ["stem", "toxic", "other"])
+                [pa.array(stem.view(np.int64)), pa.array(hits), pa.array(np.bincount(at) - hits),
+                 pa.array(np.add.reduceat(key[pair.d], first) if len(first) else key[:0])],
+                ["stem", "toxic", "other", "texts"])
 
     n = sample.agg(F.sum("toxic").alias("t"), F.count("*").alias("n")).first()
     positive, negative = max(1, n["t"] or 0), max(1, (n["n"] or 0) - (n["t"] or 0))
     rate = (F.col("toxic") / positive) / ((F.col("other") + 0.5) / negative)
     strength = F.col("toxic") * F.log(rate)
-    rows = (sample.select("text", "toxic").mapInArrow(count, "stem long, toxic long, other long")
-            .groupBy("stem").agg(F.sum("toxic").alias("toxic"), F.sum("other").alias("other"))
+    # Stems with equal sums of text hashes occur in the same texts, as beginnings of one word do.
+    text_key = F.shiftrightunsigned(F.xxhash64("text"), 16)
+    rows = (sample.select("text", "toxic", text_key.alias("text_key"))
+            .mapInArrow(count, "stem long, toxic long, other long, texts long").groupBy("stem")
+            .agg(F.sum("toxic").alias("toxic"), F.sum("other").alias("other"),
+                 F.sum(F.col("texts").cast("decimal(20,0)")).alias("texts"))
             .filter((F.col("toxic") >= MIN_SUPPORT) & (rate > 8))
-            .groupBy("toxic", "other").agg(F.max("stem").alias("stem"))
+            .groupBy("toxic", "other", "texts").agg(F.max("stem").alias("stem"))
             .orderBy(strength.desc(), "stem").limit(LEXICON_SIZE).collect())
     return np.sort(np.array([r["stem"] for r in rows], np.int64).view(np.uint64))
 
