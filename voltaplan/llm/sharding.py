@@ -140,7 +140,7 @@ def shard_by_size(df: DataFrame, key: Column, size: Column, shards: int = SHARDS
 
 
 def run_shard_documents(spark: SparkSession, base: str) -> DataFrame:
-    """Shard all documents by content: equal texts stay together unless they outweigh a shard."""
+    """Shard all documents by content: equal texts lie in one shard, or in adjacent ones at a boundary."""
     docs = read_table(spark, base, "documents").select("doc_id", "text")
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     size = F.octet_length(text).cast("long") + 1
