@@ -17,9 +17,9 @@ def col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def ts_lit(value: datetime) -> Column:
-    """A timestamp literal for an aware datetime (an instant)."""
-    return F.lit(value).cast("timestamp")
+def ts_lit(value: datetime | Column) -> Column:
+    """A timestamp literal for an aware datetime (an instant); a column stays as it is."""
+    return value if isinstance(value, Column) else F.lit(value).cast("timestamp")
 
 
 def floor_slot(ts) -> Column:

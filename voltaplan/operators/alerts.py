@@ -18,7 +18,8 @@ from voltaplan import config
 from voltaplan.functions.columns import distance_m, floor_slot, fraction, minute_of_day, to_local, \
     ts_lit
 from voltaplan.operators.telemetry import latest_positions, merge_sessions, open_sessions
-from voltaplan.session import lasting_table, new_run_dir, prepare, read_if_written
+from voltaplan.session import ensure_checkpoint_dir, lasting_table, prepare, read_if_written
+from voltaplan.sources.keyed import KeyedTable, newest_rows
 from voltaplan.sources.tables import Tables
 
 OUTBOX_COLUMNS = ["vehicle_id", "as_of", "kind", "subject", "body"]
@@ -44,12 +45,8 @@ def latest_plan_state(plan_state: DataFrame, as_of: datetime | None = None,
                        F.coalesce(F.col("r.target_soc"), F.lit(0.0)).alias("target_soc"))
 
 
-def upsert_state(spark: SparkSession, current: DataFrame, updates: DataFrame) -> DataFrame:
-    """Merge new state rows into a state table keyed by vehicle_id; the newer row wins."""
-    both = current.select("vehicle_id", F.col("state_as_of").alias("as_of"), "last_amp",
-                          "target_soc").unionByName(
-        updates.select("vehicle_id", "as_of", "last_amp", "target_soc"))
-    return latest_plan_state(both)
+STATE_COLUMNS = ["vehicle_id", "as_of", "last_amp", "target_soc"]
+newest_state = newest_rows("vehicle_id", "as_of", "last_amp", "target_soc")
 
 
 # ---------------------------------------------------------------- change replay
@@ -59,8 +56,8 @@ def distinct_plans(plan_state: DataFrame) -> DataFrame:
     return plan_state.groupBy("vehicle_id", "as_of").agg(F.max("last_amp").alias("last_amp"))
 
 
-def with_previous_amp(rows: DataFrame) -> DataFrame:
-    """previous_amp per vehicle in as_of order, 0 for the first row.
+def with_previous_amp(rows: DataFrame, before: DataFrame | None = None) -> DataFrame:
+    """previous_amp per vehicle in as_of order; for the first row ``last_amp`` of ``before``, or 0.
 
     Windows are bounded to one vehicle-day; the carry across days comes from a
     small per-day table, so one busy vehicle never sits in a single task.
@@ -69,8 +66,11 @@ def with_previous_amp(rows: DataFrame) -> DataFrame:
     daily = r.groupBy("vehicle_id", "_day").agg(
         F.max_by("last_amp", "as_of").alias("_day_last"))
     wd = Window.partitionBy("vehicle_id").orderBy("_day")
-    carry = daily.select("vehicle_id", "_day",
-                         F.lag("_day_last", 1, 0).over(wd).alias("_carry"))
+    carry = daily.select("vehicle_id", "_day", F.lag("_day_last").over(wd).alias("_carry"))
+    if before is not None:
+        carry = carry.join(before.select("vehicle_id", F.col("last_amp").alias("_before")), "vehicle_id", "left") \
+            .withColumn("_carry", F.coalesce("_carry", "_before")).drop("_before")
+    carry = carry.fillna(0, ["_carry"])
     w = Window.partitionBy("vehicle_id", "_day").orderBy("as_of")
     out = r.join(carry, ["vehicle_id", "_day"])
     return out.withColumn("previous_amp",
@@ -100,9 +100,18 @@ def notify_plan_changes(plan_state: DataFrame) -> DataFrame:
                       "previous_amp")
 
 
-def setpoint_changes(plan_state: DataFrame) -> DataFrame:
-    """Started, stopped and changed events with no quiet hours (the stream's batch twin)."""
-    r = with_previous_amp(distinct_plans(plan_state))
+def setpoint_changes(plan_state: DataFrame, before: DataFrame | None = None) -> DataFrame:
+    """Started, stopped and changed events with no quiet hours.
+
+    ``before`` holds the state (``as_of``, ``last_amp``) of each vehicle that earlier rows led to;
+    rows that are not after it are ignored.
+    """
+    plans = distinct_plans(plan_state)
+    if before is not None:
+        done = before.select("vehicle_id", F.col("as_of").alias("_done"))
+        plans = plans.join(done, "vehicle_id", "left") \
+            .filter(F.col("_done").isNull() | (F.col("as_of") > F.col("_done"))).drop("_done")
+    r = with_previous_amp(plans, before)
     kind = change_kind(F.col("last_amp"), F.col("previous_amp"))
     return r.withColumn("kind", kind).filter(F.col("kind").isNotNull()).select(
         "vehicle_id", "as_of", "kind", F.col("last_amp").alias("amp"), "previous_amp")
@@ -158,6 +167,7 @@ def describe_change(kind: Column, amp: Column, previous: Column) -> Column:
             .when(kind == "changed", F.format_string("now charges with %d A, not %d A", amp, previous))
             .when(kind == "digest", F.format_string("has a setpoint of %d A this evening", amp))
             .when(kind == "missed_charge", F.lit("is at home and should charge, but draws no power"))
+            .when(kind == "plan_failed", F.lit("has no charging plan"))
             .otherwise(F.lit("keeps its setpoint")))
 
 
@@ -187,13 +197,18 @@ def outbox_rows(notifications: DataFrame) -> DataFrame:
 
 def append_idempotent(spark: SparkSession, rows: DataFrame, path: str,
                       key: list[str]) -> DataFrame:
-    """Append rows whose key is not in the table yet; rerunning appends nothing twice."""
-    fresh = rows.dropDuplicates(key)
+    """Append rows whose key is not in the table yet; rerunning appends nothing twice.
+
+    The table is partitioned by the UTC day of ``as_of``, and only the days of ``rows`` are read.
+    """
+    ensure_checkpoint_dir(spark)
+    fresh = rows.dropDuplicates(key).withColumn("day", F.to_date("as_of")).checkpoint()
     existing = read_if_written(spark, path)
     if existing is not None:
-        fresh = fresh.join(existing.select(*key), key, "left_anti")
-    fresh.write.mode("append").parquet(path)
-    return spark.read.parquet(path)
+        days = [r["day"] for r in fresh.select("day").distinct().collect()]
+        fresh = fresh.join(existing.filter(F.col("day").isin(days)).select(*key), key, "left_anti")
+    fresh.hint("rebalance", "day").write.mode("append").partitionBy("day").parquet(path)
+    return spark.read.schema(fresh.schema).parquet(path).drop("day")
 
 
 def send_alerts(spark: SparkSession, base: str, rows: DataFrame) -> DataFrame:
@@ -205,11 +220,12 @@ def send_alerts(spark: SparkSession, base: str, rows: DataFrame) -> DataFrame:
 
 def run_latest_plan_state(spark: SparkSession, base: str,
                           as_of: datetime = config.DEFAULT_AS_OF) -> DataFrame:
+    """Bring the lasting table of each vehicle's newest logged state up to ``as_of``."""
     t = Tables(prepare(spark), base)
-    state = latest_plan_state(t.plan_state, as_of)
-    path = new_run_dir(spark, "plan_state_current")
-    state.write.parquet(path)
-    return spark.read.parquet(path)
+    table = KeyedTable(spark, lasting_table(spark, base, "plan_state"), "vehicle_id")
+    table.update(t.plan_state.filter(F.col("as_of") <= ts_lit(as_of)).select(*STATE_COLUMNS), newest_state)
+    state = table.read()
+    return latest_plan_state(t.plan_state.limit(0) if state is None else state)
 
 
 def run_notify_plan_changes(spark: SparkSession, base: str) -> DataFrame:

@@ -145,15 +145,17 @@ def apply_tariffs(sites: DataFrame, tariffs: DataFrame, first: datetime,
         "site_id", "ts", "local_date", "local_hour", "rate")
 
 
-def horizon_dates(as_of: datetime) -> tuple[datetime, datetime]:
-    """A date range that covers any curve built at ``as_of``."""
-    return as_of - timedelta(days=2), as_of + timedelta(days=10)
+def tariffs_for(prices: DataFrame, tariffs: DataFrame, ts: str = "ts") -> DataFrame:
+    """The resolved tariffs of every local date that the hours of ``prices`` can fall on."""
+    first, last = prices.agg(F.min(ts), F.max(ts)).first()
+    if first is None:
+        return resolve_tariffs(tariffs.limit(0), datetime.min, datetime.min)
+    return resolve_tariffs(tariffs, first - timedelta(days=2), last + timedelta(days=2))
 
 
-def all_in_prices(curve: DataFrame, sites: DataFrame, tariffs: DataFrame,
-                  as_of: datetime) -> DataFrame:
+def all_in_prices(curve: DataFrame, sites: DataFrame, tariffs: DataFrame) -> DataFrame:
     """Price per kWh each site pays per curve hour: spot / 100 + flat adders + tariff."""
-    resolved = resolve_tariffs(tariffs, *horizon_dates(as_of))
+    resolved = tariffs_for(curve, tariffs)
     s = sites.select("site_id", "zone", "tz", "tariff_id", "system_tariff",
                      "transmission_tariff", "energy_tax", "supplier_fee")
     j = s.join(broadcast_if_small(curve.select("zone", "ts", "price", "source")), "zone")
@@ -165,30 +167,29 @@ def all_in_prices(curve: DataFrame, sites: DataFrame, tariffs: DataFrame,
 
 # ---------------------------------------------------------------- slots
 
-def zone_slots(curve: DataFrame, as_of: datetime) -> DataFrame:
+def zone_slots(curve: DataFrame, as_of: datetime | Column, keys: tuple[str, ...] = ("zone",)) -> DataFrame:
     """The zone's remaining 15-minute slots, each hour repeated four times, numbered from 0.
 
     Numbering is per zone (a handful of rows per zone), so every vehicle of a zone
     gets its slot_idx by a broadcast join rather than a window over the fleet.
     """
-    quarters = curve.select("zone", F.col("ts").alias("hour_ts"), "price",
+    quarters = curve.select(*keys, F.col("ts").alias("hour_ts"), "price",
                             F.explode(F.array(*[F.lit(q) for q in (0, 15, 30, 45)])).alias("q"))
     slots = quarters.withColumn(
         "slot_ts", F.timestamp_seconds(F.unix_seconds("hour_ts") + F.col("q") * 60))
     slots = slots.filter(F.col("slot_ts") >= floor_slot(ts_lit(as_of)))
-    w = Window.partitionBy("zone").orderBy("slot_ts")
+    w = Window.partitionBy(*keys).orderBy("slot_ts")
     return slots.withColumn("slot_idx", (F.row_number().over(w) - 1).cast("int")) \
-        .select("zone", "slot_idx", "slot_ts", "hour_ts", "price")
+        .select(*keys, "slot_idx", "slot_ts", "hour_ts", "price")
 
 
 def site_slot_prices(slots: DataFrame, sites: DataFrame, tariffs: DataFrame,
-                     as_of: datetime, key: list[str] | None = None,
-                     extra: list[str] | None = None) -> DataFrame:
+                     key: list[str] | None = None, extra: list[str] | None = None) -> DataFrame:
     """All-in slot prices for rows carrying site attributes (``sites``-shaped rows).
 
     ``key`` columns of the input are carried through, with ``extra`` ones.
     """
-    resolved = resolve_tariffs(tariffs, *horizon_dates(as_of))
+    resolved = tariffs_for(slots, tariffs, "hour_ts")
     keep = (key or ["site_id"]) + (extra or [])
     j = sites.join(broadcast_if_small(slots), "zone")
     j = with_tariff_rate(j, resolved, ts="hour_ts")
@@ -204,7 +205,7 @@ def home_slot_prices(at_home: DataFrame, sites: DataFrame, price_feeds: DataFram
     homes = at_home.filter("at_home").select("vehicle_id", "site_id").join(
         sites.select("site_id", "zone", "tz", "tariff_id", "system_tariff",
                      "transmission_tariff", "energy_tax", "supplier_fee"), "site_id")
-    return site_slot_prices(slots, homes, tariffs, as_of, key=["vehicle_id"])
+    return site_slot_prices(slots, homes, tariffs, key=["vehicle_id"])
 
 
 # ---------------------------------------------------------------- jobs over landed tables
@@ -248,7 +249,7 @@ def run_apply_tariffs(spark: SparkSession, base: str,
 def run_all_in_prices(spark: SparkSession, base: str,
                       as_of: datetime = config.DEFAULT_AS_OF) -> DataFrame:
     t = Tables(prepare(spark), base)
-    return all_in_prices(build_price_curve(t.price_feeds, as_of), t.sites, t.tariffs, as_of)
+    return all_in_prices(build_price_curve(t.price_feeds, as_of), t.sites, t.tariffs)
 
 
 def run_home_slot_prices(spark: SparkSession, base: str,

@@ -23,7 +23,7 @@ from voltaplan.operators.telemetry import (driving_efficiency, latest_positions,
 from voltaplan.session import prepare
 from voltaplan.sources.tables import Tables
 from voltaplan.sources.trip_lists import current_lists, current_trips, decode_trip_lists, \
-    encode_trip_list
+    encode_trip_list, store_lists
 
 # ---------------------------------------------------------------- timelines
 
@@ -84,27 +84,28 @@ def trip_energy(trips: DataFrame, drives: DataFrame, vehicles: DataFrame) -> Dat
     return t.withColumn("need_kwh", need)
 
 
-def adjust_for_presence(trips: DataFrame, home: DataFrame, as_of: datetime) -> DataFrame:
+def adjust_for_presence(trips: DataFrame, home: DataFrame, as_of: datetime | Column,
+                        key: list[str] | None = None) -> DataFrame:
     """Shift today's trip of a vehicle found at home: start after now or end now, the nearer.
 
-    ``home`` has one row per vehicle with an ``at_home`` flag.
+    ``home`` has one row per ``key`` (by default the vehicle) with an ``at_home`` flag.
     """
+    k = key or ["vehicle_id"]
     local_now = to_local(floor_slot(ts_lit(as_of)), config.PLANNER_TZ)
     now = minute_of_day(local_now)
     today = weekday_lower(local_now)
-    t = trips.join(home.select("vehicle_id", "at_home"), "vehicle_id", "left")
+    t = trips.join(home.select(*k, "at_home"), k, "left")
     inside = (F.coalesce(F.col("at_home"), F.lit(False)) & (F.lower(F.col("day")) == today)
               & (F.col("start_min") <= now) & (now < F.col("end_min")))
     nearer_start = (now - F.col("start_min")) <= (F.col("end_min") - now)
     return t.select(
-        "vehicle_id", "trip_seq", "day",
+        *k, "trip_seq", "day",
         F.when(inside & nearer_start, now + 15).otherwise(F.col("start_min")).cast("int")
         .alias("start_min"),
         F.when(inside & ~nearer_start, now).otherwise(F.col("end_min")).cast("int")
         .alias("end_min"),
         F.coalesce(inside, F.lit(False)).alias("adjusted"),
-        *[c for c in trips.columns if c not in ("vehicle_id", "trip_seq", "day", "start_min",
-                                                 "end_min")])
+        *[c for c in trips.columns if c not in (*k, "trip_seq", "day", "start_min", "end_min")])
 
 
 # ---------------------------------------------------------------- per-vehicle trip arrays
@@ -130,13 +131,21 @@ def availability(trips_col: str = "trips") -> Column:
     return F.when(F.coalesce(blocked(trips_col), F.lit(False)), F.lit(0)).otherwise(F.lit(1))
 
 
-def debit(trips_col: str, field: str) -> Column:
-    """Sum of a trip field over trips departing in this slot, 0 if none."""
+def debit(trips_col: str, field: str, slot: Column | None = None) -> Column:
+    """Sum of a trip field over trips departing in this slot (or in ``slot``), 0 if none."""
+    here = F.col("slot_idx") if slot is None else slot
     return F.aggregate(
-        F.filter(F.col(trips_col), lambda t: t["dep_idx"] == F.col("slot_idx")),
+        F.filter(F.col(trips_col), lambda t: t["dep_idx"] == here),
         F.lit(0.0), lambda acc, t: acc + F.coalesce(t[field], F.lit(0.0)))
 
 
+def first_departure(trips_col: str = "trips", field: str = "need_kwh") -> Column:
+    """The first slot in which trips depart that need energy together, NULL if none."""
+    needy = F.filter(F.col(trips_col), lambda t: t["dep_idx"].isNotNull()
+                     & (debit(trips_col, field, t["dep_idx"]) > 0))
+    return F.array_min(F.transform(needy, lambda t: t["dep_idx"]))
+
+
 def trip_ceiling(trips_col: str = "trips") -> Column:
     """Trip-specific ceiling fraction covering the slot; the largest trip_seq wins."""
     covering = F.filter(F.col(trips_col),
@@ -191,13 +200,10 @@ def run_trip_energy(spark: SparkSession, base: str,
 def run_write_trip_lists(spark: SparkSession, base: str,
                          as_of: datetime = config.DEFAULT_AS_OF) -> DataFrame:
     """Encode each vehicle's current list back to compact JSON and store it."""
-    from voltaplan.session import new_run_dir
     t = Tables(prepare(spark), base)
     lists = current_lists(t.trip_lists, as_of).filter("decodable").select("vehicle_id")
     enc = encode_trip_list(current_trips(t.trip_lists, as_of))
     out = lists.join(enc, "vehicle_id", "left").select(
         "vehicle_id", F.coalesce(F.col("n_trips"), F.lit(0)).cast("int").alias("n_trips"),
         F.coalesce(F.col("body"), F.lit("[]")).alias("body"))
-    path = new_run_dir(spark, "trip_lists")
-    out.write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path)
+    return store_lists(spark, base, out, as_of).select("vehicle_id", "n_trips", "body")

@@ -1,243 +1,122 @@
-"""The fleet charging planner: optimiser input, plan statuses and the full planning job.
-
-Data flow at one instant ``as_of``:
-
-    price feeds -> curve per zone -> slots per zone (broadcast, bounded)
-    solar feeds -> expected solar per site (one map per site)
-    telemetry   -> vehicle snapshot (at home, charge, efficiencies)
-    trip lists  -> current trips, shifted for presence, matched to zone slots
-
-Per-vehicle inputs are joined once into one row per vehicle, partitioned by
-vehicle_id; that row is expanded into its slots and everything after - the
-slot expressions, the per-plan windows and the per-plan solve - runs on that
-same partitioning without another shuffle.
-"""
+"""Fleet planning jobs: statuses, the full planning run, failure alerts and the replay of a period."""
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from voltaplan import config
-from voltaplan.functions.columns import minute_of_day, to_local, ts_lit, weekday_lower
-from voltaplan.functions.frames import broadcast_if_small
+from voltaplan.functions.columns import format_hhmm
+from voltaplan.operators import alerts as al
 from voltaplan.operators import optimize as opt
 from voltaplan.operators import reports as rp
-from voltaplan.operators.alerts import change_kind, latest_plan_state, local_slot_minute
-from voltaplan.operators.prices import build_price_curve, flat_adders, horizon_dates, \
-    resolve_tariffs, with_tariff_rate, zone_slots
-from voltaplan.operators.solar import build_solar_forecast
-from voltaplan.operators.telemetry import vehicle_limits, vehicle_snapshot
-from voltaplan.operators.trips import adjust_for_presence, availability, debit, floor_expr, \
-    first_slot_lookup, match_departures, trip_arrays, trip_ceiling, with_previous_return
-from voltaplan.session import ensure_checkpoint_dir, new_run_dir, prepare
+from voltaplan.operators.telemetry import merge_sessions
+from voltaplan.plans.fleet import PLAN_KEY, FleetPlanner
+from voltaplan.plans.outbox import render_digests
+from voltaplan.session import lasting_table, new_run_dir, prepare
+from voltaplan.sources.keyed import KeyedTable
 from voltaplan.sources.tables import Tables
-from voltaplan.sources.trip_lists import current_trips
-
-PLAN_KEY = ["vehicle_id", "as_of"]
-
-SLOT_COLUMNS = ["vehicle_id", "as_of", "slot_idx", "slot_ts", "price", "available", "solar_cap",
-                "irradiance", "trip_kwh", "supercharge_kwh", "floor_kwh", "ceiling_kwh", "soc0",
-                "charge_eff", "min_kwh", "max_kwh", "solar_refund", "battery_kwh",
-                "charger_volt", "phases"]
-
-
-class FleetPlanner:
-    """Everything the planner derives from the landed tables at one instant."""
-
-    def __init__(self, t: Tables, as_of: datetime, shuffle_partitions: int | None = None):
-        self.t, self.as_of = t, as_of
-        self.partitions = shuffle_partitions
-        self._zone_slots: DataFrame | None = None
-
-    # ------------------------------------------------------------ shared inputs
-    def snapshot(self) -> DataFrame:
-        t = self.t
-        return vehicle_snapshot(t.vehicles, t.sites, t.positions, t.charging_processes,
-                                t.drives, self.as_of)
-
-    def zone_slots(self) -> DataFrame:
-        """Each zone's horizon slots with local weekday and minute, computed once.
-
-        The table is small (zones x horizon slots) but feeds several joins and their
-        size checks, so it is checkpointed to the shared folder once per planner
-        instead of decoding the price feeds again for every use.
-        """
-        if self._zone_slots is None:
-            slots = zone_slots(build_price_curve(self.t.price_feeds, self.as_of), self.as_of)
-            local = to_local("slot_ts", config.PLANNER_TZ)
-            slots = slots.withColumn("weekday", weekday_lower(local)) \
-                .withColumn("minute", minute_of_day(local))
-            ensure_checkpoint_dir(self.t.spark)
-            self._zone_slots = slots.checkpoint(eager=True)
-        return self._zone_slots
-
-    def at_home(self) -> DataFrame:
-        """At-home vehicles with their limits and site attributes."""
-        s = self.snapshot().filter("at_home")
-        lim = vehicle_limits(self.t.vehicles)
-        v = self.t.vehicles.select("vehicle_id", "battery_kwh", "charger_volt", "phases")
-        sites = self.t.sites.select("site_id", "zone", "tz", "tariff_id", "system_tariff",
-                                    "transmission_tariff", "energy_tax", "supplier_fee",
-                                    "solar_refund")
-        return s.join(v, "vehicle_id").join(lim, "vehicle_id").join(sites, "site_id")
-
-    def trips(self, home: DataFrame, zslots: DataFrame) -> DataFrame:
-        """Current trips of at-home vehicles: shifted for presence, energy, matched slots."""
-        t = current_trips(self.t.trip_lists, self.as_of)
-        t = adjust_for_presence(t, home.select("vehicle_id", F.lit(True).alias("at_home")),
-                                self.as_of)
-        t = t.join(home.select("vehicle_id", "zone", "drive_eff"), "vehicle_id")
-        need = (F.coalesce(F.col("trip_kwh"), F.col("distance_km") * F.col("drive_eff"))
-                - F.coalesce(F.col("supercharge_kwh"), F.lit(0.0)))
-        t = t.withColumn("need_kwh", need)
-        t = match_departures(t, first_slot_lookup(zslots, ["zone"]), ["zone"])
-        return with_previous_return(t)
-
-    def solar_maps(self) -> DataFrame:
-        """Per site: slot instant -> (irradiance, solar kWh), the expected solar of the horizon."""
-        f = build_solar_forecast(self.t.solar_feeds, self.t.inverter_feeds, self.t.sites,
-                                 self.as_of)
-        return f.groupBy("site_id").agg(F.map_from_entries(F.collect_list(F.struct(
-            "slot_ts", F.struct("irradiance", "solar_kwh")))).alias("solar"))
-
-    # ------------------------------------------------------------ optimiser input
-    def charging_slots(self) -> DataFrame:
-        """One row per at-home vehicle with valid inputs and slot of its zone's horizon."""
-        home = self.at_home().filter(F.col("soc").isNotNull())
-        zslots = self.zone_slots()
-        trips = self.trips(home, zslots)
-        counts = zslots.groupBy("zone").agg(F.count(F.lit(1)).alias("_n"))
-        rows = (home.join(trip_arrays(trips), "vehicle_id", "left")
-                .withColumn("trips", F.coalesce(F.col("trips"), F.array()))
-                .join(broadcast_if_small(counts), "zone")
-                .join(self.solar_maps(), "site_id", "left"))
-        if self.partitions:
-            rows = rows.repartition(self.partitions, "vehicle_id")
-        else:
-            rows = rows.repartition("vehicle_id")
-        x = rows.withColumn("slot_idx", F.explode(F.sequence(F.lit(0), F.col("_n") - 1)))
-        x = x.join(broadcast_if_small(zslots.withColumnRenamed("price", "spot")), ["zone", "slot_idx"])
-        x = with_tariff_rate(x, resolve_tariffs(self.t.tariffs, *horizon_dates(self.as_of)),
-                             ts="hour_ts")
-        sol = F.try_element_at(F.col("solar"), F.col("slot_ts"))
-        cap = trip_ceiling()
-        x = x.select(
-            "vehicle_id", ts_lit(self.as_of).alias("as_of"), F.col("slot_idx").cast("int"),
-            "slot_ts", (F.col("spot") / 100.0 + flat_adders() + F.col("rate")).alias("price"),
-            availability().alias("available"),
-            F.coalesce(sol["solar_kwh"], F.lit(0.0)).alias("solar_cap"),
-            sol["irradiance"].alias("irradiance"),
-            debit("trips", "need_kwh").alias("trip_kwh"),
-            debit("trips", "supercharge_kwh").alias("supercharge_kwh"),
-            F.coalesce(cap * F.col("battery_kwh"), F.col("soc_max_kwh")).alias("ceiling_kwh"),
-            (F.col("soc") * F.col("battery_kwh")).alias("soc0"), "soc_min_kwh", "charge_eff",
-            "min_kwh", "max_kwh", F.coalesce(F.col("solar_refund"), F.lit(0.0)).alias("solar_refund"),
-            "battery_kwh", "charger_volt", "phases")
-        w = Window.partitionBy(*PLAN_KEY)
-        wo = w.orderBy("slot_idx")
-        first_trip = F.min(F.when(F.col("trip_kwh") > 0, F.col("slot_idx"))).over(w)
-        trip_next = F.lead("trip_kwh").over(wo)
-        x = x.withColumn("floor_kwh", floor_expr(F.col("soc0"), F.col("soc_min_kwh"), None,
-                                                 first_trip, trip_next))
-        return x.select(*SLOT_COLUMNS)
-
-    # ------------------------------------------------------------ statuses
-    def prechecks(self) -> DataFrame:
-        """Status of each at-home vehicle before solving (NULL when it may be solved)."""
-        home = self.at_home()
-        zslots = self.zone_slots()
-        counts = zslots.groupBy("zone").agg(F.count(F.lit(1)).alias("n_slots"))
-        irr = (build_solar_forecast(self.t.solar_feeds, self.t.inverter_feeds, self.t.sites,
-                                    self.as_of).filter(F.col("irradiance").isNotNull())
-               .join(broadcast_if_small(zslots.select("zone", "slot_ts")), "slot_ts")
-               .join(self.t.sites.select("site_id", "zone"), ["site_id", "zone"])
-               .select("site_id").distinct().withColumn("has_irradiance", F.lit(True)))
-        trips = self.trips(home.filter(F.col("soc").isNotNull()), zslots)
-        infeasible = self.infeasible_trips(trips).select("vehicle_id").distinct() \
-            .withColumn("trip_infeasible", F.lit(True))
-        j = (home.join(broadcast_if_small(counts), "zone", "left").join(irr, "site_id", "left")
-             .join(infeasible, "vehicle_id", "left"))
-        status = (F.when(F.col("soc").isNull(), F.lit("invalid_input"))
-                  .when(F.coalesce(F.col("n_slots"), F.lit(0)) == 0, F.lit("no_prices"))
-                  .when(F.col("has_irradiance").isNull(), F.lit("no_irradiance"))
-                  .when(F.col("trip_infeasible"), F.lit("trip_infeasible")))
-        return j.select("vehicle_id", ts_lit(self.as_of).alias("as_of"), status.alias("status"),
-                        F.coalesce(F.col("n_slots"), F.lit(0)).cast("long").alias("n_slots"))
-
-    def infeasible_trips(self, trips: DataFrame) -> DataFrame:
-        """Matched trips whose need plus reserve exceeds the ceiling at departure."""
-        v = vehicle_limits(self.t.vehicles).join(
-            self.t.vehicles.select("vehicle_id", "battery_kwh"), "vehicle_id")
-        arr = trip_arrays(trips)
-        t = trips.filter(F.col("dep_idx").isNotNull()).join(arr, "vehicle_id").join(v, "vehicle_id")
-        t = t.withColumn("slot_idx", F.col("dep_idx"))
-        ceiling = F.coalesce(trip_ceiling() * F.col("battery_kwh"), F.col("soc_max_kwh"))
-        return t.filter(F.col("soc_min_kwh") + F.col("need_kwh") > ceiling)
-
-
-# ---------------------------------------------------------------- planning job
+from voltaplan.sources.trip_lists import lists_to_plan_with
+
 
 def plan_statuses(prechecks: DataFrame, solved: DataFrame) -> DataFrame:
+    """The status of every plan: why it was not solved, or what the solver found."""
     per_plan = solved.groupBy(*PLAN_KEY).agg(F.first("status").alias("_solved"),
                                              F.first("objective").alias("objective"))
     j = prechecks.join(per_plan, PLAN_KEY, "left")
-    return j.select("vehicle_id", "as_of", F.coalesce("status", "_solved").alias("status"),
-                    "n_slots", "objective")
+    return j.select(*PLAN_KEY, F.coalesce("status", "_solved").alias("status"), "n_slots", "objective",
+                    "stuck_trip")
+
+
+# ---------------------------------------------------------------- the planner's memory and messages
+
+def planner_memory(spark: SparkSession, base: str) -> KeyedTable:
+    """The setpoint that the planner last decided for each vehicle."""
+    return KeyedTable(spark, lasting_table(spark, base, "planner_state"), "vehicle_id")
+
 
+def previous_setpoints(setpoints: DataFrame, memory: DataFrame) -> DataFrame:
+    """The amps set before each plan: by the vehicle's plan before it, or as remembered (else 0)."""
+    before = Window.partitionBy("vehicle_id").orderBy("as_of")
+    known = memory.select("vehicle_id", F.col("last_amp").alias("_remembered"))
+    return setpoints.select(*PLAN_KEY, "amp").join(known, "vehicle_id", "left").select(
+        *PLAN_KEY, F.coalesce(F.lag("amp").over(before), "_remembered", F.lit(0)).alias("last_amp"))
 
-def plan_fleet(t: Tables, as_of: datetime, out_dir: str) -> dict[str, DataFrame]:
-    """Plan every vehicle at home and write plan, reports, setpoints, state and alerts.
 
-    Each output is written as a table under ``out_dir`` and read back, so the
-    solved plan is computed once and later steps do not re-run the solver.
+def plan_messages(plan: DataFrame, previous: DataFrame) -> DataFrame:
+    """Outbox messages of changed setpoints and of the 21:00 digest, outside quiet hours.
+
+    Each tells the setpoint, the change against ``previous`` and the plan's next events.
     """
-    spark = t.spark
-    fp = FleetPlanner(t, as_of)
-    pre = fp.prechecks()
-    pre.write.parquet(f"{out_dir}/prechecks")
-    pre = spark.read.parquet(f"{out_dir}/prechecks")
-    ok = pre.filter(F.col("status").isNull()).select("vehicle_id")
-    slots = fp.charging_slots().join(ok, "vehicle_id", "left_semi")
-    solved = opt.optimize_charging(slots, carry=True)
-    solved.write.parquet(f"{out_dir}/schedule")
-    solved = spark.read.parquet(f"{out_dir}/schedule")
-    status = plan_statuses(pre, solved)
-    status.write.parquet(f"{out_dir}/status")
-    good = solved.filter(F.col("status") == "optimal")
-    plan = rp.full_plan(good)
-    plan.write.parquet(f"{out_dir}/plan")
-    plan = spark.read.parquet(f"{out_dir}/plan")
-    rp.plan_totals(plan).write.parquet(f"{out_dir}/totals")
-    rp.daily_summary(plan).write.parquet(f"{out_dir}/daily")
-    setpoints = rp.current_setpoints(plan)
-    setpoints.write.parquet(f"{out_dir}/setpoints")
-    setpoints = spark.read.parquet(f"{out_dir}/setpoints")
-    prior = latest_plan_state(t.plan_state, as_of, strictly_before=True)
-    notes = plan_notifications(setpoints, prior, spark.read.parquet(f"{out_dir}/status"))
-    notes.write.parquet(f"{out_dir}/alerts")
-    setpoints.select("vehicle_id", "as_of", F.col("amp").alias("last_amp"), "target_soc") \
-        .write.parquet(f"{out_dir}/state_log")
-    return {name: spark.read.parquet(f"{out_dir}/{name}")
-            for name in ["status", "plan", "totals", "daily", "setpoints", "alerts"]}
-
-
-def plan_notifications(setpoints: DataFrame, prior: DataFrame, status: DataFrame) -> DataFrame:
-    """Change or digest notifications of this run and failure alerts of failed plans."""
-    j = setpoints.join(prior.select("vehicle_id", "last_amp"), "vehicle_id", "left")
-    prev = F.coalesce(F.col("last_amp"), F.lit(0))
-    m = local_slot_minute(F.col("as_of"))
-    kind = F.coalesce(change_kind(F.col("amp"), prev),
+    texts = render_digests(plan, previous)
+    j = texts.join(previous, PLAN_KEY)
+    m = al.local_slot_minute(F.col("as_of"))
+    kind = F.coalesce(al.change_kind(F.col("amp"), F.col("last_amp")),
                       F.when(m == config.DIGEST_MINUTE, F.lit("digest")))
-    quiet = (m >= config.QUIET_FROM_MINUTE) & (m <= config.QUIET_TO_MINUTE)
-    changes = j.withColumn("kind", kind).filter(F.col("kind").isNotNull() & ~quiet).select(
-        "vehicle_id", "as_of", "kind", "amp", prev.alias("previous_amp"))
-    failed = status.filter(F.col("status") != "optimal").select(
-        "vehicle_id", "as_of", F.concat(F.lit("plan_failed:"), F.col("status")).alias("kind"),
-        F.lit(None).cast("int").alias("amp"), F.lit(None).cast("int").alias("previous_amp"))
-    return changes.unionByName(failed)
+    awake = ~m.between(config.QUIET_FROM_MINUTE, config.QUIET_TO_MINUTE)
+    return j.withColumn("kind", kind).filter(F.col("kind").isNotNull() & awake).select(*al.OUTBOX_COLUMNS)
+
+
+REASONS = {"invalid_input": "its battery charge is unknown",
+           "no_prices": "there are no electricity prices for its zone",
+           "no_irradiance": "there is no solar forecast for its site",
+           "trip_infeasible": "the battery cannot hold enough for a trip",
+           "infeasible": "no schedule meets its limits and trips"}
+
+
+def failure_alerts(status: DataFrame) -> DataFrame:
+    """One outbox message per plan that failed, with the ``reason``."""
+    why = F.coalesce(*[F.when(F.col("status") == name, F.lit(text)) for name, text in REASONS.items()],
+                     F.col("status"))
+    trip = F.when(F.col("status") == "trip_infeasible",
+                  F.format_string(" It leaves on %s at %s.", F.initcap("stuck_trip.day"),
+                                  format_hhmm("stuck_trip.start_min")))
+    subject = F.format_string("Vehicle %d has no charging plan (%s)", "vehicle_id", "status")
+    body = F.concat(F.format_string("Vehicle %d could not be planned, because %s (%s).", F.col("vehicle_id"), why,
+                                    F.col("status")), F.coalesce(trip, F.lit("")))
+    return status.filter(F.col("status") != "optimal").select(
+        *PLAN_KEY, F.lit("plan_failed").alias("kind"), F.col("status").alias("reason"),
+        subject.alias("subject"), body.alias("body"))
+
+
+# ---------------------------------------------------------------- planning
+
+def plan_fleet(spark: SparkSession, base: str, first: datetime, last: datetime | None = None) -> dict[str, DataFrame]:
+    """Plan every vehicle at home at every instant of the period, and act on the results.
+
+    Status, plan, totals, days and setpoints are written as tables of this run. Messages go to
+    the alert outbox, and each vehicle's last setpoint to the planner's memory, which the next
+    run compares with. Vehicles without a plan keep what was remembered. Running an instant
+    again sends nothing twice.
+    """
+    t = Tables(spark, base)
+    folder = new_run_dir(spark, "fleet_plan")
+
+    def keep(df: DataFrame, name: str) -> DataFrame:
+        df.write.parquet(f"{folder}/{name}")
+        return spark.read.schema(df.schema).parquet(f"{folder}/{name}")
+
+    fp = FleetPlanner(t, first, last, lists_to_plan_with(spark, base, t.trip_lists))
+    solved = keep(opt.optimize_charging(fp.solvable_slots(), carry=True), "schedule")
+    out = {"status": keep(plan_statuses(fp.prechecks(), solved), "status")}
+    out["plan"] = keep(rp.full_plan(solved.filter(F.col("status") == "optimal")), "plan")
+    out["totals"] = keep(rp.plan_totals(out["plan"]), "totals")
+    out["daily"] = keep(rp.daily_summary(out["plan"]), "daily")
+    out["setpoints"] = keep(rp.current_setpoints(out["plan"]), "setpoints")
+
+    memory = planner_memory(spark, base)
+    known = t.plan_state.select(*al.STATE_COLUMNS)
+    if memory.read() is not None:
+        known = known.unionByName(memory.read().select(*al.STATE_COLUMNS))
+    previous = previous_setpoints(out["setpoints"], al.latest_plan_state(known, first, strictly_before=True))
+    messages = plan_messages(out["plan"], previous).unionByName(
+        failure_alerts(out["status"]).select(*al.OUTBOX_COLUMNS))
+    out["alerts"] = keep(messages, "alerts")
+    al.send_alerts(spark, base, out["alerts"])
+    memory.update(out["setpoints"].select(*PLAN_KEY, F.col("amp").alias("last_amp"), "target_soc"), al.newest_state)
+    return out
 
 
 # ---------------------------------------------------------------- jobs over landed tables
@@ -272,29 +151,36 @@ def run_charging_cost_lower_bound(spark: SparkSession, base: str,
 
 def run_plan_status(spark: SparkSession, base: str,
                     as_of: datetime = config.DEFAULT_AS_OF) -> DataFrame:
-    t = Tables(prepare(spark), base)
-    fp = FleetPlanner(t, as_of)
-    pre = fp.prechecks()
-    ok = pre.filter(F.col("status").isNull()).select("vehicle_id")
-    solved = opt.optimize_charging(fp.charging_slots().join(ok, "vehicle_id", "left_semi"))
-    return plan_statuses(pre, solved)
+    fp = FleetPlanner(Tables(prepare(spark), base), as_of)
+    return plan_statuses(fp.prechecks(), opt.optimize_charging(fp.solvable_slots())).drop("stuck_trip")
+
+
+def run_plan_failure_alerts(spark: SparkSession, base: str,
+                            as_of: datetime = config.DEFAULT_AS_OF) -> DataFrame:
+    """Tell the owner of every vehicle at home without a plan why there is none."""
+    fp = FleetPlanner(Tables(prepare(spark), base), as_of)
+    path = new_run_dir(spark, "plan_failures")
+    alerts = failure_alerts(plan_statuses(fp.prechecks(), opt.optimize_charging(fp.solvable_slots())))
+    alerts.write.parquet(path)
+    alerts = spark.read.schema(alerts.schema).parquet(path)
+    al.send_alerts(spark, base, alerts.select(*al.OUTBOX_COLUMNS))
+    return alerts
 
 
 def run_plan_fleet_charging(spark: SparkSession, base: str,
                             as_of: datetime = config.DEFAULT_AS_OF) -> DataFrame:
     """The full planning run; returns each planned vehicle's status, setpoint and cost."""
-    t = Tables(prepare(spark), base)
-    out = plan_fleet(t, as_of, new_run_dir(spark, "fleet_plan"))
+    out = plan_fleet(prepare(spark), base, as_of)
     sp = out["setpoints"].select("vehicle_id", "amp", "target_soc")
     tot = out["totals"].select("vehicle_id", "total_cost", "total_drawn", "total_stored")
-    return out["status"].join(sp, "vehicle_id", "left").join(tot, "vehicle_id", "left")
+    return out["status"].drop("stuck_trip").join(sp, "vehicle_id", "left").join(tot, "vehicle_id", "left")
 
 
 def run_plan_reports(spark: SparkSession, base: str,
                      as_of: datetime = config.DEFAULT_AS_OF) -> DataFrame:
     """The optimised per-slot plan of every planned vehicle (totals and days are derived)."""
     fp = FleetPlanner(Tables(prepare(spark), base), as_of)
-    solved = opt.optimize_charging(fp.charging_slots(), carry=True)
+    solved = opt.optimize_charging(fp.solvable_slots(), carry=True)
     return rp.full_plan(solved.filter(F.col("status") == "optimal"))
 
 
@@ -304,45 +190,21 @@ def run_daily_summary_of_plans(spark: SparkSession, base: str,
     return rp.daily_summary(run_plan_reports(spark, base, as_of))
 
 
-def backfill_instants(first: datetime, last: datetime) -> list[datetime]:
-    """The 15-minute instants of [first, last)."""
-    from datetime import timedelta
-    out, t = [], first
-    while t < last:
-        out.append(t)
-        t = t + timedelta(minutes=15)
-    return out
-
-
-def run_backfill_plans(spark: SparkSession, base: str,
-                       first: datetime = config.DEFAULT_AS_OF,
-                       last: datetime | None = None,
-                       instants_per_job: int = 4) -> DataFrame:
-    """Replay the planner at every 15-minute instant of [first, last) for every vehicle.
+def run_backfill_plans(spark: SparkSession, base: str, first: datetime = config.DEFAULT_AS_OF,
+                       last: datetime | None = None) -> DataFrame:
+    """Replay the planner at every 15-minute instant from ``first`` until ``last`` (an hour later).
 
-    Instants are solved in batches of ``instants_per_job``: each batch unions the
-    optimiser inputs of its instants, solves all their plans in one distributed
-    pass and writes the acted-on first slots as its own table under the run
-    folder. A long period thus never becomes one huge plan, and each finished
-    batch is kept if a later one fails. The result compares each plan's
-    first-slot energy and cost with the energy the sessions actually drew then.
+    All plans of the period are built and solved in one pass. Returns each plan's first slot,
+    the only one that is acted on, with the energy and cost that the vehicle really drew then.
     """
-    from datetime import timedelta
-    from functools import reduce
     t = Tables(prepare(spark), base)
-    last = last or first + timedelta(hours=1)
-    instants = backfill_instants(first, last)
-    run = new_run_dir(spark, "backfill_plans")
-    for i in range(0, len(instants), instants_per_job):
-        batch = instants[i:i + instants_per_job]
-        slots = reduce(DataFrame.unionByName, [FleetPlanner(t, a).charging_slots() for a in batch])
-        solved = opt.optimize_charging(slots, carry=True)
-        plan = rp.full_plan(solved.filter(F.col("status") == "optimal"))
-        plan.filter(F.col("slot_idx") == 0).select(
-            "vehicle_id", "as_of", "slot_ts", F.col("total_charge_kwh").alias("planned_kwh"),
-            F.col("cost_kr").alias("planned_cost_kr"), "price_kr_per_kwh") \
-            .write.parquet(f"{run}/acted/batch={i // instants_per_job:06d}")
-    acted = spark.read.parquet(f"{run}/acted").drop("batch")
+    fp = FleetPlanner(t, first, last or first + timedelta(hours=1))
+    solved = opt.optimize_charging(fp.solvable_slots(), carry=True)
+    path = new_run_dir(spark, "backfill_plans")
+    rp.full_plan(solved.filter(F.col("status") == "optimal")).filter(F.col("slot_idx") == 0).select(
+        *PLAN_KEY, "slot_ts", F.col("total_charge_kwh").alias("planned_kwh"),
+        F.col("cost_kr").alias("planned_cost_kr"), "price_kr_per_kwh").write.parquet(path)
+    acted = spark.read.parquet(path)
     actual = actual_slot_energy(t.charging_processes, acted.select("vehicle_id", "slot_ts"))
     return acted.join(actual, ["vehicle_id", "slot_ts"], "left").withColumn(
         "actual_kwh", F.coalesce("actual_kwh", F.lit(0.0))).withColumn(
@@ -351,7 +213,6 @@ def run_backfill_plans(spark: SparkSession, base: str,
 
 def actual_slot_energy(sessions: DataFrame, slots: DataFrame) -> DataFrame:
     """Energy the closed sessions drew in each (vehicle, slot), spread evenly over each session."""
-    from voltaplan.operators.telemetry import merge_sessions
     m = merge_sessions(sessions).filter(F.col("end_date").isNotNull()
                                         & (F.col("end_date") > F.col("start_date")))
     drawn = F.greatest(F.col("charge_energy_added"),

@@ -28,11 +28,14 @@ def _num(x: Column, fmt: str) -> Column:
 
 def render_digests(plan: DataFrame, prior_state: DataFrame | None = None,
                    n: int = config.NEXT_EVENTS) -> DataFrame:
-    """Per plan: a message on what the vehicle does now, and a list of what it does next."""
+    """Per plan: a message on what the vehicle does now, and a list of what it does next.
+
+    ``prior_state`` holds the ``last_amp`` set before, per vehicle or per plan.
+    """
     cur = rp.current_setpoints(plan)
     if prior_state is not None:
-        cur = cur.join(prior_state.select("vehicle_id", F.col("last_amp").alias("_prev")),
-                       "vehicle_id", "left")
+        key = [c for c in ("vehicle_id", "as_of") if c in prior_state.columns]
+        cur = cur.join(prior_state.select(*key, F.col("last_amp").alias("_prev")), key, "left")
     else:
         cur = cur.withColumn("_prev", F.lit(None).cast("int"))
     prev = F.coalesce(F.col("_prev"), F.lit(0))

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from voltaplan.functions.frames import broadcast_if_small
 from voltaplan.operators.telemetry import merge_sessions
-from voltaplan.session import new_run_dir, prepare, read_if_written
+from voltaplan.session import lasting_table, new_run_dir, prepare, read_if_written
+from voltaplan.sources.keyed import KeyedTable
 from voltaplan.sources.tables import SCHEMAS, Tables, stream_path, table_path
 
 POSITION_COLUMNS = [f.name for f in SCHEMAS["positions"].fields]
@@ -80,19 +81,12 @@ def ingest_drives(drives: DataFrame) -> DataFrame:
                     F.to_date("start_date").alias("day"))
 
 
-def upsert_sessions(existing: DataFrame | None, landed: DataFrame) -> DataFrame:
-    """Sessions keyed by session_id: a closed version replaces an open one."""
-    both = landed if existing is None else existing.drop("is_open").unionByName(landed)
-    m = merge_sessions(both)
-    return m.withColumn("is_open", F.col("end_date").isNull())
-
-
 # ---------------------------------------------------------------- jobs over landed tables
 
 def run_ingest_positions(spark: SparkSession, base: str) -> DataFrame:
-    """Stream the landed positions into the clean table (partitioned by day) once."""
+    """Stream positions landed since the last run into the lasting clean table, partitioned by day."""
     prepare(spark)
-    run = new_run_dir(spark, "positions_ingest")
+    run = lasting_table(spark, base, "positions_ingest")
     q = ingest_positions_stream(spark, stream_path(table_path(base, "positions")),
                                 f"{run}/clean", f"{run}/quarantine", f"{run}/checkpoint")
     q.awaitTermination()
@@ -107,7 +101,10 @@ def run_ingest_drives(spark: SparkSession, base: str) -> DataFrame:
 
 
 def run_ingest_charging_sessions(spark: SparkSession, base: str) -> DataFrame:
+    """Merge the landed sessions into the lasting sessions table; a closed version replaces an open one."""
     t = Tables(prepare(spark), base)
-    path = new_run_dir(spark, "sessions")
-    upsert_sessions(None, t.charging_processes).write.parquet(path)
-    return spark.read.parquet(path)
+    table = KeyedTable(spark, lasting_table(spark, base, "sessions"), "session_id")
+    table.update(t.charging_processes, merge_sessions)
+    sessions = table.read()
+    return (t.charging_processes.limit(0) if sessions is None else sessions) \
+        .withColumn("is_open", F.col("end_date").isNull())

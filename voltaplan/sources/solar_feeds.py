@@ -25,24 +25,26 @@ def _arrays(parsed):
     return times, values
 
 
-def newest_usable_payloads(solar_feeds: DataFrame, as_of_col) -> DataFrame:
-    """The newest payload per site and resolution fetched by ``as_of`` that can decode.
+def usable_payloads(solar_feeds: DataFrame) -> DataFrame:
+    """The payloads that decode: equal, non-empty time and value arrays and a readable time.
 
-    Usable means equal, non-empty time and value arrays with at least one readable
-    time. The choice is made per payload, before any array is expanded, so the work
-    of a forecast lookup does not grow with the history of landed forecasts.
+    The check is made per payload, before any array is expanded, so a lookup of the newest
+    forecast does not expand the history of landed forecasts.
     """
-    parsed = solar_feeds.filter(F.col("fetched_at") <= as_of_col).withColumn(
-        "_j", F.from_json("body", IRRADIANCE_SCHEMA))
+    parsed = solar_feeds.withColumn("_j", F.from_json("body", IRRADIANCE_SCHEMA))
     times, values = _arrays(F.col("_j"))
     usable = F.coalesce((F.size(times) > 0) & (F.size(times) == F.size(values))
                         & F.exists(times, lambda t: F.try_to_timestamp(t).isNotNull()),
                         F.lit(False))
+    return parsed.filter(usable).drop("_j")
+
+
+def newest_usable_payloads(solar_feeds: DataFrame, as_of_col) -> DataFrame:
+    """The newest payload per site and resolution fetched by ``as_of`` that can decode."""
     order = F.struct("fetched_at", "payload_id")
-    good = parsed.filter(usable)
+    good = usable_payloads(solar_feeds.filter(F.col("fetched_at") <= as_of_col))
     pick = good.groupBy("site_id", "resolution").agg(F.max(order).alias("_pick"))
-    return good.join(pick, ["site_id", "resolution"]).filter(order == F.col("_pick")) \
-        .drop("_pick", "_j")
+    return good.join(pick, ["site_id", "resolution"]).filter(order == F.col("_pick")).drop("_pick")
 
 
 def decode_irradiance(solar_feeds: DataFrame, sites: DataFrame) -> DataFrame:

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voltaplan.functions.columns import format_hhmm, parse_hhmm, ts_lit
+from voltaplan.session import lasting_table
+from voltaplan.sources.keyed import KeyedTable
 
 TRIP_SCHEMA = ("array<struct<day: string, away_start: string, away_end: string, "
                "distance_km: int, trip_kwh: double, supercharge_kwh: double, "
@@ -67,6 +69,32 @@ def current_trips(trip_lists: DataFrame, as_of: datetime) -> DataFrame:
     return decode_trip_lists(lists).filter(F.col("error").isNull()).drop("error")
 
 
+# Lists that this library stores count after landed ones written at the same instant.
+STORED_LIST_ID = (1 << 63) - 1
+
+
+def stored_lists(spark: SparkSession, base: str) -> KeyedTable:
+    """The lasting table of trip lists, one per vehicle, that the jobs write."""
+    return KeyedTable(spark, lasting_table(spark, base, "trip_lists"), "vehicle_id")
+
+
+def store_lists(spark: SparkSession, base: str, lists: DataFrame, as_of: datetime) -> DataFrame:
+    """Replace the stored list of every vehicle in ``lists`` and return these lists as stored.
+
+    Vehicles that are not in ``lists`` keep theirs.
+    """
+    table = stored_lists(spark, base)
+    table.update(lists.select("vehicle_id", F.lit(STORED_LIST_ID).alias("list_id"),
+                              ts_lit(as_of).alias("written_at"), "n_trips", "body"))
+    return table.read().join(lists.select("vehicle_id"), "vehicle_id", "left_semi")
+
+
+def lists_to_plan_with(spark: SparkSession, base: str, landed: DataFrame) -> DataFrame:
+    """Landed trip lists together with the stored ones."""
+    stored = stored_lists(spark, base).read()
+    return landed if stored is None else landed.unionByName(stored.select(*landed.columns))
+
+
 def encode_trip_list(trips: DataFrame) -> DataFrame:
     """One compact JSON array per vehicle, trips in trip_seq order, NULLs as JSON null."""
     item = F.struct(

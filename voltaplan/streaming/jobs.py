@@ -1,29 +1,34 @@
 """Structured Streaming jobs: latest positions, setpoint changes, missed charges, replanning.
 
-Every sink is an append-only log keyed by the micro-batch id, written from
-``foreachBatch``. A replayed batch (``foreachBatch`` is at-least-once) rewrites
-rows with the same batch id, and readers keep one row per key and batch id,
-so a restart from the checkpoint neither repeats nor loses results. Nothing is
-deleted; the current table is a view over the log.
+Each job keeps its results, its state and its checkpoint in one lasting folder per input folder,
+so the next run goes on where the last one stopped. A micro-batch may be repeated after a
+failure. Its results are therefore keyed: repeating it writes the same rows again or none.
 """
 
 from __future__ import annotations
 
-import pandas as pd
+from datetime import datetime, timedelta, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from voltaplan import config
 from voltaplan.functions.columns import floor_slot
 from voltaplan.operators import alerts as al
-from voltaplan.operators.optimize import _ship_by_value
-from voltaplan.session import new_run_dir, prepare, read_if_written
+from voltaplan.plans.charging import PLAN_KEY, plan_fleet
+from voltaplan.session import lasting_table, prepare, read_if_written
+from voltaplan.sources.keyed import KeyedTable, newest_rows
 from voltaplan.sources.tables import Tables
 
 POSITION_FIELDS = ["position_id", "ts", "latitude", "longitude", "battery_level"]
 
 
+def _start(rows: DataFrame, sink, out: str):
+    """Hand every micro-batch of what has landed to ``sink``, with the checkpoint below ``out``."""
+    return (rows.writeStream.option("checkpointLocation", f"{out}/checkpoint").foreachBatch(sink)
+            .trigger(availableNow=True).start())
+
+
 def _append(df: DataFrame, path: str, batch_id: int) -> None:
     df.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("append").parquet(path)
 
@@ -37,87 +42,70 @@ def current_view(spark: SparkSession, path: str, key: list[str]) -> DataFrame:
 
 # ---------------------------------------------------------------- latest positions
 
-def start_latest_positions(positions: DataFrame, out: str, checkpoint: str):
-    """Keep each vehicle's newest fix (greatest ts, then position_id) as streaming state."""
-    agg = positions.groupBy("vehicle_id").agg(F.max_by(
-        F.struct(*POSITION_FIELDS), F.struct("ts", "position_id")).alias("r"))
+def positions_table(spark: SparkSession, out: str) -> KeyedTable:
+    return KeyedTable(spark, f"{out}/positions", "vehicle_id")
 
-    def sink(df: DataFrame, batch_id: int) -> None:
-        _append(df.select("vehicle_id", "r.*"), out, batch_id)
-    return (agg.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-            .foreachBatch(sink).trigger(availableNow=True).start())
 
+def start_latest_positions(positions: DataFrame, out: str):
+    """Keep each vehicle's newest fix (greatest ts, then position_id) in a table keyed by vehicle."""
+    table = positions_table(positions.sparkSession, out)
+    newest = newest_rows("vehicle_id", "ts", "position_id")
 
-def latest_positions_table(spark: SparkSession, out: str) -> DataFrame:
-    log = spark.read.parquet(out)
-    best = log.groupBy("vehicle_id").agg(F.max_by(F.struct(*POSITION_FIELDS),
-                                                  F.struct("ts", "position_id")).alias("r"))
-    return best.select("vehicle_id", "r.*")
+    def sink(df: DataFrame, _batch_id: int) -> None:
+        table.update(newest(df.select("vehicle_id", *POSITION_FIELDS)), newest)
+    return _start(positions, sink, out)
 
 
 def run_latest_positions_stream(spark: SparkSession, base: str) -> DataFrame:
+    """Each vehicle's newest fix, from the lasting table and the positions landed since the last run."""
     t = Tables(prepare(spark), base)
-    run = new_run_dir(spark, "latest_positions_stream")
-    start_latest_positions(t.stream("positions"), f"{run}/table", f"{run}/checkpoint") \
-        .awaitTermination()
-    return latest_positions_table(spark, f"{run}/table")
+    out = lasting_table(spark, base, "latest_positions_stream")
+    start_latest_positions(t.stream("positions"), out).awaitTermination()
+    rows = positions_table(spark, out).read()
+    return t.positions.limit(0).select("vehicle_id", *POSITION_FIELDS) if rows is None else rows
 
 
 # ---------------------------------------------------------------- setpoint changes
 
-CHANGE_SCHEMA = "vehicle_id long, as_of timestamp, kind string, amp int, previous_amp int"
-STATE_SCHEMA = "last_amp int, last_as_of timestamp"
-
-
-def _changes(key, pdfs, state):
-    """Per vehicle: started / stopped / changed events, the last amps kept as state."""
-    last_amp, last_as_of = (state.get if state.exists else (0, None))
-    rows = pd.concat(list(pdfs), ignore_index=True)
-    rows = rows.groupby("as_of", as_index=False)["last_amp"].max().sort_values("as_of")
-    if last_as_of is not None:
-        rows = rows[rows["as_of"] > pd.Timestamp(last_as_of)]
-    out = []
-    for as_of, amp in zip(rows["as_of"], rows["last_amp"]):
-        amp = int(amp)
-        kind = ("started" if last_amp == 0 and amp > 0 else
-                "stopped" if last_amp > 0 and amp == 0 else
-                "changed" if last_amp > 0 and amp > 0 and amp != last_amp else None)
-        if kind:
-            out.append((key[0], as_of, kind, amp, int(last_amp)))
-        last_amp, last_as_of = amp, as_of
-    if len(rows):
-        state.update((int(last_amp), pd.Timestamp(last_as_of).to_pydatetime()))
-    yield pd.DataFrame(out, columns=["vehicle_id", "as_of", "kind", "amp", "previous_amp"])
-
-
-def start_setpoint_changes(plan_state: DataFrame, out: str, checkpoint: str):
-    _ship_by_value()
-    events = plan_state.select("vehicle_id", "as_of", "last_amp").groupBy("vehicle_id") \
-        .applyInPandasWithState(_changes, CHANGE_SCHEMA, STATE_SCHEMA, "append",
-                                GroupStateTimeout.NoTimeout)
+def start_setpoint_changes(plan_state: DataFrame, out: str, send=None):
+    """Append started, stopped and changed events to a table; ``send`` gets those of each micro-batch.
 
-    def sink(df: DataFrame, batch_id: int) -> None:
-        _append(df, out, batch_id)
-    return (events.writeStream.outputMode("append").option("checkpointLocation", checkpoint)
-            .foreachBatch(sink).trigger(availableNow=True).start())
+    The last amps of every vehicle are kept as state. Within a micro-batch a vehicle's log is
+    read day by day, so one busy vehicle spreads over many tasks. Events are written before the
+    state: a repeated micro-batch starts from the same state and finds its events written.
+    """
+    spark = plan_state.sparkSession
+    state = KeyedTable(spark, f"{out}/state", "vehicle_id")
+
+    def sink(df: DataFrame, _batch_id: int) -> None:
+        changes = al.setpoint_changes(df, state.read())
+        al.append_idempotent(spark, changes, f"{out}/events", PLAN_KEY)
+        if send:
+            send(changes)
+        state.update(al.newest_state(df.select(*al.STATE_COLUMNS)), al.newest_state)
+    return _start(plan_state, sink, out)
+
+
+def setpoint_events(spark: SparkSession, out: str) -> DataFrame:
+    """All events written so far."""
+    schema = "vehicle_id long, as_of timestamp, kind string, amp int, previous_amp int"
+    events = read_if_written(spark, f"{out}/events")
+    return spark.createDataFrame([], schema) if events is None else events.drop("day")
 
 
 def run_setpoint_changes_stream(spark: SparkSession, base: str) -> DataFrame:
+    """Follow the state log from where the last run stopped; returns all events so far."""
     t = Tables(prepare(spark), base)
-    run = new_run_dir(spark, "setpoint_changes_stream")
-    start_setpoint_changes(t.stream("plan_state"), f"{run}/events", f"{run}/checkpoint") \
-        .awaitTermination()
-    changes = current_view(spark, f"{run}/events", ["vehicle_id", "as_of"]) \
-        .select("vehicle_id", "as_of", "kind", "amp", "previous_amp")
-    al.send_alerts(spark, base, al.outbox_rows(changes))
-    return changes
+    out = lasting_table(spark, base, "setpoint_changes_stream")
+    start_setpoint_changes(t.stream("plan_state"), out,
+                           lambda rows: al.send_alerts(spark, base, al.outbox_rows(rows))).awaitTermination()
+    return setpoint_events(spark, out)
 
 
 # ---------------------------------------------------------------- missed charge
 
-def start_missed_charge(spark: SparkSession, positions: DataFrame, t: Tables, out: str,
-                        checkpoint: str):
-    """Re-evaluate the rule for every window a micro-batch touches.
+def start_missed_charge(spark: SparkSession, positions: DataFrame, t: Tables, out: str):
+    """Re-evaluate the rule for every window a micro-batch touches, and send its alerts.
 
     The window table (newest fix per vehicle and window) is an append-only log
     partitioned by the window's day; a batch reads only the days it touches
@@ -147,8 +135,9 @@ def start_missed_charge(spark: SparkSession, positions: DataFrame, t: Tables, ou
         verdict = wl.select("vehicle_id", "as_of").join(fired, ["vehicle_id", "as_of"], "left") \
             .withColumn("fires", F.coalesce("fires", F.lit(False)))
         _append(verdict, verdicts_path, batch_id)
-    return (positions.writeStream.option("checkpointLocation", checkpoint).foreachBatch(sink)
-            .trigger(availableNow=True).start())
+        fired = spark.read.parquet(verdicts_path).filter((F.col("batch_id") == batch_id) & F.col("fires"))
+        al.send_alerts(spark, t.base, al.outbox_rows(al.missed_notifications(fired)))
+    return _start(positions, sink, out)
 
 
 def missed_charge_table(spark: SparkSession, out: str) -> DataFrame:
@@ -157,38 +146,42 @@ def missed_charge_table(spark: SparkSession, out: str) -> DataFrame:
 
 
 def run_missed_charge_stream(spark: SparkSession, base: str) -> DataFrame:
+    """Check the telemetry landed since the last run; returns all windows that fire so far."""
     t = Tables(prepare(spark), base)
-    run = new_run_dir(spark, "missed_charge_stream")
-    start_missed_charge(spark, t.stream("positions"), t, f"{run}/out", f"{run}/checkpoint") \
-        .awaitTermination()
-    rows = missed_charge_table(spark, f"{run}/out")
-    al.send_alerts(spark, base, al.outbox_rows(al.missed_notifications(rows)))
-    return rows
+    out = lasting_table(spark, base, "missed_charge_stream")
+    start_missed_charge(spark, t.stream("positions"), t, out).awaitTermination()
+    return missed_charge_table(spark, out)
 
 
 # ---------------------------------------------------------------- replanning
 
-def run_replan_stream(spark: SparkSession, base: str) -> DataFrame:
-    """Each micro-batch of telemetry replans the fleet at the batch's latest slot boundary."""
-    from voltaplan.plans.charging import plan_fleet
-    t = Tables(prepare(spark), base)
-    run = new_run_dir(spark, "replan_stream")
-    latest = f"{run}/latest"
-    statuses = f"{run}/status"
+def start_replanning(spark: SparkSession, positions: DataFrame, base: str, out: str,
+                     catch_up: timedelta | None = timedelta(hours=1)):
+    """Plan the fleet at every 15-minute instant that a micro-batch of telemetry reaches.
 
-    def sink(df: DataFrame, batch_id: int) -> None:
-        edge = df.agg(F.max(floor_slot("ts")).alias("w")).collect()[0]["w"]
-        if edge is None:
+    All instants of a micro-batch are planned in one pass. After a long stop, instants more than
+    ``catch_up`` before the newest are left out, because a setpoint of the past cannot be acted
+    on any more; None plans them all.
+    """
+    def sink(df: DataFrame, _batch_id: int) -> None:
+        edge = F.unix_seconds(floor_slot("ts"))
+        first, last = df.agg(F.min(edge), F.max(edge)).first()
+        if last is None:
             return
-        as_of = edge if edge.tzinfo else edge.replace(tzinfo=config.DEFAULT_AS_OF.tzinfo)
-        out = plan_fleet(t, as_of, f"{run}/plans/batch-{batch_id}")
-        _append(out["status"], statuses, batch_id)
-
-    q = (t.stream("positions").writeStream.option("checkpointLocation", f"{run}/checkpoint")
-         .foreachBatch(sink).trigger(availableNow=True).start())
-    q.awaitTermination()
-    try:
-        return spark.read.parquet(statuses).drop("batch_id")
-    except Exception:
-        return spark.createDataFrame([], "vehicle_id long, as_of timestamp, status string, "
-                                         "n_slots long, objective double")
+        last = datetime.fromtimestamp(last, timezone.utc) + timedelta(seconds=config.SLOT_SECONDS)
+        first = datetime.fromtimestamp(first, timezone.utc)
+        if catch_up is not None:
+            first = max(first, last - catch_up)
+        done = plan_fleet(spark, base, first, last)["status"].drop("stuck_trip")
+        al.append_idempotent(spark, done, f"{out}/status", PLAN_KEY)
+    return _start(positions, sink, out)
+
+
+def run_replan_stream(spark: SparkSession, base: str) -> DataFrame:
+    """Replan for the telemetry landed since the last run; returns the status of all plans so far."""
+    t = Tables(prepare(spark), base)
+    out = lasting_table(spark, base, "replan_stream")
+    start_replanning(spark, t.stream("positions"), base, out).awaitTermination()
+    schema = "vehicle_id long, as_of timestamp, status string, n_slots long, objective double"
+    plans = read_if_written(spark, f"{out}/status")
+    return spark.createDataFrame([], schema) if plans is None else plans.drop("day")
