@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from voltaplan.llm import range_coding
 from voltaplan.llm.common import read_table
-from voltaplan.llm.tokenizing import encode_with_end, encoder, tokenizer_file
+from voltaplan.llm.tokenizing import encode_with_end, tokenizer_file
 from voltaplan.session import new_run_dir
 
 END_ID = 0
@@ -29,49 +29,30 @@ BLOCK_SCHEMA = ("part int, block int, before long, n_ids long, doc_ids array<lon
                 "lengths array<long>, coded binary")
 
 
-def count_ids(docs: DataFrame, tokenizer_path: str, end_id: int = END_ID) -> np.ndarray:
-    """How often each token id occurs in all texts; the result has at most one row per id."""
-    def count(batches):
-        total = np.zeros(0, np.int64)
-        for batch in batches:
-            own = encoder(tokenizer_path, True).count(batch.column(0))
-            size = max(len(own), len(total), end_id + 1)
-            total = np.pad(own, (0, size - len(own))) + np.pad(total, (0, size - len(total)))
-            total[end_id] += batch.num_rows
-        seen = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(total[seen])], ["id", "n"])
-
-    rows = (docs.select(F.col("text").cast("string")).mapInArrow(count, "id long, n long")
-            .groupBy("id").agg(F.sum("n").alias("n")).toArrow())
-    return np.bincount(rows["id"].to_numpy(), rows["n"].to_numpy(), end_id + 1).astype(np.int64)
+def _narrow(ids: np.ndarray) -> bytes:
+    """Ids in two bytes each where they fit, else in four; the first byte tells."""
+    width = 2 if ids.max(initial=0) < 1 << 16 else 4
+    return bytes([width]) + ids.astype(f"<u{width}").tobytes()
 
 
-def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str,
-                      end_id: int = END_ID) -> None:
-    """Write the ids of every whole text, each followed by ``end_id``, in ascending ``doc_id``.
+def _wide(data: bytes) -> np.ndarray:
+    return np.frombuffer(data, f"<u{data[0]}", offset=1).astype(np.uint32)
 
-    A null text is empty and a null ``doc_id`` comes first; rows that repeat a ``doc_id``
-    follow each other in the order of their texts. Other columns are left out.
-    """
-    spark = docs.sparkSession
-    frequency = range_coding.scale_counts(count_ids(docs, tokenizer_path, end_id))
-    spark.range(1).select(F.lit(frequency.astype("<i8").tobytes()).alias("frequency")) \
-        .write.parquet(f"{folder}/frequencies")
 
+def encode_blocks(docs: DataFrame, tokenizer_path: str, end_id: int = END_ID) -> DataFrame:
+    """The blocks of all documents with their plain ids in place of the coded ones."""
     def encode(batches):
-        coding = range_coding.table(frequency)
         part, block, before = TaskContext.get().partitionId(), 0, 0
         names, sizes, bodies, held = [], [], [], 0
 
         def flush():
-            ids = np.concatenate(bodies)
             return pa.RecordBatch.from_pylist([{
-                "part": part, "block": block, "before": before, "n_ids": len(ids),
-                "doc_ids": names, "lengths": sizes, "coded": range_coding.encode(ids, coding)}],
+                "part": part, "block": block, "before": before, "n_ids": held,
+                "doc_ids": names, "lengths": sizes, "plain": _narrow(np.concatenate(bodies))}],
                 schema=pa.schema([("part", pa.int32()), ("block", pa.int32()),
                                   ("before", pa.int64()), ("n_ids", pa.int64()),
                                   ("doc_ids", pa.list_(pa.int64())),
-                                  ("lengths", pa.list_(pa.int64())), ("coded", pa.binary())]))
+                                  ("lengths", pa.list_(pa.int64())), ("plain", pa.binary())]))
 
         for batch in batches:
             ids, lengths = encode_with_end(tokenizer_path, True, batch.column(1), end_id)
@@ -88,10 +69,52 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str,
         if held:
             yield flush()
 
-    (docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-     .repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
-     .mapInArrow(encode, BLOCK_SCHEMA)
-     .write.option("compression", "uncompressed").parquet(f"{folder}/blocks"))
+    return (docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+            .repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
+            .mapInArrow(encode, BLOCK_SCHEMA.replace("coded", "plain")))
+
+
+def count_ids(blocks: DataFrame, end_id: int = END_ID) -> np.ndarray:
+    """How often each token id occurs in all blocks; the result has at most one row per id."""
+    def count(batches):
+        total = np.zeros(end_id + 1, np.int64)
+        for batch in batches:
+            for data in batch.column(0):
+                own = np.bincount(_wide(data.as_py()), minlength=len(total))
+                own[:len(total)] += total
+                total = own
+        seen = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(total[seen])], ["id", "n"])
+
+    rows = blocks.select("plain").mapInArrow(count, "id long, n long").groupBy("id").agg(F.sum("n").alias("n")).toArrow()
+    return np.bincount(rows["id"].to_numpy(), rows["n"].to_numpy(), end_id + 1).astype(np.int64)
+
+
+def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str,
+                      end_id: int = END_ID) -> None:
+    """Write the ids of every whole text, each followed by ``end_id``, in ascending ``doc_id``.
+
+    A null text is empty and a null ``doc_id`` comes first; rows that repeat a ``doc_id``
+    follow each other in the order of their texts. Other columns are left out. The plain ids are
+    kept in the working folder, so each text is encoded once, before the coding table is known.
+    """
+    spark = docs.sparkSession
+    kept = f"{new_run_dir(spark, 'token-ids')}/blocks"
+    encode_blocks(docs, tokenizer_path, end_id).write.parquet(kept)
+    blocks = spark.read.parquet(kept)
+    frequency = range_coding.scale_counts(count_ids(blocks, end_id))
+    spark.range(1).select(F.lit(frequency.astype("<i8").tobytes()).alias("frequency")) \
+        .write.parquet(f"{folder}/frequencies")
+
+    def code(batches):
+        coding = range_coding.table(frequency)
+        for batch in batches:
+            for i in range(batch.num_rows):
+                row = batch.slice(i, 1)
+                coded = range_coding.encode(_wide(row.column("plain")[0].as_py()), coding)
+                yield row.drop_columns(["plain"]).append_column("coded", pa.array([coded], pa.binary()))
+
+    blocks.mapInArrow(code, BLOCK_SCHEMA).write.option("compression", "uncompressed").parquet(f"{folder}/blocks")
 
 
 def read_token_files(spark: SparkSession, folder: str) -> DataFrame:

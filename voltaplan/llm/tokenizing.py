@@ -17,8 +17,12 @@ import pyarrow as pa
 
 from voltaplan.llm import words as W
 
-# Parts remembered per worker process (about 30 bytes each); all are forgotten beyond it.
-REMEMBERED_PARTS = 2_000_000
+# Parts remembered per worker process (up to 200 bytes each with the library's own memory); all
+# are forgotten beyond it. Worker processes outlive a job, so this also bounds what others find used.
+REMEMBERED_PARTS = 400_000
+# Parts given to the library at once, and those joined to one text where that is as good.
+PARTS_AT_ONCE = 4096
+PARTS_IN_TEXT = 256
 _SPACE = np.arange(256) == 32
 _FIRST = np.uint64(0x5851F42D4C957F2D)
 
@@ -49,6 +53,11 @@ class TextEncoder:
 
         self._tokenizer = Tokenizer.from_file(path)
         self._spaced = spaced
+        self._special = [t.content for t in self._tokenizer.get_added_tokens_decoder().values()]
+        # A byte-level token has one character for each of its bytes.
+        self._bytes = np.zeros(self._tokenizer.get_vocab_size(), np.int64)
+        for token, number in self._tokenizer.get_vocab().items():
+            self._bytes[number] = len(token)
         self._forget()
 
     def _forget(self) -> None:
@@ -57,14 +66,41 @@ class TextEncoder:
         self._length = np.zeros(0, np.int64)
         self._ids = np.zeros(0, np.uint32)
 
+    def _encode_each(self, parts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all texts end to end, and how many each has."""
+        ids, lengths = [np.zeros(0, np.uint32)], [np.zeros(0, np.int64)]
+        for low in range(0, len(parts), PARTS_AT_ONCE):  # the library's results are large
+            coded = [e.ids for e in self._tokenizer.encode_batch_fast(parts[low:low + PARTS_AT_ONCE],
+                                                                      add_special_tokens=False)]
+            lengths.append(np.fromiter(map(len, coded), np.int64, len(coded)))
+            ids.append(np.fromiter(chain.from_iterable(coded), np.uint32, int(lengths[-1].sum())))
+        return np.concatenate(ids), np.concatenate(lengths)
+
     def _encode_parts(self, parts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """Ids of all parts end to end, and how many each has."""
-        coded = [e.ids for e in self._tokenizer.encode_batch_fast(parts, add_special_tokens=False)]
-        lengths = np.fromiter(map(len, coded), np.int64, len(coded))
-        return np.fromiter(chain.from_iterable(coded), np.uint32, int(lengths.sum())), lengths
+        """As :meth:`_encode_each`, for parts as they stand in texts.
+
+        Parts that begin with a space have the same ids in a longer text, where the library is
+        faster. Their bytes tell which ids belong to which part.
+        """
+        if not self._spaced:
+            return self._encode_each(parts)
+        alone = np.array([p[0] != " " or any(s in p for s in self._special) for p in parts], bool)
+        single, joined = np.flatnonzero(alone), np.flatnonzero(~alone)
+        texts = ["".join(parts[i] for i in joined[low:low + PARTS_IN_TEXT].tolist())
+                 for low in range(0, len(joined), PARTS_IN_TEXT)]
+        some, some_lengths = self._encode_each([parts[i] for i in single.tolist()])
+        most, _ = self._encode_each(texts)
+        ends = np.cumsum([len(parts[i].encode()) for i in joined.tolist()], dtype=np.int64)
+        last = np.searchsorted(np.cumsum(self._bytes[most]), ends) + 1
+        lengths = np.zeros(len(parts), np.int64)
+        lengths[single], lengths[joined] = some_lengths, np.diff(last, prepend=0)
+        ids = np.empty(int(lengths.sum()), np.uint32)
+        from_single = np.repeat(alone, lengths)
+        ids[from_single], ids[~from_single] = some, most
+        return ids, lengths
 
     def _encode_whole(self, text: str) -> np.ndarray:
-        return self._encode_parts([text])[0]
+        return self._encode_each([text])[0]
 
     def _odd_spaces(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """Positions of spaces that make their text one to encode whole."""
@@ -116,19 +152,6 @@ class TextEncoder:
             ids = np.concatenate(texts)
         return ids, counts
 
-    def count(self, column: pa.Array) -> np.ndarray:
-        """How often each id occurs in a column, without laying out all ids."""
-        found, at = self._parts(column)
-        if len(self._odd_spaces(found.data, found.offsets)):
-            return np.bincount(self.encode(column)[0])
-        times = np.bincount(at, minlength=len(self._keys))
-        used = np.flatnonzero(times)
-        lengths = self._length[used]
-        ends = np.cumsum(lengths)
-        total = int(ends[-1]) if len(ends) else 0
-        ids = self._ids[np.repeat(self._start[used] - (ends - lengths), lengths) + np.arange(total)]
-        return np.bincount(ids, np.repeat(times[used], lengths)).astype(np.int64)
-
 
 @lru_cache(maxsize=2)
 def encoder(path: str, spaced: bool) -> TextEncoder:
