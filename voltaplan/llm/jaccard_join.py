@@ -126,7 +126,7 @@ def _verified(pairs: DataFrame, docs: DataFrame, folder: str, width: int, percen
             yield pa.RecordBatch.from_arrays(batch.columns[:2], ["a", "b"]).filter(pa.array(reach | full))
 
     docs.select("doc_id", "text").join(ids, "doc_id", "left_semi").mapInArrow(
-        sets, "id long, spread binary, shingles array<long>").dropDuplicates(["id"]).write.parquet(f"{folder}/sets")
+        sets, "id long, spread binary, shingles array<long>").write.parquet(f"{folder}/sets")
     found = spark.read.parquet(f"{folder}/sets")
     pairs = (pairs.join(found.select(F.col("id").alias("a"), F.col("spread").alias("x")), "a")
              .join(found.select(F.col("id").alias("b"), F.col("spread").alias("y")), "b")
@@ -138,6 +138,15 @@ def _verified(pairs: DataFrame, docs: DataFrame, folder: str, width: int, percen
             .filter(100 * both >= percent * (F.size("x") + F.size("y") - both)).select("a", "b"))
 
 
+def one_text_per_id(docs: DataFrame) -> DataFrame:
+    """``docs`` with only the text that sorts first of each repeated ``doc_id``."""
+    repeated = docs.groupBy("doc_id").count().filter("count > 1 and doc_id is not null").select("doc_id")
+    if repeated.isEmpty():
+        return docs
+    first = docs.join(repeated, "doc_id", "left_semi").groupBy("doc_id").agg(F.min("text").alias("text"))
+    return docs.join(repeated, "doc_id", "left_anti").unionByName(first)
+
+
 def similar_components(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id`` (smallest ``doc_id`` reachable by links).
 
@@ -149,6 +158,7 @@ def similar_components(docs: DataFrame, width: int = WIDTH, percent: int = PERCE
     spark = docs.sparkSession
     folder = new_run_dir(spark, "similar-texts")
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    single = one_text_per_id(docs)
     # Nothing before the first common shingle is shared, so what follows it in both must suffice.
     can_link = f"{100 + percent} * least(p.n - p.at, q.n - q.at) >= {percent} * (p.n + q.n)"
 
@@ -178,7 +188,7 @@ def similar_components(docs: DataFrame, width: int = WIDTH, percent: int = PERCE
     firsts = classes.groupBy("group_key").agg(F.min("id").alias("b"))
     first_pairs = keep(near.unionByName(firsts).distinct().join(classes, "group_key").select(
         F.col("id").alias("a"), "b").filter("a <> b").distinct(), "first-pairs")
-    links = keep(_verified(first_pairs, docs, f"{folder}/hubs", width, percent), "hub-links")
+    links = keep(_verified(first_pairs, single, f"{folder}/hubs", width, percent), "hub-links")
 
     # All other members that share a prefix shingle but lie in different components.
     parts = connected_components(links)
@@ -199,7 +209,7 @@ def similar_components(docs: DataFrame, width: int = WIDTH, percent: int = PERCE
             .filter(can_link).select(F.col("p.id").alias("a"), F.col("q.id").alias("b")).distinct()
             .join(first_pairs.select("a", "b").union(first_pairs.select("b", "a")), ["a", "b"], "left_anti"))
     rest = keep(rest, "rest-pairs")
-    more = keep(_verified(rest, docs, f"{folder}/rest", width, percent), "more-links")
+    more = keep(_verified(rest, single, f"{folder}/rest", width, percent), "more-links")
 
     whole = connected_components(links.union(more).union(copies))
     return rows.join(whole, rows["doc_id"] == whole["node"], "left").select(
