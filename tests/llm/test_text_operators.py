@@ -199,6 +199,18 @@ def test_all_of_several_shared_lines_are_found(spark):
     assert got == {i: (60, False) if i < 40 else (0, True) for i in range(80)}
 
 
+def test_kept_texts_lose_the_lines_that_their_host_shares(spark):
+    menu = text(700, 5)
+    own = {i: f"{text(710 + i, 40)}\n\n{text(750 + i, 30)}" for i in range(30)}
+    rows = [(i, f"{menu.upper()}\n{t}\n {menu} ", "h", "x") for i, t in own.items()]
+    rows += [rows[0], (40, own[3], "h", "x"), (41, f"{menu}\n{own[4]}", "other", "x"), (42, None, "h", "x")]
+    df = prepare_text(spark).createDataFrame(rows, "doc_id long, text string, source string, shared_lines string")
+    kept = line_quality.keep_good(df)
+    assert kept.columns == df.columns
+    got = sorted((r["doc_id"], r["text"]) for r in kept.collect())
+    assert got == sorted([*own.items(), (0, own[0]), (40, own[3]), (41, f"{menu}\n{own[4]}")])
+
+
 def test_packing_respects_every_limit(spark):
     rng = random.Random(3)
     rows = [(i, rng.randrange(1, 100), 1, rng.randrange(0, 60)) for i in range(2000)]

@@ -11,12 +11,13 @@ from __future__ import annotations
 import hashlib
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voltaplan.llm import words as W
-from voltaplan.llm.common import read_table, without
+from voltaplan.llm.common import free_name, read_table, without
 from voltaplan.session import new_run_dir
 
 MIN_WORDS = 50
@@ -50,6 +51,13 @@ def _repeated_words(words: W.Words) -> np.ndarray:
     return covered
 
 
+def _line_key(line: str) -> tuple[int, int]:
+    """Hash of a line without regard to case and spacing, and its number of words."""
+    words = line.lower().split()
+    digest = hashlib.blake2b(" ".join(words).encode(), digest_size=8).digest()
+    return int.from_bytes(digest, "little", signed=True), len(words)
+
+
 def _lines(text: str | None) -> tuple[int, dict[int, int]]:
     """Lines equal to an earlier one, and the words of each distinct normalised line."""
     seen: set[str] = set()
@@ -61,10 +69,8 @@ def _lines(text: str | None) -> tuple[int, dict[int, int]]:
             seen.add(line)
         else:
             continue
-        own = line.lower().split()
-        key = int.from_bytes(hashlib.blake2b(" ".join(own).encode(), digest_size=8).digest(),
-                             "little", signed=True)
-        words[key] = words.get(key, 0) + len(own)
+        key, own = _line_key(line)
+        words[key] = words.get(key, 0) + own
     return repeated, words
 
 
@@ -98,7 +104,8 @@ def judge_documents(docs: DataFrame, line_limit: int = LINE_LIMIT) -> DataFrame:
     """Judge every row of ``docs`` by its own text and by the lines it shares.
 
     Returns ``doc_id``, ``text_key`` (hash of the text, so repeated ids stay apart), the
-    counts, ``lost_words``, ``base_failed`` and ``kept``. A null host is a host of its own. An
+    counts, ``shared_lines`` (hashes of its lines above the limit, or null), ``lost_words``, their
+    words, ``base_failed`` and ``kept``. A null host is a host of its own. An
     empty table gives an empty result; other columns are left out.
     """
     spark = docs.sparkSession
@@ -111,7 +118,8 @@ def judge_documents(docs: DataFrame, line_limit: int = LINE_LIMIT) -> DataFrame:
         "row", "text_key", "host", F.col("line.lines").alias("line"), F.col("line.line_words").alias("n"))
     common = (lines.select("host", "line", "text_key").distinct().groupBy("host", "line").count()
               .filter(F.col("count") > line_limit).select("host", "line"))
-    lost = lines.join(common, ["host", "line"]).groupBy("row").agg(F.sum("n").alias("lost_words"))
+    lost = lines.join(common, ["host", "line"]).groupBy("row").agg(
+        F.sum("n").alias("lost_words"), F.collect_set("line").alias("shared_lines"))
     failed = (F.col("n_words") < MIN_WORDS) | (
         100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
     return (facts.drop("lines", "line_words").join(lost, "row", "left").drop("row")
@@ -121,11 +129,33 @@ def judge_documents(docs: DataFrame, line_limit: int = LINE_LIMIT) -> DataFrame:
                 F.col("lost_words") <= MAX_LOST * F.col("n_words"))))
 
 
+def without_lines(text: pd.Series, shared: pd.Series) -> pd.Series:
+    """Texts without the lines whose hashes are listed."""
+    def clean(body: str, dropped) -> str:
+        gone = set(dropped)
+        return "\n".join(line for line in body.split("\n") if not line.strip(_BLANK) or _line_key(line)[0] not in gone)
+    return pd.Series([body if lines is None else clean(body, lines) for body, lines in zip(text, shared)], dtype=object)
+
+
 def keep_good(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs``, with all their columns, that :func:`judge_documents` keeps."""
-    rejected = judge_documents(docs).filter(~F.col("kept"))
-    return without(docs, rejected, {"doc_id": docs["doc_id"].cast("long"),
-                                    "text_key": F.xxhash64(docs["text"].cast("string"))})
+    """The rows of ``docs``, with all their columns, that :func:`judge_documents` keeps.
+
+    Their lines above the limit are removed from ``text``. A null text is never kept: it has no words.
+    """
+    spark = docs.sparkSession
+    judged = judge_documents(docs).select("doc_id", "text_key", "kept", "shared_lines")
+    path = f"{new_run_dir(spark, 'text-verdicts')}/verdicts"
+    judged.filter("not kept or shared_lines is not null").write.parquet(path)
+    judged = spark.read.schema(judged.schema).parquet(path)
+    keys = {"doc_id": docs["doc_id"].cast("long"), "text_key": F.xxhash64(docs["text"].cast("string"))}
+    good = without(docs, judged.filter(~F.col("kept")).select(*keys), keys)
+    names = {c: free_name(docs, f"judged_{c}") for c in ("doc_id", "text_key", "shared_lines")}
+    shared = judged.filter("kept").dropDuplicates(["doc_id", "text_key"]).select(
+        *(F.col(c).alias(n) for c, n in names.items()))
+    same = [value.eqNullSafe(F.col(names[c])) for c, value in keys.items()]
+    return good.join(shared, same[0] & same[1], "left").withColumn(
+        "text", F.when(F.col(names["shared_lines"]).isNull(), F.col("text")).otherwise(
+            F.pandas_udf(without_lines, "string")("text", names["shared_lines"]))).select(*docs.columns)
 
 
 def run_judge_documents(spark: SparkSession, base: str) -> DataFrame:
