@@ -15,6 +15,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,6 +30,8 @@ MIN_SUPPORT = 4
 # How often the human label says toxic on texts that are not, and on texts that are.
 LABEL_RATES = (0.02, 0.95)
 FOLDS = 5
+# Sample rows whose products are formed at once on the driver.
+ROWS_AT_ONCE = 2048
 
 
 class Model(NamedTuple):
@@ -98,6 +101,15 @@ def _fit_lexicon(sample: DataFrame) -> np.ndarray:
     return np.sort(np.array([r["stem"] for r in rows], np.int64).view(np.uint64))
 
 
+def _products(x: np.ndarray, weight: np.ndarray, centre: np.ndarray | float = 0.0) -> np.ndarray:
+    """Sum over all rows of ``weight`` times the outer product of ``x - centre``, some rows at a time."""
+    total = np.zeros((x.shape[1], x.shape[1]))
+    for low in range(0, len(x), ROWS_AT_ONCE):
+        part = (x[low:low + ROWS_AT_ONCE] - centre) * np.sqrt(weight[low:low + ROWS_AT_ONCE])[:, None]
+        total += part.T @ part
+    return total
+
+
 def label_model(given: np.ndarray, rounds: int = 25) -> np.ndarray:
     """Posterior probability of the class for each row of 0/1 votes (first column: the human label).
 
@@ -106,20 +118,17 @@ def label_model(given: np.ndarray, rounds: int = 25) -> np.ndarray:
     repeat each other do not count several times. The label's own accuracy is ``LABEL_RATES``,
     which ties the class to its meaning.
     """
-    n, k = given.shape
     posterior = np.clip(given[:, 0] * 0.9 + 0.05, 0.05, 0.95)
     for _ in range(rounds):
         share = posterior.mean()
-        rates = [(w @ given + 0.5) / (w.sum() + 1.0) for w in (1 - posterior, posterior)]
-        shared = np.zeros((k, k))
-        for w, rate in zip((1 - posterior, posterior), rates):
-            off = (given - rate) * np.sqrt(w)[:, None]
-            shared += off.T @ off
+        rates = [((w.astype(np.float32) @ given).astype(np.float64) + 0.5) / (w.sum() + 1.0) for w in (1 - posterior, posterior)]
+        shared = sum(_products(given, w, rate) for w, rate in zip((1 - posterior, posterior), rates))
         scale = np.sqrt(np.maximum(np.diag(shared), 1e-9))
-        overlap = 1 + np.maximum(shared / np.outer(scale, scale) - np.eye(k), 0).sum(axis=1)
+        overlap = 1 + np.maximum(shared / np.outer(scale, scale) - np.eye(len(scale)), 0).sum(axis=1)
         overlap[0], rates[0][0], rates[1][0] = 1, *LABEL_RATES
         yes, no = np.log(rates[1] / rates[0]), np.log((1 - rates[1]) / (1 - rates[0]))
-        odds = np.log(share / (1 - share)) + given @ (yes / overlap) + (1 - given) @ (no / overlap)
+        odds = np.log(share / (1 - share)) + (
+            given @ ((yes - no) / overlap).astype(np.float32)) + (no / overlap).sum()
         posterior = np.clip(1 / (1 + np.exp(-np.clip(odds, -30, 30))), 1e-6, 1 - 1e-6)
     return posterior
 
@@ -131,8 +140,7 @@ def fit_linear(x: np.ndarray, y: np.ndarray, penalty: float = 1.0, rounds: int =
     ridge[-1, -1] = 1e-3
     for _ in range(rounds):
         p = 1 / (1 + np.exp(-np.clip(x @ weights, -30, 30)))
-        step = np.linalg.solve((x * (p * (1 - p) + 1e-9)[:, None]).T @ x + ridge,
-                               x.T @ (y - p) - ridge @ weights)
+        step = np.linalg.solve(_products(x, p * (1 - p) + 1e-9) + ridge, x.T @ (y - p) - ridge @ weights)
         weights += step
         if np.abs(step).max() < 1e-6:
             break
@@ -166,16 +174,17 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame) -> Model:
                  pa.ListArray.from_arrays(pa.array(at), pa.array(counts[rows, columns].astype(np.int32)))],
                 ["toxic", "n_words", "stem", "times"])
 
-    rows = sample.mapInArrow(table, "toxic int, n_words long, stem array<int>, times array<int>").collect()
-    counts = np.zeros((len(rows), len(stems)), np.float32)
-    for i, row in enumerate(rows):
-        counts[i, row["stem"]] = row["times"]
-    toxic = np.array([r["toxic"] for r in rows], np.float32)
-    size = np.array([r["n_words"] for r in rows], np.float64)
-    x = features(counts, size) if len(rows) else np.zeros((0, len(stems) + 6))
+    rows = sample.mapInArrow(table, "toxic int, n_words long, stem array<int>, times array<int>").toArrow() \
+        .combine_chunks()
+    toxic = rows["toxic"].to_numpy().astype(np.float32)
     if not toxic.any():
-        return Model(stems, np.zeros(x.shape[1]) - np.eye(x.shape[1])[-1])
-    return Model(stems, fit_linear(x, label_model(np.column_stack([toxic, votes(counts)]))))
+        return Model(stems, -np.eye(len(stems) + 6)[-1])
+    held = pc.list_value_length(rows["stem"]).to_numpy()
+    counts = np.zeros((len(toxic), len(stems)), np.float32)
+    counts[np.repeat(np.arange(len(toxic)), held), pc.list_flatten(rows["stem"]).to_numpy()] = \
+        pc.list_flatten(rows["times"]).to_numpy()
+    truth = label_model(np.column_stack([toxic, votes(counts)]))
+    return Model(stems, fit_linear(features(counts, rows["n_words"].to_numpy().astype(np.float64)), truth))
 
 
 def score_toxicity(docs: DataFrame, model: Model) -> DataFrame:
