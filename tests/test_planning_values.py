@@ -213,6 +213,15 @@ def test_stored_trip_lists_replace_only_those_written(spark, world):
     assert [(r.vehicle_id, r.distance_km) for r in trip_lists.current_trips(lists, at(30)).collect()] == [(2, 20)]
 
 
+def test_every_element_of_a_list_gives_a_row(spark):
+    bodies = ["[1, null]", '[{"day": "monday", "away_start": "24:00", "distance_km": 12.5}]', "[]", "null", '[{"day": ']
+    lists = spark.createDataFrame([(i, 1, NOW, b) for i, b in enumerate(bodies)], SCHEMAS["trip_lists"])
+    got = [(r.list_id, r.trip_seq, r.start_min, r.distance_km, r.error is None)
+           for r in trip_lists.decode_trip_lists(lists).collect()]
+    assert sorted(got, key=str) == [(0, 0, None, None, True), (0, 1, None, None, True), (1, 0, 1440, 12, True),
+                                    (3, None, None, None, False), (4, None, None, None, False)]
+
+
 def test_missed_charge_needs_a_car_at_home_below_its_target(world):
     got = al.missed_charge_alarm(world.vehicles, world.sites, world.positions, world.charging_processes,
                                  world.plan_state, NOW, "percent").collect()

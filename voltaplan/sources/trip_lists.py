@@ -11,9 +11,9 @@ from voltaplan.functions.columns import format_hhmm, parse_hhmm, ts_lit
 from voltaplan.session import lasting_table
 from voltaplan.sources.keyed import KeyedTable
 
-TRIP_SCHEMA = ("array<struct<day: string, away_start: string, away_end: string, "
-               "distance_km: int, trip_kwh: double, supercharge_kwh: double, "
-               "max_soc_pct: double>>")
+TRIP_SCHEMA = ("struct<day: string, away_start: string, away_end: string, "
+               "distance_km: double, trip_kwh: double, supercharge_kwh: double, "
+               "max_soc_pct: double>")
 
 TRIP_FIELDS = ["day", "away_start", "away_end", "distance_km", "trip_kwh", "supercharge_kwh",
                "max_soc_pct"]
@@ -24,8 +24,12 @@ DECODED_COLUMNS = ["list_id", "vehicle_id", "written_at", "trip_seq", "day", "st
 
 
 def parsed_trips(body: str = "body") -> Column:
-    """The trip array of a stored list, NULL when the body is not a JSON array."""
-    return F.when(F.col(body).rlike(r"^\s*\["), F.from_json(F.col(body), TRIP_SCHEMA))
+    """The trip array of a stored list, NULL when the body is not a JSON array.
+
+    An element that is no trip object stays as a trip without values.
+    """
+    elements = F.when(F.col(body).rlike(r"^\s*\["), F.from_json(F.col(body), "array<string>"))
+    return F.transform(elements, lambda e: F.from_json(e, TRIP_SCHEMA))
 
 
 def decode_trip_lists(trip_lists: DataFrame) -> DataFrame:
@@ -44,7 +48,7 @@ def decode_trip_lists(trip_lists: DataFrame) -> DataFrame:
         t["day"].alias("day"),
         parse_hhmm(t["away_start"]).alias("start_min"),
         parse_hhmm(t["away_end"]).alias("end_min"),
-        t["distance_km"].alias("distance_km"), t["trip_kwh"].alias("trip_kwh"),
+        t["distance_km"].cast("int").alias("distance_km"), t["trip_kwh"].alias("trip_kwh"),
         t["supercharge_kwh"].alias("supercharge_kwh"), t["max_soc_pct"].alias("max_soc_pct"),
         F.when(bad, F.lit("body is not a JSON trip array")).alias("error"))
 
