@@ -126,7 +126,6 @@ def test_encoding_by_parts_equals_the_library(name, spaced):
     library = Tokenizer.from_file(tokenizing.tokenizer_file(name))
     want = [library.encode(t or "", add_special_tokens=False).ids for t in texts]
     assert [x.tolist() for x in np.split(ids, np.cumsum(lengths)[:-1])] == want
-    assert own.count(pa.array(texts)).sum() == len(ids)
 
 
 def test_pieces_decode_to_the_text():

@@ -179,7 +179,7 @@ class PieceEncoder(TextEncoder):
         self._bytes = [p.replace(MARK, " ").encode() for p in vocabulary.pieces]
         for byte, i in enumerate(vocabulary.byte_ids):
             self._bytes[i] = bytes([byte])
-        self._forget()
+        self.forget()
 
     def _encode_whole(self, text: str) -> np.ndarray:
         return self._encode_parts(re.findall(r" *[^ ]+| +", f" {text}"))[0]

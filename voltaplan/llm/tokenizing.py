@@ -58,9 +58,10 @@ class TextEncoder:
         self._bytes = np.zeros(self._tokenizer.get_vocab_size(), np.int64)
         for token, number in self._tokenizer.get_vocab().items():
             self._bytes[number] = len(token)
-        self._forget()
+        self.forget()
 
-    def _forget(self) -> None:
+    def forget(self) -> None:
+        """Drop all remembered parts."""
         self._keys = np.zeros(0, np.uint64)
         self._start = np.zeros(0, np.int64)
         self._length = np.zeros(0, np.int64)
@@ -122,7 +123,7 @@ class TextEncoder:
     def _parts(self, column: pa.Array) -> tuple[W.Words, np.ndarray]:
         """The parts of a column, and where each is remembered."""
         if len(self._keys) > REMEMBERED_PARTS:
-            self._forget()
+            self.forget()
         found = W.scan(column, folded=False, breaks=_SPACE)
         keys = found.hash
         if self._spaced:

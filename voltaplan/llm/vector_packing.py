@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from voltaplan.llm.common import read_table
-from voltaplan.llm.tokenizing import encode_with_end, tokenizer_file
+from voltaplan.llm.tokenizing import encode_with_end, encoder, tokenizer_file
 
 SEQUENCE_TOKENS = 2048
 SEQUENCE_SEGMENTS = 64
@@ -58,6 +58,7 @@ def cut_documents(docs: DataFrame, tokenizer_path: str, end_id: int = END_ID,
                  pa.array(lengths[doc]),
                  pa.array([body[4 * a:4 * b] for a, b in zip(at, at + size)], pa.binary())],
                 names=["doc_id", "start", "length", "doc_tokens", "ids"])
+        encoder(tokenizer_path, False).forget()  # the worker process goes on to other jobs
 
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
         cut, PIECE_SCHEMA)
