@@ -8,7 +8,7 @@ from pyspark.sql import SparkSession
 
 TABLES = ["sites", "vehicles", "positions", "charging_processes", "drives", "tariffs",
           "price_feeds", "solar_feeds", "inverter_feeds", "calendars", "trip_lists",
-          "plan_state"]
+          "plan_state", "plan_costs"]
 
 
 def data_dir(scale: str = "sf0.01") -> str:

@@ -16,6 +16,7 @@ import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from voltaplan import config
 from voltaplan.operators import charging_dp as dp
@@ -122,3 +123,36 @@ def charging_cost_lower_bound(slots: DataFrame) -> DataFrame:
     _ship_by_value()
     return spread_plans(slots.select(*SOLVER_COLUMNS)).groupBy(*PLAN_KEY).applyInPandas(
         lower_bound_group, BOUND_SCHEMA)
+
+
+def unmanaged_charging(slots: DataFrame) -> DataFrame:
+    """Per plan, the cost of charging at full power whenever plugged in, until full.
+
+    The baseline for an optimised plan's saving. Solar energy is used first. Minimum power, floor
+    and start penalty do not apply, and the battery may fall below empty. A plan has one row per
+    slot of its horizon, so its slots fit into one array.
+    """
+    def charge(state, slot):
+        room = F.greatest((slot["ceiling_kwh"] - state["soc"]) / slot["charge_eff"], F.lit(0.0))
+        drawn = F.when(slot["available"] == 1, F.least(slot["max_kwh"], room)).otherwise(F.lit(0.0))
+
+        def add(step):
+            x, solar = step["x"], F.least(step["x"], step["cap"])
+            refund = F.coalesce(slot["solar_refund"], F.lit(0.0))
+            left = state["soc"] + slot["charge_eff"] * x - F.coalesce(slot["trip_kwh"], F.lit(0.0))
+            return F.struct(left.alias("soc"),
+                            (state["drawn"] + x).alias("drawn"), (state["grid"] + x - solar).alias("grid"),
+                            (state["cost"] + slot["price"] * (x - solar) - refund * solar).alias("cost"))
+
+        cap = F.greatest(F.coalesce(slot["solar_cap"], F.lit(0.0)), F.lit(0.0))
+        return F.transform(F.array(F.struct(drawn.alias("x"), cap.alias("cap"))), add)[0]
+
+    columns = ["slot_idx", "price", "available", "solar_cap", "trip_kwh", "ceiling_kwh", "charge_eff",
+               "max_kwh", "solar_refund"]
+    plans = slots.groupBy(*PLAN_KEY).agg(F.sort_array(F.collect_list(F.struct(*columns))).alias("slots"),
+                                         F.first("soc0").alias("soc0"))
+    zero = F.lit(0.0)
+    start = F.struct(F.col("soc0").alias("soc"), zero.alias("drawn"), zero.alias("grid"), zero.alias("cost"))
+    return plans.select(*PLAN_KEY, F.aggregate("slots", start, charge).alias("r")).select(
+        *PLAN_KEY, F.col("r.drawn").alias("drawn_kwh"), F.col("r.grid").alias("grid_kwh"),
+        F.col("r.cost").alias("cost_kr"), F.col("r.soc").alias("end_kwh"))

@@ -195,3 +195,18 @@ def fleet_grid_load(schedule: DataFrame, vehicles: DataFrame, sites: DataFrame)
         F.sum("grid_kwh").alias("grid_kwh"),
         F.count(F.when((F.col("grid_kwh") + F.col("solar_kwh")) > 0, True)).alias("vehicles_charging"))
     return agg.withColumn("peak_kw", F.col("grid_kwh") / config.SLOT_HOURS)
+
+
+def site_grid_load(schedule: DataFrame, vehicles: DataFrame, connections: DataFrame) -> DataFrame:
+    """Planned grid draw per site and slot against the site's connection limit.
+
+    A load exactly at the limit is allowed. Without a known limit, ``headroom_kw`` and
+    ``over_limit`` are NULL.
+    """
+    drawing = (F.col("grid_kwh") + F.col("solar_kwh")) > 0
+    load = schedule.join(vehicles.select("vehicle_id", "site_id"), "vehicle_id").groupBy("site_id", "slot_ts").agg(
+        F.count_if(drawing).alias("vehicles_charging"), F.sum("grid_kwh").alias("grid_kwh"))
+    load = load.withColumn("load_kw", F.col("grid_kwh") / config.SLOT_HOURS)
+    return load.join(connections.select("site_id", "max_kw"), "site_id", "left") \
+        .withColumn("headroom_kw", F.col("max_kw") - F.col("load_kw")) \
+        .withColumn("over_limit", F.col("load_kw") > F.col("max_kw"))

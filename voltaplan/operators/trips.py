@@ -84,6 +84,34 @@ def trip_energy(trips: DataFrame, drives: DataFrame, vehicles: DataFrame) -> Dat
     return t.withColumn("need_kwh", need)
 
 
+def dated_trip_slots(trips: DataFrame, as_of: datetime, slots: int = 7 * 96) -> DataFrame:
+    """Availability and trip energy of every slot, from trips with real start and end instants.
+
+    Unlike weekly matching, this covers trips overnight, over several days and off the slot grid.
+    ``trips`` has ``start_ts``, ``end_ts``, ``need_kwh`` and ``supercharge_kwh``. A trip takes its
+    whole energy in the slot where it starts, and none if it started before the first slot.
+    """
+    origin = F.unix_seconds(floor_slot(ts_lit(as_of)))
+    start, end = F.unix_seconds("start_ts") - origin, F.unix_seconds("end_ts") - origin
+    departs = F.floor(start / config.SLOT_SECONDS)
+    last = F.greatest(F.ceil(end / config.SLOT_SECONDS) - 1, departs)
+    low, high = F.greatest(departs, F.lit(0)), F.least(last, F.lit(slots - 1))
+    touched = trips.withColumn("_departs", departs).withColumn("_away", end > start).withColumn(
+        "slot_idx", F.explode(F.when(low <= high, F.sequence(low, high))))
+    leaves = F.col("slot_idx") == F.col("_departs")
+    per_slot = touched.withColumn("slot_idx", F.col("slot_idx").cast("int")).groupBy("vehicle_id", "slot_idx").agg(
+        F.max(F.col("_away").cast("int")).alias("_blocked"), F.sum(F.when(leaves, F.col("need_kwh"))).alias("trip_kwh"),
+        F.sum(F.when(leaves, F.col("supercharge_kwh"))).alias("supercharge_kwh"))
+    grid = trips.select("vehicle_id").distinct().withColumn(
+        "slot_idx", F.explode(F.sequence(F.lit(0), F.lit(slots - 1))))
+    return grid.join(per_slot, ["vehicle_id", "slot_idx"], "left").select(
+        "vehicle_id", "slot_idx",
+        F.timestamp_seconds(origin + F.col("slot_idx") * config.SLOT_SECONDS).alias("slot_ts"),
+        (1 - F.coalesce("_blocked", F.lit(0))).cast("int").alias("available"),
+        F.coalesce("trip_kwh", F.lit(0.0)).alias("trip_kwh"),
+        F.coalesce("supercharge_kwh", F.lit(0.0)).alias("supercharge_kwh"))
+
+
 def adjust_for_presence(trips: DataFrame, home: DataFrame, as_of: datetime | Column,
                         key: list[str] | None = None) -> DataFrame:
     """Shift today's trip of a vehicle found at home: start after now or end now, the nearer.
@@ -197,6 +225,17 @@ def run_trip_energy(spark: SparkSession, base: str,
     return e.select("vehicle_id", "trip_seq", "kwh_per_km", "need_kwh", "supercharge_kwh")
 
 
+def run_calendar_trip_slots(spark: SparkSession, base: str,
+                            as_of: datetime = config.DEFAULT_AS_OF) -> DataFrame:
+    """When the trips in each vehicle's calendars really take it away, over the coming week."""
+    from voltaplan.operators.calendars import CalendarPipeline, trip_tags
+    t = Tables(prepare(spark), base)
+    trips = CalendarPipeline(t.calendars, as_of).merged().select(
+        "vehicle_id", "start_ts", "end_ts", *trip_tags(F.col("summary"), F.col("description")))
+    trips = trips.filter(F.col("distance_km").isNotNull())
+    return dated_trip_slots(trip_energy(trips, t.drives, t.vehicles), as_of)
+
+
 def run_write_trip_lists(spark: SparkSession, base: str,
                          as_of: datetime = config.DEFAULT_AS_OF) -> DataFrame:
     """Encode each vehicle's current list back to compact JSON and store it."""

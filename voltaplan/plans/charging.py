@@ -149,6 +149,12 @@ def run_charging_cost_lower_bound(spark: SparkSession, base: str,
     return opt.charging_cost_lower_bound(slots)
 
 
+def run_unmanaged_charging_cost(spark: SparkSession, base: str,
+                                as_of: datetime = config.DEFAULT_AS_OF) -> DataFrame:
+    """What each vehicle at home would pay if it simply charged whenever it is plugged in."""
+    return opt.unmanaged_charging(FleetPlanner(Tables(prepare(spark), base), as_of).charging_slots())
+
+
 def run_plan_status(spark: SparkSession, base: str,
                     as_of: datetime = config.DEFAULT_AS_OF) -> DataFrame:
     fp = FleetPlanner(Tables(prepare(spark), base), as_of)

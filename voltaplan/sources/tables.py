@@ -55,6 +55,10 @@ SCHEMAS: dict[str, T.StructType] = {
         ("list_id", L), ("vehicle_id", L), ("written_at", TS), ("body", S)),
     "plan_state": _schema(
         ("vehicle_id", L), ("as_of", TS), ("last_amp", I), ("target_soc", D)),
+    "plan_costs": _schema(
+        ("plan_id", L), ("vehicle_id", L), ("as_of", TS), ("horizon_end", TS), ("planned_kwh", D),
+        ("planned_cost", D)),
+    "site_connections": _schema(("site_id", L), ("max_kw", D)),
 }
 
 
