@@ -271,3 +271,40 @@ def test_word_hashes_do_not_depend_on_place():
     assert found.doc.tolist() == [0, 0, 2, 2, 2]
     assert found.hash[0] == found.hash[3] and found.hash[1] == found.hash[4]
     assert zlib.crc32(found.data.tobytes()) == zlib.crc32(b"Alpha betax  ALPHA\nbeta")
+
+
+def test_boundary_search_is_exact_and_sees_few_rows(spark, monkeypatch):
+    # Made-up keys: even ones, 3000 that lie close together, and one key that outweighs two ranges.
+    near = F.when(F.col("id") % 3 == 0, F.col("id")).when(F.col("id") % 3 == 1, F.lit(1 << 40)).otherwise(
+        F.xxhash64("id"))
+    df = spark.range(9000).select(sharding.order_key(near, F.when(F.col("id") % 3 != 1, F.lit(0)).otherwise(
+        F.floor(F.col("id") / 6))).alias("key"), (F.col("id") % 50 + 1).alias("size"))
+    rows = sorted((r["key"], r["size"]) for r in df.collect())
+    seen, count_below = [], sharding.count_below
+
+    def watched(keys, prefixes, digits):
+        cells = count_below(keys, prefixes, digits)
+        seen.append((digits, len(prefixes), sum(map(len, cells.values()))))
+        return cells
+
+    monkeypatch.setattr(sharding, "count_below", watched)
+    count = 200
+    ranges = sharding.plan_ranges(df, count)
+    total = sum(size for _, size in rows)
+    for cut, below, size in zip(ranges.cuts, ranges.rows_below, ranges.bytes_below):
+        under = [s for k, s in rows if k < cut]
+        assert (len(under), sum(under)) == (below, size)
+    # Every wanted boundary is met as closely as the tolerance or one key's own size allows.
+    heaviest = 2 * 50
+    assert all(min(abs(size - total * j / count) for size in ranges.bytes_below) <= heaviest for j in range(1, count))
+    assert all(found <= 16 * prefixes for digits, prefixes, found in seen if digits == 1)
+    assert all(prefixes < count for _, prefixes, _ in seen) and len(seen) <= 12
+
+
+def test_neighbours_follow_descending_ids(spark):
+    docs = prepare_text(spark).createDataFrame(
+        [(i * 7 - 20, text(i, 30)) for i in range(40)], "doc_id long, text string")
+    rows, window, own = fingerprints.with_neighbour(docs, "doc_id", "text")
+    got = {r["doc_id"]: r["next"] for r in rows.withColumn("next", F.lead("doc_id").over(window)).filter(own).collect()}
+    ids = sorted(got, reverse=True)
+    assert got == dict(zip(ids, ids[1:] + ids[:1])) and len(ids) == 40

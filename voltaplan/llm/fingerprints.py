@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from voltaplan.llm.common import free_name, read_table
-from voltaplan.llm.sharding import order_key, plan_ranges
+from voltaplan.llm.sharding import keep_keys, order_key, plan_ranges
 
 SIZE = 128
 WIDTH = 5
@@ -94,13 +94,13 @@ def with_neighbour(df: DataFrame, id_column: str, text_column: str) -> tuple[Dat
     of ids also holds the first rows of the range after it. A null id sorts last.
     """
     order = F.coalesce(F.col(id_column).cast("long"), F.lit(-(1 << 63)))
-    sizes = df.select(order.alias("id"), order_key(order).alias("key"),
-                      (F.octet_length(F.coalesce(text_column, F.lit(""))) + 1).cast("long").alias("size"))
+    sizes = keep_keys(df.select(order_key(order).alias("key"), (F.octet_length(F.coalesce(
+        text_column, F.lit(""))) + 1).cast("long").alias("size")))
     total = sizes.agg(F.sum("size")).first()[0] or 0
     ranges = plan_ranges(sizes, max(1, min(MOST_RANGES, -(-total // RANGE_BYTES))), 0.1)
     place, borrowed, tie = (free_name(df, n) for n in ("id_range", "borrowed", "tie"))
-    tops = {r["place"]: r["id"] for r in sizes.groupBy(ranges.index(F.col("key")).alias("place"))
-            .agg(F.max("id").alias("id")).collect()}
+    tops = {r["place"]: int(r["key"], 16) - (1 << 63) for r in sizes.groupBy(
+        ranges.index(F.col("key")).alias("place")).agg(F.max("key").alias("key")).collect()}
     filled = sorted(tops)
     after = {tops[p]: q for p, q in zip(filled, filled[1:] + filled[:1])}
     own = F.struct(ranges.index(order_key(order)).alias(place), F.lit(False).alias(borrowed))

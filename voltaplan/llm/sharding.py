@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from bisect import bisect_right
 from dataclasses import dataclass
+from os.path import commonprefix
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -24,7 +25,7 @@ TOLERANCE = 0.002
 RANGE_BYTES = 16 << 20
 MOST_RANGES = 1 << 14
 
-_DIGITS = 3  # hexadecimal digits by which boundaries are refined
+_DIGITS = 3  # hexadecimal digits of the first probes, which all boundaries share
 _AFTER = "g"  # sorts after every digit
 
 
@@ -61,50 +62,72 @@ class Ranges:
                 + F.greatest(passed, F.lit(0)))
 
 
+def count_below(keys: DataFrame, prefixes: list[str], digits: int) -> dict[str, list]:
+    """Exact bytes and rows between probes: each prefix is probed at every value of its next digits.
+
+    Returns each prefix's filled cells in key order, with their smallest and largest key.
+    """
+    cell = F.lit(None).cast("string")
+    for length in {len(p) for p in prefixes}:
+        inside = F.substring("key", 1, length).isin([p for p in prefixes if len(p) == length])
+        cell = F.when(inside, F.substring("key", 1, length + digits)).otherwise(cell)
+    cells: dict[str, list] = {p: [] for p in prefixes}
+    counted = keys.withColumn("cell", cell).filter(F.col("cell").isNotNull()).groupBy("cell").agg(
+        F.sum("size").alias("size"), F.count("*").alias("rows"), F.min("key").alias("first"),
+        F.max("key").alias("last"))
+    for row in sorted(counted.collect(), key=lambda r: r["cell"]):
+        cells[row["cell"][:-digits]].append(row)
+    return cells
+
+
 def plan_ranges(keys: DataFrame, count: int, tolerance: float = TOLERANCE) -> Ranges:
     """Cut the rows of ``keys`` (``key``, ``size``) into ``count`` key ranges of near equal size.
 
-    The driver sees one row per key prefix looked at: at most 4096 for each boundary that is
-    still open. Rows with equal keys stay in one range.
+    After 4096 probes for all boundaries together, each boundary that is still open gets 16 new
+    probes a round, between the two that enclose it. So the driver sees a number of rows that
+    grows with ``count`` alone. Probes skip the digits that all keys between them share, which
+    keeps the rounds few where many keys are close. Rows with equal keys stay in one range.
     """
     first = keys.agg(F.min("key").alias("a"), F.max("key").alias("z"),
                      F.sum("size").alias("size")).first()
     if first["a"] is None or first["a"] == first["z"] or count < 2:
         return Ranges(0, [], [], [])
     length, total = len(first["a"]), first["size"]
-    skip = next(i for i in range(length) if first["a"][i] != first["z"][i])
-    skip = min(skip, length - _DIGITS)
+    skip = min(len(commonprefix([first["a"], first["z"]])), length - _DIGITS)
     slack = tolerance * total / count
-    # prefix -> bytes below it, rows below it, boundaries wanted inside
+    # prefix -> bytes below it, rows below it, boundaries wanted inside, in ascending order
     open_ = {first["a"][:skip]: (0, 0, [total * j / count for j in range(1, count)])}
     found: dict[str, tuple[int, int]] = {}
-    depth = skip
+    digits = _DIGITS
     while open_:
-        deeper = min(length, depth + _DIGITS)
-        parent = F.substring("key", 1, depth) if depth else F.lit("")
-        cells: dict[str, list] = {}
-        for row in (keys.filter(parent.isin(list(open_))).groupBy(
-                F.substring("key", 1, deeper).alias("cell")).agg(
-                F.sum("size").alias("size"), F.count("*").alias("rows")).collect()):
-            cells.setdefault(row["cell"][:depth], []).append(row)
+        cells = count_below(keys, list(open_), digits)
         still: dict[str, tuple[int, int, list[float]]] = {}
         for prefix, (bytes_, rows, wanted) in open_.items():
-            for cell in sorted(cells[prefix], key=lambda r: r["cell"]):
-                upto, name = bytes_ + cell["size"], cell["cell"]
-                for target in [t for t in wanted if bytes_ <= t < upto]:
-                    near = min(target - bytes_, upto - target)
-                    if near > slack and deeper < length:
-                        still.setdefault(name, (bytes_, rows, []))[2].append(target)
+            done = 0
+            for cell in cells[prefix]:
+                upto = bytes_ + cell["size"]
+                while done < len(wanted) and wanted[done] < upto:
+                    target, done = wanted[done], done + 1
+                    if min(target - bytes_, upto - target) > slack and cell["first"] != cell["last"]:
+                        inner = commonprefix([cell["first"], cell["last"]])
+                        still.setdefault(inner, (bytes_, rows, []))[2].append(target)
                     elif target - bytes_ <= upto - target:
-                        found[name] = (rows, bytes_)
+                        found[cell["cell"]] = (rows, bytes_)
                     else:
-                        found[name + _AFTER] = (rows + cell["rows"], upto)
+                        found[cell["cell"] + _AFTER] = (rows + cell["rows"], upto)
                 bytes_, rows = upto, rows + cell["rows"]
-        open_, depth = still, deeper
+        open_, digits = still, 1
     cuts = sorted(found)
     return Ranges(skip, cuts, [found[c][0] for c in cuts], [found[c][1] for c in cuts])
 
 
+def keep_keys(keys: DataFrame) -> DataFrame:
+    """The columns ``key`` and ``size`` as a written table, so that no round of probes reads the texts again."""
+    path = f"{new_run_dir(keys.sparkSession, 'shard-keys')}/keys"
+    keys.select("key", F.coalesce("size", F.lit(0)).alias("size")).write.parquet(path)
+    return keys.sparkSession.read.parquet(path)
+
+
 def shard_by_size(df: DataFrame, key: Column, size: Column, shards: int = SHARDS,
                   tolerance: float = TOLERANCE) -> DataFrame:
     """Deal the rows of ``df`` into ``shards`` key ranges of near equal total size.
@@ -117,9 +140,7 @@ def shard_by_size(df: DataFrame, key: Column, size: Column, shards: int = SHARDS
     df = df.drop("shard", "slot")
     name, place = free_name(df, "order_key"), free_name(df, "key_range")
     keyed = df.withColumn(name, key)
-    kept = f"{new_run_dir(df.sparkSession, 'shard-keys')}/keys"
-    keyed.select(F.col(name).alias("key"), F.coalesce(size, F.lit(0)).alias("size")).write.parquet(kept)
-    keys = df.sparkSession.read.parquet(kept)
+    keys = keep_keys(keyed.select(F.col(name).alias("key"), size.alias("size")))
     total = keys.agg(F.sum("size")).first()[0] or 0
     parts = max(1, min(MOST_RANGES // shards, -(-total // (shards * RANGE_BYTES))))
     ranges = plan_ranges(keys, shards * parts, tolerance)
