@@ -128,6 +128,20 @@ def test_encoding_by_parts_equals_the_library(name, spaced):
     assert [x.tolist() for x in np.split(ids, np.cumsum(lengths)[:-1])] == want
 
 
+@pytest.mark.parametrize("name,spaced,most", [("byte_bpe_50k.json", True, 40), ("word_bpe_49k.json", False, 20)])
+def test_signs_and_case_do_not_make_new_parts(name, spaced, most):
+    from tokenizers import Tokenizer
+
+    words = ["zorgle", "Zorgle", "zorgl\u00e9", "\u0130x", "vam's"]  # made up for the test
+    texts = [" ".join(f"{a}{w}{b}" for w in words for b in ",.;:!?") for a in ("", "(", "x\n")]
+    own = tokenizing.TextEncoder(tokenizing.tokenizer_file(name), spaced)
+    ids, lengths = own.encode(pa.array(texts))
+    library = Tokenizer.from_file(tokenizing.tokenizer_file(name))
+    assert [x.tolist() for x in np.split(ids, np.cumsum(lengths)[:-1])] == [
+        library.encode(t, add_special_tokens=False).ids for t in texts]
+    assert len(own._keys) <= most
+
+
 def test_pieces_decode_to_the_text():
     own = sentence_pieces.piece_encoder(tokenizing.tokenizer_file("piece_bpe_32k.model"))
     texts = ["a  b", " lead", "tail ", "日本語 ☃ 🦙", "x\n y", text(7, 50)]

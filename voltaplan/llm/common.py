@@ -14,8 +14,12 @@ ARROW_BYTES = 8 << 20
 
 
 def prepare_text(spark: SparkSession) -> SparkSession:
-    """Session settings of every text job: UTC, adaptive execution, small Arrow batches."""
+    """Session settings of every text job: UTC, adaptive execution, small Arrow batches.
+
+    The jobs write each step before the next reads it, so shuffle files can go when a step ends.
+    """
     prepare(spark)
+    spark.conf.set("spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true")
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(ARROW_ROWS))
     spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(ARROW_BYTES))
     return spark

@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-WINDOW_BYTES = 1 << 20
+WINDOW_BYTES = 1 << 18
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 WHITE = np.zeros(256, bool)
 WHITE[[32, 9, 10, 11, 12, 13]] = True
@@ -78,14 +78,15 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return body, at - at[0]
 
 
-def scan(column: pa.Array, folded: bool = True, breaks: np.ndarray = WHITE) -> Words:
+def scan(column: pa.Array, folded: bool = True, breaks: np.ndarray = WHITE, cuts=None) -> Words:
     """Find and hash every word of a text column.
 
-    ``folded`` ignores the case of A-Z, and ``breaks`` says which bytes part words.
+    ``folded`` ignores the case of A-Z, and ``breaks`` says which bytes part words. ``cuts`` gives,
+    for the bytes of all texts, where else a word ends: one flag before each byte and one at the end.
     """
     data, offsets = text_bytes(column)
     n = len(data)
-    new_text = np.zeros(n + 1, bool)
+    new_text = np.zeros(n + 1, bool) if cuts is None else cuts(data)
     new_text[offsets] = True
     parts = []
     low = 0
