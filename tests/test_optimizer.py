@@ -1,4 +1,6 @@
 import itertools
+import time
+import tracemalloc
 
 import numpy as np
 import pandas as pd
@@ -168,3 +170,23 @@ def test_leaving_out_hopeless_pieces_keeps_the_optimum_of_a_day(seed):
         assert got.status == want.status == "optimal"
         assert dp.violations(inp, got.grid, got.solar) <= 1e-6
         assert abs(got.objective - want.objective) <= 1e-8
+
+
+def test_a_week_takes_little_time_and_memory():
+    # 672 slots, with hourly prices, a trip a day and made-up solar energy at noon.
+    h = np.arange(672)
+    rng = np.random.default_rng(7)
+    inp = dp.PlanInput(
+        price=np.repeat(np.round(rng.uniform(0.2, 2.5, 168), 4), 4), available=((h % 96 < 32) | (h % 96 > 68)).astype(float),
+        solar_cap=np.where(abs(h % 96 - 50) < 24, 0.3, 0.0), trip=np.where(h % 96 == 32, 9.0, 0.0),
+        floor=np.full(672, 8.0), ceiling=np.full(672, 60.0), soc0=30.0, charge_eff=0.91,
+        min_kwh=1.0, max_kwh=2.75, refund=0.6, start_penalty=PENALTY)
+    began = time.process_time()
+    got = dp.solve(inp)
+    assert time.process_time() - began < 0.8
+    assert got.status == "optimal" and dp.violations(inp, got.grid, got.solar) <= 1e-6
+    tracemalloc.start()
+    dp.solve(inp)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 20e6

@@ -25,13 +25,17 @@ any energy after any slot. A quick search that keeps few pieces first finds a
 good schedule; the exact pass then leaves out only pieces that cannot beat it,
 because their value plus the relaxed cost to go is higher.
 
-These kernels work on one plan's NumPy arrays; Spark runs them for every plan
-in parallel through ``applyInPandas``.
+A value function rarely has more than ten pieces, so the pieces are plain tuples in sorted
+lists: array operations would cost far more to start than to run. Spark runs these kernels
+for every plan in parallel through ``applyInPandas``.
 """
 
 from __future__ import annotations
 
+from bisect import bisect_left, bisect_right
 from dataclasses import dataclass
+from itertools import accumulate
+from operator import mul
 
 import numpy as np
 
@@ -66,26 +70,15 @@ class PlanResult:
 
 # ---------------------------------------------------------------- slot cost
 
-def slot_cost(price: float, refund: float, cap: float):
+def cost_of(x: float, price: float, refund: float, cap: float) -> float:
     """Cost of drawing x kWh: solar first at -refund when cheaper than grid, then grid."""
-    solar_first = price + refund > 0 and cap > 0
-
-    def cost(x):
-        x = np.asarray(x, dtype=float)
-        if solar_first:
-            return price * x - (price + refund) * np.minimum(x, cap)
-        return price * x
-
-    def split(x: float):
-        s = min(x, cap) if solar_first else 0.0
-        return x - s, s
-    return cost, split, solar_first
+    return price * x - ((price + refund) * min(x, cap) if price + refund > 0 and cap > 0 else 0.0)
 
 
 def cost_pieces(price: float, refund: float, cap: float, lo: float, hi: float, eff: float):
     """Slopes and lengths, in stored energy, of the slot cost on drawn [lo, hi]."""
-    cost, _, solar_first = slot_cost(price, refund, cap)
-    start = float(cost(lo))
+    solar_first = price + refund > 0 and cap > 0
+    start = cost_of(lo, price, refund, cap)
     pieces = []
     if solar_first and cap > lo:
         cut = min(cap, hi)
@@ -99,152 +92,116 @@ def cost_pieces(price: float, refund: float, cap: float, lo: float, hi: float, e
 
 
 # ---------------------------------------------------------------- piecewise-linear sets
-# A function is an (n, 4) array of closed segments [x0, x1, y0, y1]; its value at x is
-# the minimum over segments containing x (points allowed, x0 == x1).
+# A function is a list of closed segments (x0, x1, y, slope) with y the value at x0, sorted by
+# x0; its value at x is the minimum over segments containing x (points allowed, x0 == x1).
 
-def _slopes(S):
-    w = S[:, 1] - S[:, 0]
-    return np.where(w > EPS, (S[:, 3] - S[:, 2]) / np.where(w > EPS, w, 1.0), 0.0)
+def evaluate(S, x: float, tolerance: float = 1e-7) -> float:
+    best = INF
+    for x0, x1, y, k in S:
+        if x0 - tolerance <= x <= x1 + tolerance:
+            v = y + k * (min(max(x, x0), x1) - x0)
+            if v < best:
+                best = v
+    return best
 
 
-def evaluate(S, x: float) -> float:
-    if S is None or len(S) == 0:
-        return INF
-    inside = (S[:, 0] <= x + 1e-7) & (S[:, 1] >= x - 1e-7)
-    if not inside.any():
-        return INF
-    k = _slopes(S)
-    v = S[:, 2] + k * (np.clip(x, S[:, 0], S[:, 1]) - S[:, 0])
-    return float(np.min(np.where(inside, v, INF)))
+def clip(S, lo: float, hi: float, shift: float = 0.0):
+    """``S`` with every energy moved by ``shift``, within the bounds."""
+    out = []
+    for x0, x1, y, k in S:
+        x0 += shift
+        a, b = max(x0, lo), min(x1 + shift, hi)
+        if a <= b + EPS:
+            out.append((a, max(a, b), y + k * (a - x0), k))
+    return out
 
 
-def clip(S, lo: float, hi: float):
-    if len(S) == 0:
-        return S
-    k = _slopes(S)
-    a = np.maximum(S[:, 0], lo)
-    b = np.minimum(S[:, 1], hi)
-    keep = a <= b + EPS
-    a, b = a[keep], np.maximum(b[keep], a[keep])
-    x0, y0, kk = S[keep, 0], S[keep, 2], k[keep]
-    return np.column_stack([a, b, y0 + kk * (a - x0), y0 + kk * (b - x0)])
-
-
-def envelope(S):
-    """Lower envelope of closed segments as non-overlapping segments (plus lower points)."""
-    if len(S) <= 1:
-        return S
-    x0, x1, y0 = S[:, 0], S[:, 1], S[:, 2]
-    k = _slopes(S)
-    w = x1 - x0
-    B = np.unique(np.concatenate([x0, x1]))
-    B = B[np.concatenate([[True], np.diff(B) > EPS])]
-    while True:  # every pass adds crossings of the given lines, of which there are finitely many
-        if len(B) < 2:
-            break
-        l, r = B[:-1], B[1:]
-        cov = (x0[None, :] <= l[:, None] + EPS) & (x1[None, :] >= r[:, None] - EPS) & (w[None, :] > EPS)
-        vl = np.where(cov, y0[None, :] + k[None, :] * (l[:, None] - x0[None, :]), INF)
-        vr = np.where(cov, y0[None, :] + k[None, :] * (r[:, None] - x0[None, :]), INF)
-        ml, mr = vl.min(axis=1), vr.min(axis=1)
-        jl = np.argmin(np.where(vl <= ml[:, None] + EPS, k[None, :], INF), axis=1)
-        jr = np.argmax(np.where(vr <= mr[:, None] + EPS, k[None, :], -INF), axis=1)
-        active = np.isfinite(ml)
-        diff = active & (jl != jr) & (np.abs(k[jl] - k[jr]) > 1e-12)
-        if not diff.any():
-            break
-        a, b = jl[diff], jr[diff]
-        xs = ((y0[b] - k[b] * x0[b]) - (y0[a] - k[a] * x0[a])) / (k[a] - k[b])
-        ok = (xs > l[diff] + EPS) & (xs < r[diff] - EPS)
-        if not ok.any():
-            break
-        before = len(B)
-        B = np.unique(np.concatenate([B, xs[ok]]))
-        B = B[np.concatenate([[True], np.diff(B) > EPS])]
-        if len(B) == before:
-            break
+def _append(out, segment, a: float, b: float) -> None:
+    """Add ``segment`` on [a, b] to ``out``, joined to the last one if it goes on in a line."""
+    if b - a <= EPS:
+        return
+    x0, _, y, k = segment
+    y += k * (a - x0)
+    if out:
+        p0, p1, py, pk = out[-1]
+        if abs(pk - k) <= 1e-12 and a - p1 <= EPS and p1 - p0 > EPS and abs(py + pk * (a - p0) - y) <= 1e-9:
+            out[-1] = (p0, b, py, pk)
+            return
+    out.append((a, b, y, k))
+
+
+def lower(F, G):
+    """Lower envelope of two functions."""
+    if not F or not G:
+        return F or G
+    points = [s for s in F if s[1] - s[0] <= EPS] + [s for s in G if s[1] - s[0] <= EPS]
+    if points:
+        F, G = ([s for s in S if s[1] - s[0] > EPS] for S in (F, G))
     out = []
-    if len(B) >= 2:
-        l, r = B[:-1], B[1:]
-        cov = (x0[None, :] <= l[:, None] + EPS) & (x1[None, :] >= r[:, None] - EPS) & (w[None, :] > EPS)
-        vl = np.where(cov, y0[None, :] + k[None, :] * (l[:, None] - x0[None, :]), INF)
-        ml = vl.min(axis=1)
-        j = np.argmin(np.where(vl <= ml[:, None] + EPS, k[None, :], INF), axis=1)
-        act = np.isfinite(ml)
-        seg = np.column_stack([l, r, ml, ml + k[j] * (r - l)])[act]
-        left_val = np.full(len(B), INF)
-        right_val = np.full(len(B), INF)
-        left_val[1:][act] = seg[:, 3]
-        right_val[:-1][act] = seg[:, 2]
-        out.append(seg)
-    else:
-        left_val = np.full(len(B), INF)
-        right_val = np.full(len(B), INF)
-    # isolated points lower than the neighbouring pieces
-    covp = (x0[None, :] <= B[:, None] + EPS) & (x1[None, :] >= B[:, None] - EPS)
-    vp = np.where(covp, y0[None, :] + k[None, :] * (np.clip(B[:, None], x0[None, :], x1[None, :]) - x0[None, :]), INF)
-    pv = vp.min(axis=1)
-    lower = np.isfinite(pv) & (pv < np.minimum(left_val, right_val) - EPS)
-    if lower.any():
-        out.append(np.column_stack([B[lower], B[lower], pv[lower], pv[lower]]))
-    if not out:
-        return np.zeros((0, 4))
-    res = np.vstack(out)
-    res = res[np.lexsort((res[:, 1], res[:, 0]))]
-    return _merge(res)
-
-
-def _merge(S):
-    """Join consecutive collinear, continuous segments."""
-    if len(S) <= 1:
-        return S
-    k = _slopes(S)
-    pt = (S[:, 1] - S[:, 0]) <= EPS
-    joinable = ((np.abs(S[1:, 0] - S[:-1, 1]) <= EPS) & (np.abs(S[1:, 2] - S[:-1, 3]) <= 1e-9)
-                & (np.abs(k[1:] - k[:-1]) <= 1e-9) & ~pt[1:] & ~pt[:-1])
-    if not joinable.any():
-        return S
-    group = np.concatenate([[0], np.cumsum(~joinable)])
-    first = np.concatenate([[True], ~joinable])
-    last = np.concatenate([~joinable, [True]])
-    return np.column_stack([S[first, 0], S[last, 1], S[first, 2], S[last, 3]])[
-        np.argsort(group[first], kind="stable")]
+    i, j, x = 0, 0, -INF
+    while i < len(F) and j < len(G):
+        f, g = F[i], G[j]
+        f0, g0 = max(f[0], x), max(g[0], x)
+        if f0 + EPS < g0:
+            x = min(f[1], g0)
+            _append(out, f, f0, x)
+        elif g0 + EPS < f0:
+            x = min(g[1], f0)
+            _append(out, g, g0, x)
+        else:
+            a, x = max(f0, g0), min(f[1], g[1])
+            if x - a > EPS:
+                left = f[2] + f[3] * (a - f[0]) - g[2] - g[3] * (a - g[0])
+                right = f[2] + f[3] * (x - f[0]) - g[2] - g[3] * (x - g[0])
+                if left <= 0 and right <= 0:
+                    _append(out, f, a, x)
+                elif left >= 0 and right >= 0:
+                    _append(out, g, a, x)
+                else:
+                    first, second = (f, g) if left < 0 else (g, f)
+                    cross = a + (x - a) * left / (left - right)
+                    if cross - a <= EPS:
+                        cross = a
+                    elif x - cross <= EPS:
+                        cross = x
+                    _append(out, first, a, cross)
+                    _append(out, second, cross, x)
+        i += f[1] <= x + EPS
+        j += g[1] <= x + EPS
+    for s in F[i:] or G[j:]:
+        _append(out, s, max(s[0], x), s[1])
+    if points:
+        for s in points:
+            if s[2] < evaluate(out, s[0], EPS) - EPS:
+                out.append(s)
+        out.sort()
+    return out
 
 
 def convolve(S, start: float, pieces, shift: float):
-    """Each segment of S plus a convex cost (start value, sorted slope pieces) on stored energy.
+    """``S`` plus a convex cost (start value, sorted slope pieces) on stored energy.
 
-    ``shift`` is added to every energy (stored minimum minus the trip debit).
+    ``shift`` is added to every energy (stored minimum minus the trip debit). Segments that
+    together are convex take the cost as one function, by merging slopes.
     """
-    if len(S) == 0:
-        return S
-    k = _slopes(S)
-    w = S[:, 1] - S[:, 0]
-    n = len(S)
-    m = len(pieces)
-    slopes = np.empty((n, m + 1))
-    lens = np.empty((n, m + 1))
-    slopes[:, 0], lens[:, 0] = k, w
-    for i, (s, ln) in enumerate(pieces):
-        slopes[:, i + 1], lens[:, i + 1] = s, ln
-    order = np.argsort(slopes, axis=1, kind="stable")
-    slopes = np.take_along_axis(slopes, order, axis=1)
-    lens = np.take_along_axis(lens, order, axis=1)
-    xs = S[:, 0] + shift
-    ys = S[:, 2] + start
-    segs = []
-    for i in range(m + 1):
-        ln, sl = lens[:, i], slopes[:, i]
-        nx, ny = xs + ln, ys + sl * ln
-        keep = ln > EPS
-        segs.append(np.column_stack([xs, nx, ys, ny])[keep])
-        xs, ys = nx, ny
-    out = np.vstack(segs) if segs else np.zeros((0, 4))
-    degenerate = lens.sum(axis=1) <= EPS
-    if degenerate.any():
-        base = S[degenerate]
-        out = np.vstack([out, np.column_stack([base[:, 0] + shift, base[:, 0] + shift,
-                                               base[:, 2] + start, base[:, 2] + start])])
+    out, i = [], 0
+    while i < len(S):
+        x, end, y, k = S[i]
+        slopes = [(k, end - x)]
+        value = y + k * (end - x)
+        i += 1
+        while i < len(S) and S[i][3] >= k and abs(S[i][0] - end) <= EPS and abs(S[i][2] - value) <= EPS:
+            _, after, _, k = S[i]
+            slopes.append((k, after - end))
+            value, end = value + k * (after - end), after
+            i += 1
+        x, y = x + shift, y + start
+        run = []
+        for k, length in sorted(slopes + pieces):
+            if length > EPS:
+                run.append((x, x + length, y, k))
+                x, y = x + length, y + k * length
+        out = lower(out, run or [(x, x, y, 0.0)])
     return out
 
 
@@ -266,7 +223,7 @@ def solve(inp: PlanInput) -> PlanResult:
     to_go = cost_to_go(inp)
     if to_go is None:
         return PlanResult("infeasible", None, None, None)
-    bound = float(np.interp(inp.soc0, *to_go[0]))
+    bound = relaxed(to_go[0], inp.soc0)
     best = None
     for few in QUICK_PIECES:
         best = search(inp, to_go, INF, few)
@@ -280,19 +237,30 @@ def solve(inp: PlanInput) -> PlanResult:
     return search(inp, to_go, INF if best.grid is None else best.objective)
 
 
+def relaxed(to_go, x: float) -> float:
+    """The relaxed cost to go from energy ``x``; beyond its ends, that of the end."""
+    xs, ys, slopes = to_go
+    if x <= xs[0]:
+        return ys[0]
+    if x >= xs[-1]:
+        return ys[-1]
+    i = bisect_right(xs, x) - 1
+    return ys[i] + slopes[i] * (x - xs[i])
+
+
 def within(S, to_go, limit: float):
     """The pieces of ``S`` on which value plus relaxed cost to go can be at most ``limit``."""
-    if len(S) == 0 or limit == INF:
+    if limit == INF:
         return S
-    xs, ys = to_go
-    k = _slopes(S)
-    # The sum is convex on a piece: its minimum is where the cost to go falls as the piece rises.
-    if len(xs) > 1:
-        turn = xs[np.searchsorted(np.diff(ys) / np.diff(xs), -k)]
-    else:
-        turn = np.full(len(S), xs[0])
-    at = np.clip(turn, S[:, 0], S[:, 1])
-    return S[S[:, 2] + k * (at - S[:, 0]) + np.interp(at, xs, ys) <= limit + SURE]
+    xs, _, slopes = to_go
+    out = []
+    for s in S:
+        x0, x1, y, k = s
+        # The sum is convex on a piece: its minimum is where the cost to go falls as the piece rises.
+        at = min(max(xs[bisect_left(slopes, -k)], x0), x1)
+        if y + k * (at - x0) + relaxed(to_go, at) <= limit + SURE:
+            out.append(s)
+    return out
 
 
 def search(inp: PlanInput, to_go, limit: float, max_pieces: int | None = None) -> PlanResult:
@@ -302,30 +270,22 @@ def search(inp: PlanInput, to_go, limit: float, max_pieces: int | None = None) -
     left any out, the status is ``limit_reached`` and the schedule need not be the cheapest.
     """
     H = len(inp.price)
-    e = float(inp.charge_eff)
-    init = np.array([[inp.soc0, inp.soc0, 0.0, 0.0]])
-    off, on = init, np.zeros((0, 4))
+    e, least, most = float(inp.charge_eff), float(inp.min_kwh), float(inp.max_kwh)
+    refund, penalty = float(inp.refund), float(inp.start_penalty)
+    price, trip, floor, ceiling, caps = (np.asarray(x, float).tolist() for x in (
+        inp.price, inp.trip, inp.floor, inp.ceiling, np.maximum(inp.solar_cap, 0.0)))
+    init = [(float(inp.soc0), float(inp.soc0), 0.0, 0.0)]
+    off, on = init, []
     history = []
     pruned = False
     peak = 1
     for h in range(H):
-        d = float(inp.trip[h])
-        lo, hi = float(inp.floor[h]), float(inp.ceiling[h])
-        shift_d = np.array([-d, -d, 0.0, 0.0])
-        if len(on):
-            new_off = clip(envelope(np.vstack([off, on]) + shift_d), lo, hi)
-        else:
-            new_off = clip(off + shift_d, lo, hi)  # a shifted envelope is still one
+        d, lo, hi = trip[h], floor[h], ceiling[h]
+        new_off, new_on = clip(lower(off, on), lo, hi, -d), []
         if can_charge(inp, h):
-            cap = max(float(inp.solar_cap[h]), 0.0)
-            start, pieces = cost_pieces(float(inp.price[h]), float(inp.refund), cap,
-                                        float(inp.min_kwh), float(inp.max_kwh), e)
-            shift = inp.min_kwh * e - d
-            cand = [convolve(on, start, pieces, shift),
-                    convolve(off, start + inp.start_penalty, pieces, shift)]
-            new_on = clip(envelope(np.vstack(cand)), lo, hi)
-        else:
-            new_on = np.zeros((0, 4))
+            start, pieces = cost_pieces(price[h], refund, caps[h], least, most, e)
+            before = lower(on, [(x0, x1, y + penalty, k) for x0, x1, y, k in off])
+            new_on = clip(convolve(before, start, pieces, least * e - d), lo, hi)
         new_off, new_on = (within(S, to_go[h + 1], limit) for S in (new_off, new_on))
         if max_pieces is not None and max(len(new_off), len(new_on)) > max_pieces:
             pruned = True
@@ -333,53 +293,37 @@ def search(inp: PlanInput, to_go, limit: float, max_pieces: int | None = None) -
         off, on = new_off, new_on
         peak = max(peak, len(off) + len(on))
         history.append((off, on))
-        if len(off) == 0 and len(on) == 0:
+        if not off and not on:
             # after pruning, an empty state set no longer proves infeasibility
             return PlanResult("limit_reached" if pruned else "infeasible", None, None, None, peak)
     # cheapest end state
-    best = (INF, None, None)
-    for state, S in ((0, off), (1, on)):
-        if len(S):
-            v = np.minimum(S[:, 2], S[:, 3])
-            i = int(np.argmin(v))
-            x = S[i, 0] if S[i, 2] <= S[i, 3] else S[i, 1]
-            if v[i] < best[0]:
-                best = (float(v[i]), float(x), state)
-    value, s, state = best
+    value, s, state = min((v, x, state) for state, S in ((0, off), (1, on)) for x0, x1, y, k in S
+                          for v, x in ((y, x0), (y + k * (x1 - x0), x1)))
     grid = np.zeros(H)
     solar = np.zeros(H)
     for h in range(H - 1, -1, -1):
-        d = float(inp.trip[h])
-        prev = history[h - 1] if h > 0 else (init, np.zeros((0, 4)))
+        d = trip[h]
+        prev = history[h - 1] if h > 0 else (init, [])
         if state == 0:
-            sp = s + d
-            v0, v1 = evaluate(prev[0], sp), evaluate(prev[1], sp)
-            state = 0 if v0 <= v1 else 1
-            s = sp
+            s += d
+            state = 0 if evaluate(prev[0], s) <= evaluate(prev[1], s) else 1
             continue
-        cap = max(float(inp.solar_cap[h]), 0.0)
-        cost, split, _ = slot_cost(float(inp.price[h]), float(inp.refund), cap)
-        best_c = (INF, None, None)
-        for pstate, P in ((0, prev[0]), (1, prev[1])):
-            if len(P) == 0:
-                continue
-            pen = inp.start_penalty if pstate == 0 else 0.0
-            cands = [inp.min_kwh, inp.max_kwh, min(max(cap, inp.min_kwh), inp.max_kwh)]
-            bps = np.concatenate([P[:, 0], P[:, 1]])
-            xs = (s + d - bps) / e
-            cands = np.concatenate([np.array(cands), xs])
-            cands = cands[(cands >= inp.min_kwh - 1e-9) & (cands <= inp.max_kwh + 1e-9)]
-            cands = np.clip(cands, inp.min_kwh, inp.max_kwh)
-            for x in np.unique(cands):
-                tot = evaluate(P, s + d - e * x) + float(cost(x)) + pen
-                if tot < best_c[0] - 1e-12:
-                    best_c = (tot, float(x), pstate)
-        _, x, pstate = best_c
+        cap = caps[h]
+        best, x, pstate = INF, None, None
+        for old, P in enumerate(prev):
+            draws = {least, most, min(max(cap, least), most)}
+            draws.update(min(max(draw, least), most) for p in P for draw in ((s + d - p[0]) / e, (s + d - p[1]) / e)
+                         if least - EPS <= draw <= most + EPS)
+            for draw in sorted(draws):
+                total = (evaluate(P, s + d - e * draw) + cost_of(draw, price[h], refund, cap)
+                         + (0.0 if old else penalty))
+                if total < best - 1e-12:
+                    best, x, pstate = total, draw, old
         if x is None:
             raise ArithmeticError(f"no predecessor of slot {h} at {s} kWh")
-        g, so = split(x)
-        grid[h], solar[h] = g, so
-        s = s + d - e * x
+        solar[h] = min(x, cap) if price[h] + refund > 0 else 0.0
+        grid[h] = x - solar[h]
+        s += d - e * x
         state = pstate
     objective = objective_value(inp, grid, solar)
     status = "limit_reached" if pruned else "optimal"
@@ -390,8 +334,8 @@ def most_promising(S, to_go, n: int):
     """The ``n`` pieces with the lowest value plus relaxed cost to go at one of their ends."""
     if len(S) <= n:
         return S
-    total = np.minimum(S[:, 2] + np.interp(S[:, 0], *to_go), S[:, 3] + np.interp(S[:, 1], *to_go))
-    return S[np.sort(np.argsort(total, kind="stable")[:n])]
+    total = [min(y + relaxed(to_go, x0), y + k * (x1 - x0) + relaxed(to_go, x1)) for x0, x1, y, k in S]
+    return [S[i] for i in sorted(sorted(range(len(S)), key=total.__getitem__)[:n])]
 
 
 def objective_value(inp: PlanInput, grid: np.ndarray, solar: np.ndarray) -> float:
@@ -421,46 +365,57 @@ def relaxation_bound(inp: PlanInput) -> float | None:
 
     Returns None when even the relaxation is infeasible.
     """
-    to_go = cost_to_go(inp)
-    return None if to_go is None else float(np.interp(inp.soc0, *to_go[0]))
+    to_go = cost_to_go(inp, only_first=True)
+    return None if to_go is None else relaxed(to_go[0], inp.soc0)
 
 
-def cost_to_go(inp: PlanInput) -> list[tuple[np.ndarray, np.ndarray]] | None:
+def cost_to_go(inp: PlanInput, only_first: bool = False) -> list[tuple[list, list, list]] | None:
     """Relaxed cost of the slots from h on, by battery energy before slot h, for h = 0..H.
 
-    Each function is convex, given by its breakpoints and values; one step back in time
-    merges the slopes of the later function with those of the slot's cost. None when the
-    starting energy cannot meet the bounds.
+    Each function is convex, given by its breakpoints, their values and the slopes between them;
+    one step back in time merges the slopes of the later function with those of the slot's cost.
+    None when the starting energy cannot meet the bounds. ``only_first`` leaves out all but h = 0.
     """
-    e, H = float(inp.charge_eff), len(inp.price)
-    most = np.where(inp.solar_cap >= 0, inp.max_kwh * inp.available, 0.0)
-    lo, hi = float(inp.floor[-1]), float(inp.ceiling[-1])
-    xs, ys = np.array([lo, hi]), np.zeros(2)
+    e, H, refund = float(inp.charge_eff), len(inp.price), float(inp.refund)
+    price, trip, floor, ceiling, caps, most = (np.asarray(x, float).tolist() for x in (
+        inp.price, inp.trip, inp.floor, inp.ceiling, np.maximum(inp.solar_cap, 0.0),
+        np.where(inp.solar_cap >= 0, np.maximum(inp.max_kwh * inp.available, 0.0), 0.0)))
+    # The function from energy x on: value y there, then slopes over lengths, up to energy end.
+    x, end, y, slopes, lengths = floor[-1], ceiling[-1], 0.0, [0.0], [ceiling[-1] - floor[-1]]
     out = [None] * (H + 1)
     for h in range(H, -1, -1):
         # Energy after slot h - 1 lies within that slot's bounds.
-        lo, hi = (float(inp.floor[h - 1]), float(inp.ceiling[h - 1])) if h else (inp.soc0, inp.soc0)
-        a, b = max(lo, xs[0]), min(hi, xs[-1])
+        lo, hi = (floor[h - 1], ceiling[h - 1]) if h else (float(inp.soc0), float(inp.soc0))
+        a, b = max(lo, x), min(hi, end)
         if b < a - 1e-7:
             return None
-        ya, yb = np.interp([a, b], xs, ys)
-        inner = (xs > a + EPS) & (xs < b - EPS)
-        if b > a + EPS:
-            xs, ys = np.concatenate([[a], xs[inner], [b]]), np.concatenate([[ya], ys[inner], [yb]])
-        else:
-            xs, ys = np.array([a]), np.array([ya])
-        out[h] = (xs, ys)
+        while slopes and x + lengths[0] <= a + EPS:
+            x, y = x + lengths[0], y + slopes[0] * lengths[0]
+            del slopes[0], lengths[0]
+        if slopes:
+            y += slopes[0] * (a - x)
+            lengths[0] -= a - x
+        x = a
+        while slopes and end - lengths[-1] >= b - EPS:
+            end -= lengths[-1]
+            del slopes[-1], lengths[-1]
+        if slopes:
+            lengths[-1] -= end - b
+        end = b if slopes else a
+        if h == 0 or not only_first:
+            out[h] = (list(accumulate(lengths, initial=x)), list(accumulate(map(mul, slopes, lengths), initial=y)),
+                      slopes.copy())
         if h == 0:
             return out
         # Before slot h - 1: energy s with s + e * draw - trip = energy after it.
-        cap = max(float(inp.solar_cap[h - 1]), 0.0)
-        draw = float(max(most[h - 1], 0.0))
-        _, pieces = cost_pieces(float(inp.price[h - 1]), float(inp.refund), cap, 0.0, draw, e)
-        cost = sum(slope * length for slope, length in pieces)
-        slopes = np.concatenate([np.diff(ys) / np.diff(xs), [-p[0] for p in pieces]])
-        lens = np.concatenate([np.diff(xs), [p[1] for p in pieces]])
-        order = np.argsort(slopes[lens > EPS], kind="stable")
-        slopes, lens = slopes[lens > EPS][order], lens[lens > EPS][order]
-        x0, y0 = xs[0] + float(inp.trip[h - 1]) - e * draw, ys[0] + cost
-        xs = np.concatenate([[x0], x0 + np.cumsum(lens)])
-        ys = np.concatenate([[y0], y0 + np.cumsum(slopes * lens)])
+        _, pieces = cost_pieces(price[h - 1], refund, caps[h - 1], 0.0, most[h - 1], e)
+        x, end = x + trip[h - 1], end + trip[h - 1]
+        for slope, length in pieces:
+            if length > EPS:
+                x, y = x - length, y + slope * length
+                at = bisect_left(slopes, -slope)
+                if at < len(slopes) and slopes[at] == -slope:
+                    lengths[at] += length
+                else:
+                    slopes.insert(at, -slope)
+                    lengths.insert(at, length)
