@@ -167,6 +167,13 @@ def test_charging_slots(planner):
         20.0, 0.9, 0.3, 2.0, 0.1]
 
 
+def test_only_the_given_plans_get_slots(planner):
+    every = planner.charging_slots()
+    first = every.select("vehicle_id", "as_of").distinct().orderBy("vehicle_id", "as_of").limit(1)
+    assert planner.charging_slots(first).count() == every.join(first, ["vehicle_id", "as_of"]).count() > 0
+    assert planner.charging_slots(first.limit(0)).isEmpty()
+
+
 def test_a_period_has_the_slots_of_each_of_its_instants(world, planner):
     period = FleetPlanner(world, at(-15), at(30)).charging_slots()
     assert {r.as_of for r in period.select("as_of").distinct().collect()} == {naive(at(m)) for m in (-15, 0, 15)}
