@@ -4,6 +4,7 @@ import hashlib
 import math
 import random
 import re
+import time
 from collections import Counter
 
 import numpy as np
@@ -192,3 +193,19 @@ def test_empty_tables(spark):
     assert lexical_search.search_items(docs, items).count() == 0
     assert lexical_search.search_items(docs, items.limit(0)).count() == 0
     assert column_kmeans.cluster_vectors(vectors).count() == 0
+
+
+def test_a_step_leaves_no_shuffle_files(spark, tmp_path):
+    prepare_text(spark)
+    disk = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+
+    def files() -> set:
+        found = disk.getAllFiles()
+        return {n for n in (found.apply(i).getName() for i in range(found.size())) if n.startswith("shuffle_")}
+
+    before = files()
+    spark.range(1000).repartition(4, "id").write.parquet(str(tmp_path / "rows"))
+    until = time.monotonic() + 10
+    while files() - before and time.monotonic() < until:
+        time.sleep(0.1)
+    assert not files() - before
