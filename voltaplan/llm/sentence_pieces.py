@@ -172,6 +172,9 @@ def best_pieces(parts: list[bytes], trie: Trie, vocabulary: Vocabulary) -> tuple
 class PieceEncoder(TextEncoder):
     """Encodes texts part by part; no piece continues from a solid character into a space."""
 
+    # Pieces may join letters and signs, case counts, and no text stands for a special token.
+    _cuts, _folded, _special = None, False, ()
+
     def __init__(self, vocabulary: Vocabulary, trie: Trie):
         if any(re.search(f"[^{MARK}]{MARK}", p) for p in vocabulary.pieces):
             raise ValueError("a piece continues from a solid character into a space")
@@ -184,9 +187,9 @@ class PieceEncoder(TextEncoder):
     def _encode_whole(self, text: str) -> np.ndarray:
         return self._encode_parts(re.findall(r" *[^ ]+| +", f" {text}"))[0]
 
-    def _odd_spaces(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    def _odd_places(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         opens = offsets[:-1][np.diff(offsets) > 0]
-        return np.concatenate([super()._odd_spaces(data, offsets), opens[data[opens] == 32]])
+        return np.concatenate([super()._odd_places(data, offsets), opens[data[opens] == 32]])
 
     def _encode_parts(self, parts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         # The first part of a text comes without its space; the marker stands before it as well.

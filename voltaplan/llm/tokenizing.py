@@ -63,6 +63,8 @@ class TextEncoder:
     vocabularies); otherwise white space is dropped by the vocabulary itself.
     """
 
+    _cuts = staticmethod(_cuts)
+
     def __init__(self, path: str, spaced: bool):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
@@ -188,7 +190,7 @@ class TextEncoder:
         """The parts of a column, and where each is remembered."""
         if len(self._keys) > REMEMBERED_PARTS:
             self.forget()
-        found = W.scan(column, self._folded, _SPACE if self._spaced else W.WHITE, _cuts)
+        found = W.scan(column, self._folded, _SPACE if self._spaced else W.WHITE, self._cuts)
         keys = np.where(self._led(found), found.hash, found.hash ^ _FIRST)
         at, known = W.look_up(self._keys, keys)
         if not known.all():
