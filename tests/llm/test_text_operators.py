@@ -2,6 +2,8 @@
 
 import random
 import zlib
+from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -12,7 +14,7 @@ from voltaplan.llm import (fingerprints, jaccard_join, line_quality, neural_lm,
                            sentence_pieces, sharding, token_files, tokenizing, toxicity,
                            url_filter, vector_packing, words)
 from voltaplan.llm.common import prepare_text
-from voltaplan.session import new_run_dir
+from voltaplan.session import new_run_dir, work_root
 
 SCHEMA = "doc_id long, text string, source string, shard int, offset string, score string, toxic int"
 WORDS = [a + b for a in "ka lo mi ne pu ra so tu".split() for b in "ba de fi go hu".split()]
@@ -193,6 +195,20 @@ def test_similar_documents_with_equal_prefixes_link_without_the_first(spark):
     assert got == {i: i - (i % 3 == 2) for i in range(900)}
 
 
+def test_similar_documents_keep_only_the_tables_that_the_result_reads(spark):
+    """The prefixes and shingle sets of the steps are larger than the texts, so they go as soon as they can."""
+    def tables(job: str) -> set:
+        return {(p.parent.name, p.name) for p in Path(work_root(spark).removeprefix("file:"), job).glob("run-*/*")}
+
+    before = {job: tables(job) for job in ("similar-texts", "components")}
+    docs = [(3 * i + k, text(7000 + i, 40) + end) for i in range(20) for k, end in enumerate(("", " x", " y"))]
+    df = prepare_text(spark).createDataFrame(docs, "doc_id long, text string")
+    found = jaccard_join.similar_components(df)
+    assert [name for _, name in tables("similar-texts") - before["similar-texts"]] == ["sizes"]
+    assert all(n == 1 for n in Counter(run for run, _ in tables("components") - before["components"]).values())
+    assert {r["doc_id"]: r["component_id"] for r in found.collect()} == {i: i - i % 3 for i in range(60)}
+
+
 def test_shared_lines_reject_depleted_documents(spark):
     menu = text(9, 60)
     rows = [(i, f"{menu}\n{text(200 + i, 55)}" if i < 30 else f"{menu}\n{text(200 + i, 200)}", "h")

@@ -1,11 +1,11 @@
-"""Connected components of a link table, with every step written to shared storage."""
+"""Connected components of a link table, with every step written to shared storage until the next is."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from voltaplan.session import new_run_dir
+from voltaplan.session import StepTables
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -16,16 +16,10 @@ def connected_components(links: DataFrame) -> DataFrame:
     and smaller neighbours, so long chains halve and a hub never gathers its neighbours in
     one task: neighbours are only reduced to their minimum.
     """
-    spark = links.sparkSession
-    folder = new_run_dir(spark, "components")
-
-    def keep(df: DataFrame, step: str) -> DataFrame:
-        df.write.parquet(f"{folder}/{step}")
-        return spark.read.parquet(f"{folder}/{step}")
-
-    edges = keep(links.select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v"))
-                 .filter("u <> v").distinct(), "links")
-    before = None
+    tables = StepTables(links.sparkSession, "components")
+    edges = tables.keep(links.select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v"))
+                        .filter("u <> v").distinct(), "links")
+    last, before = "links", None
     for step in range(100):
         # Larger neighbours of v move to the smallest neighbour of v (v has it as well).
         both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
@@ -37,7 +31,9 @@ def connected_components(links: DataFrame) -> DataFrame:
         small = (large.join(lowest, "u").select(F.when(F.col("v") == F.col("m"), F.col("u"))
                                                 .otherwise(F.col("v")).alias("u"), F.col("m").alias("v"))
                  .filter("u <> v").distinct())
-        edges = keep(small, f"step-{step}")
+        edges = tables.keep(small, f"step-{step}")
+        tables.drop(last)
+        last = f"step-{step}"
         state = edges.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
         if state == before:
             return edges.select(F.col("u").alias("node"), F.col("v").alias("component"))

@@ -11,6 +11,8 @@ order, so prefixes hold rare ones.
 3. What still lies in different components and shares a prefix shingle is expanded to its
    members and verified pair by pair, members of the same group as well. So no link between
    different components is missed.
+
+Each step is written for the next ones, and removed after the last that reads it.
 """
 
 from __future__ import annotations
@@ -23,7 +25,7 @@ from pyspark.sql import functions as F
 from voltaplan.llm import words as W
 from voltaplan.llm.common import read_table, without
 from voltaplan.llm.components import connected_components
-from voltaplan.session import new_run_dir
+from voltaplan.session import StepTables
 
 WIDTH = 5
 PERCENT = 80
@@ -101,21 +103,30 @@ def _spread(shingles: np.ndarray) -> bytes:
     return np.minimum(cells, 0xFFFF).astype("<u2").tobytes()
 
 
-def _verified(pairs: DataFrame, docs: DataFrame, folder: str, width: int, percent: int) -> DataFrame:
-    """The pairs ``a``, ``b`` of document ids whose shingle sets are similar enough."""
-    spark = docs.sparkSession
-    ids = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
-    ids.write.parquet(f"{folder}/ids")
-    ids = spark.read.parquet(f"{folder}/ids")
+def _texts_of(pairs: DataFrame, docs: DataFrame, tables: StepTables, name: str) -> DataFrame:
+    """``doc_id`` and ``text`` of the documents in ``pairs``; their ids become the table ``name``."""
+    ids = tables.keep(pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct(), name)
     if ids.count() <= MOST_BROADCAST_IDS:
         ids = F.broadcast(ids)
+    return docs.select("doc_id", "text").join(ids, "doc_id", "left_semi")
 
-    def sets(batches):
+
+def _verified(pairs: DataFrame, docs: DataFrame, tables: StepTables, name: str, width: int,
+              percent: int) -> DataFrame:
+    """The pairs ``a``, ``b`` of document ids whose shingle sets are similar enough, as the table ``name``.
+
+    Counts of shingles rule out most pairs, so whole sets are only written for the few documents left.
+    """
+    def spreads(batches):
         for batch in batches:
             found = W.shingle_sets(W.scan(batch.column(1)), width)
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array([_spread(s) for s in found], pa.binary()), _lists(found)],
-                ["id", "spread", "shingles"])
+                [batch.column(0), pa.array([_spread(s) for s in found], pa.binary())], ["id", "spread"])
+
+    def sets(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), _lists(W.shingle_sets(W.scan(batch.column(1)), width))], ["id", "shingles"])
 
     def possible(batches):
         for batch in batches:
@@ -125,17 +136,21 @@ def _verified(pairs: DataFrame, docs: DataFrame, folder: str, width: int, percen
             reach = (100 + percent) * np.minimum(x, y).sum(axis=1) >= percent * (x.sum(axis=1) + y.sum(axis=1))
             yield pa.RecordBatch.from_arrays(batch.columns[:2], ["a", "b"]).filter(pa.array(reach | full))
 
-    docs.select("doc_id", "text").join(ids, "doc_id", "left_semi").mapInArrow(
-        sets, "id long, spread binary, shingles array<long>").write.parquet(f"{folder}/sets")
-    found = spark.read.parquet(f"{folder}/sets")
-    pairs = (pairs.join(found.select(F.col("id").alias("a"), F.col("spread").alias("x")), "a")
-             .join(found.select(F.col("id").alias("b"), F.col("spread").alias("y")), "b")
-             .select("a", "b", "x", "y").mapInArrow(possible, "a long, b long"))
+    counts = tables.keep(_texts_of(pairs, docs, tables, f"{name}-ids").mapInArrow(
+        spreads, "id long, spread binary"), f"{name}-counts")
+    pairs = tables.keep(pairs.join(counts.select(F.col("id").alias("a"), F.col("spread").alias("x")), "a")
+                        .join(counts.select(F.col("id").alias("b"), F.col("spread").alias("y")), "b")
+                        .select("a", "b", "x", "y").mapInArrow(possible, "a long, b long"), f"{name}-possible")
+    tables.drop(f"{name}-ids", f"{name}-counts")
+    found = tables.keep(_texts_of(pairs, docs, tables, f"{name}-left").mapInArrow(
+        sets, "id long, shingles array<long>"), f"{name}-sets")
     left = found.select(F.col("id").alias("a"), F.col("shingles").alias("x"))
     right = found.select(F.col("id").alias("b"), F.col("shingles").alias("y"))
     both = F.size(F.array_intersect("x", "y"))
-    return (pairs.join(left, "a").join(right, "b")
-            .filter(100 * both >= percent * (F.size("x") + F.size("y") - both)).select("a", "b"))
+    links = tables.keep(pairs.join(left, "a").join(right, "b")
+                        .filter(100 * both >= percent * (F.size("x") + F.size("y") - both)).select("a", "b"), name)
+    tables.drop(f"{name}-possible", f"{name}-left", f"{name}-sets")
+    return links
 
 
 def one_text_per_id(docs: DataFrame) -> DataFrame:
@@ -155,30 +170,31 @@ def similar_components(docs: DataFrame, width: int = WIDTH, percent: int = PERCE
     ``doc_id`` should be unique: rows that repeat one share its links, by the text that sorts
     first. Rows with a null ``doc_id`` are returned without a component. Other columns are left out.
     """
-    spark = docs.sparkSession
-    folder = new_run_dir(spark, "similar-texts")
+    tables = StepTables(docs.sparkSession, "similar-texts")
+    keep = tables.keep
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     single = one_text_per_id(docs)
     # Nothing before the first common shingle is shared, so what follows it in both must suffice.
     can_link = f"{100 + percent} * least(p.n - p.at, q.n - q.at) >= {percent} * (p.n + q.n)"
 
-    def keep(df: DataFrame, name: str) -> DataFrame:
-        df.write.parquet(f"{folder}/{name}")
-        return spark.read.parquet(f"{folder}/{name}")
-
     rows = keep(prefixes(docs, common_shingles(docs, width), width, percent), "rows")
     known = rows.filter("n > 0 and doc_id is not null")
     classes = keep(known.groupBy("set_key", "group_key", "n").agg(F.min("doc_id").alias("id")), "classes")
-    groups = known.groupBy("group_key", "n").agg(F.min(F.struct("doc_id", "prefix")).alias("first"),
-                                                 (F.min("set_key") < F.max("set_key")).alias("mixed"))
+    groups = keep(known.groupBy("group_key", "n").agg(
+        F.min(F.struct("doc_id", "prefix")).alias("first"),
+        (F.min("set_key") < F.max("set_key")).alias("mixed")), "groups")
+    rows = keep(rows.drop("prefix"), "sizes")
+    tables.drop("rows")
     # Most shingles occur in one group; only the others are worth keeping, and the first one of
     # each group with several classes, on which its own members meet.
     met = groups.select(F.col("first.doc_id").alias("id"), "mixed", F.posexplode("first.prefix").alias("at", "shingle"))
     shared = keep(met.withColumn("m", F.count("*").over(Window.partitionBy("shingle")))
                   .filter("m > 1 or mixed and at = 0").select("shingle", "id", "at"), "shared")
+    tables.drop("groups")
     heads = classes.groupBy("group_key", "n").agg(F.min("id").alias("id"))
     postings = keep(shared.join(heads, "id"), "postings")
-    copies = known.join(classes.select("set_key", "id"), "set_key").select(
+    tables.drop("shared")
+    copies = rows.filter("n > 0 and doc_id is not null").join(classes.select("set_key", "id"), "set_key").select(
         F.col("doc_id").alias("a"), F.col("id").alias("b"))
 
     # Each group's members against one hub per shingle, and against the group's first member.
@@ -188,7 +204,7 @@ def similar_components(docs: DataFrame, width: int = WIDTH, percent: int = PERCE
     firsts = classes.groupBy("group_key").agg(F.min("id").alias("b"))
     first_pairs = keep(near.unionByName(firsts).distinct().join(classes, "group_key").select(
         F.col("id").alias("a"), "b").filter("a <> b").distinct(), "first-pairs")
-    links = keep(_verified(first_pairs, single, f"{folder}/hubs", width, percent), "hub-links")
+    links = _verified(first_pairs, single, tables, "hub-links", width, percent)
 
     # All other members that share a prefix shingle but lie in different components.
     parts = connected_components(links)
@@ -198,6 +214,7 @@ def similar_components(docs: DataFrame, width: int = WIDTH, percent: int = PERCE
     torn = mixed.groupBy("shingle").agg(F.min("part").alias("x"), F.max("part").alias("y")) \
         .filter("x <> y").select("shingle")
     mixed = keep(mixed.join(torn, "shingle").select("shingle", "id", "n", "at", "part"), "mixed")
+    tables.drop("postings", "placed")
     met = mixed.groupBy("shingle", "part").agg(F.min("n").alias("low"), F.max("n").alias("high"))
     meetings = met.alias("p").join(met.alias("q"), "shingle").filter(
         f"p.part < q.part and 100 * p.high >= {percent} * q.low and 100 * q.high >= {percent} * p.low"
@@ -209,9 +226,11 @@ def similar_components(docs: DataFrame, width: int = WIDTH, percent: int = PERCE
             .filter(can_link).select(F.col("p.id").alias("a"), F.col("q.id").alias("b")).distinct()
             .join(first_pairs.select("a", "b").union(first_pairs.select("b", "a")), ["a", "b"], "left_anti"))
     rest = keep(rest, "rest-pairs")
-    more = keep(_verified(rest, single, f"{folder}/rest", width, percent), "more-links")
+    tables.drop("mixed", "first-pairs")
+    more = _verified(rest, single, tables, "more-links", width, percent)
 
     whole = connected_components(links.union(more).union(copies))
+    tables.drop("classes", "rest-pairs", "hub-links", "more-links")
     return rows.join(whole, rows["doc_id"] == whole["node"], "left").select(
         "doc_id", F.col("n").alias("n_shingles"), F.coalesce("component", "doc_id").alias("component_id"))
 
