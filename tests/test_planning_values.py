@@ -174,6 +174,12 @@ def test_only_the_given_plans_get_slots(planner):
     assert planner.charging_slots(first.limit(0)).isEmpty()
 
 
+def test_sites_are_dealt_out_before_they_become_slots(spark, planner):
+    sites = planner.occupied_sites()
+    assert sites.rdd.getNumPartitions() >= spark.sparkContext.defaultParallelism
+    assert sites.count() == planner.home().select("site_id", "as_of").distinct().count() > 0
+
+
 def test_a_period_has_the_slots_of_each_of_its_instants(world, planner):
     period = FleetPlanner(world, at(-15), at(30)).charging_slots()
     assert {r.as_of for r in period.select("as_of").distinct().collect()} == {naive(at(m)) for m in (-15, 0, 15)}

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from voltaplan import config
+from voltaplan.functions.frames import spread
 from voltaplan.operators import charging_dp as dp
 
 PLAN_KEY = ["vehicle_id", "as_of"]
@@ -92,16 +93,11 @@ def lower_bound_group(pdf: pd.DataFrame) -> pd.DataFrame:
 
 
 def spread_plans(slots: DataFrame) -> DataFrame:
-    """Hash the slot rows on the plan key into a fixed number of partitions.
+    """Deal the plans out to all executors: a plan's rows are few, but its solve is heavy.
 
-    A plan's rows are few but its solve is heavy, so the work is not proportional
-    to the bytes shuffled: adaptive execution would merge the small shuffle output
-    into very few tasks and solve the plans one after another. An explicit count
-    keeps every executor busy; the grouping that follows reuses this partitioning.
+    The grouping that follows reuses this partitioning.
     """
-    n = int(slots.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    n = max(n, slots.sparkSession.sparkContext.defaultParallelism)
-    return slots.repartition(n, *PLAN_KEY)
+    return spread(slots, *PLAN_KEY)
 
 
 def optimize_charging(slots: DataFrame, carry: bool = False) -> DataFrame:
