@@ -2,6 +2,7 @@
 
 import json
 import os
+import random
 from datetime import date, datetime, timedelta, timezone
 
 from conftest import assert_same_rows, data_dir, duck
@@ -25,6 +26,24 @@ def spot(payload_id, fetched, values):
     return (payload_id, "spot", "DK1", fetched, json.dumps({"areas": {"DK1": {"values": points}}}))
 
 
+def most_joined_rows(df) -> int:
+    """The largest number of rows that a join of the query returns."""
+    df.collect()
+    todo, most = [df._jdf.queryExecution().executedPlan()], 0
+    while todo:
+        node = todo.pop()
+        name = node.nodeName()
+        if name == "AdaptiveSparkPlan":
+            todo.append(node.executedPlan())
+        elif name.endswith("QueryStage"):
+            todo.append(node.plan())
+        if "Join" in name:
+            most = max(most, node.metrics().apply("numOutputRows").value())
+        todo += [node.children().apply(i) for i in range(node.children().size())]
+    assert most, "no join was found"
+    return most
+
+
 def world(spark):
     """Made-up tables: flat fees of 0.5 kr, a band of 0.1 kr from 3:00 local, prices for three hours."""
     def table(name, rows):
@@ -72,6 +91,29 @@ def test_plans_meet_the_part_of_sessions_inside_their_span(spark):
     assert all(abs(whole - a - b) < 1e-9 for whole, a, b in zip(got[1], got[6], got[7]))
 
 
+def test_plans_meet_overlapping_sessions_without_pairing_them(spark):
+    # Made-up sessions of one busy vehicle that all overlap, and overlapping plans, within one day.
+    rng = random.Random(5)
+    hour = history.HOUR
+    pieces = []
+    for _ in range(400):
+        h, a, b = rng.randrange(24), rng.randrange(hour), rng.randrange(hour)
+        pieces.append((7, h * hour + min(a, b), h * hour + max(a, b), rng.random(), rng.choice([None, 1.0, -2.0])))
+    spans = [sorted(rng.randrange(24 * hour) for _ in range(2)) for _ in range(500)]
+    hours = spark.createDataFrame(pieces, "vehicle_id long, piece_from long, piece_to long, kwh double, price_kr double")
+    plans = spark.createDataFrame([(i, 7, a, b) for i, (a, b) in enumerate(spans)], "plan_id long, vehicle_id long, "
+                                  "a long, b long").selectExpr("plan_id", "vehicle_id", "timestamp_micros(a) AS as_of",
+                                  "timestamp_micros(b) AS horizon_end", "0D AS planned_kwh", "0D AS planned_cost")
+    found = history.planned_vs_actual(plans, hours)
+    assert most_joined_rows(found) <= 2 * len(spans)
+    for r in found.collect():
+        begin, end = spans[r.plan_id]
+        parts = [(kwh * max(min(t, end) - max(f, begin), 0) / (t - f), price) for _, f, t, kwh, price in pieces]
+        assert abs(r.actual_kwh - sum(kwh for kwh, _ in parts)) < 1e-9
+        assert abs(r.priced_kwh - sum(kwh for kwh, price in parts if price)) < 1e-9
+        assert abs(r.actual_cost - sum(kwh * price for kwh, price in parts if price)) < 1e-9
+
+
 def test_forecast_error_counts_only_hours_ahead_with_a_price(spark):
     rows = history.price_forecast_error(world(spark)[0]).collect()
     assert [tuple(r) for r in rows] == [("DK1", "forecast_map", 0, 2, 100.0, 200.0)]

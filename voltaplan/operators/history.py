@@ -1,8 +1,8 @@
 """Looking back: what charging really cost, and how plans and price forecasts turned out.
 
-Sessions are cut at full hours, because prices change there. A piece lies within one hour and so
-within one UTC day, which lets plans meet sessions by vehicle and day: a busy vehicle's rows spread
-over its days, and a plan is compared only with the sessions of the days that it covers.
+Sessions are cut at full hours, because prices change there. A plan is compared with them by the
+vehicle's meter readings at its begin and end. These are running sums by vehicle and hour, so a busy
+vehicle's rows spread over its hours, and plans that overlap do not read the same sessions again.
 """
 
 from __future__ import annotations
@@ -83,26 +83,83 @@ def charging_session_costs(sessions: DataFrame, hours: DataFrame) -> DataFrame:
         or_zero("priced_kwh"), or_zero("cost_kr"))
 
 
+def drawn_until(instants: DataFrame, hours: DataFrame) -> DataFrame:
+    """Meter readings: what each vehicle's sessions drew before each of ``instants``.
+
+    ``instants`` has distinct rows of ``vehicle_id`` and ``at`` (microseconds since 1970). ``kwh``,
+    ``priced_kwh`` and ``cost`` are structs of the energy or cost ``drawn`` so far and of how many
+    pieces have ``begun`` and ``ended``. Running sums within each hour, and over a vehicle's hours,
+    take one pass each, however many sessions and instants fall together.
+    """
+    start, end = F.col("piece_from"), F.col("piece_to")
+    hour = F.floor(start / HOUR)
+    known = F.when(F.col("price_kr").isNotNull(), F.col("kwh"))
+    values = {"kwh": F.col("kwh"), "priced_kwh": known, "cost": F.col("kwh") * F.col("price_kr")}
+    counts = [f"{part}_{name}" for name in values for part in ("begun", "ended")]
+    sums = [f"{part}_{name}" for name in values for part in ("whole", "rate", "base")]
+    pieces = hours.filter(F.col("kwh").isNotNull()).select(
+        "vehicle_id", hour.alias("hour"), (start - hour * HOUR).alias("_from"), (end - start).alias("_length"),
+        *(value.alias(name) for name, value in values.items()))
+
+    def change(sign: int) -> list[Column]:
+        """What a piece's begin (1) or end (-1) adds: a rate while it runs, its whole value after."""
+        out = [F.col("_from") if sign > 0 else F.col("_from") + F.greatest(F.col("_length") - 1, F.lit(0))]
+        for name in values:
+            value, there = F.coalesce(name, F.lit(0.0)), F.col(name).isNotNull().cast("long")
+            rate = F.when(F.col("_length") > 0, sign * value / F.col("_length")).otherwise(F.lit(0.0))
+            parts = {"begun": there if sign > 0 else F.lit(0), "ended": there if sign < 0 else F.lit(0),
+                     "whole": value if sign < 0 else F.lit(0.0), "rate": rate, "base": rate * F.col("_from")}
+            out += [part.alias(f"{key}_{name}") for key, part in parts.items()]
+        return [out[0].cast("long").alias("_at"), *out[1:]]
+
+    asked = F.floor(F.col("at") / HOUR)
+    marks = instants.select("vehicle_id", asked.alias("hour"), (F.col("at") - asked * HOUR).alias("_at"), "at")
+    rows = pieces.select("vehicle_id", "hour", *change(1)).unionByName(
+        pieces.select("vehicle_id", "hour", *change(-1))).unionByName(marks, allowMissingColumns=True)
+
+    by_hour = rows.groupBy("vehicle_id", "hour").agg(
+        *(F.sum(c).alias(c) for c in [*counts, *(f"whole_{name}" for name in values)]))
+    before = Window.partitionBy("vehicle_id").orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = by_hour.select("vehicle_id", "hour", *(
+        F.coalesce(F.sum(c).over(before), F.lit(0)).alias(f"past_{c}") for c in by_hour.columns[2:]))
+    within = Window.partitionBy("vehicle_id", "hour").orderBy("_at").rangeBetween(Window.unboundedPreceding, -1)
+    read = rows.select("vehicle_id", "hour", "at", "_at", *(
+        F.coalesce(F.sum(c).over(within), F.lit(0)).alias(c) for c in [*counts, *sums])).filter(F.col("at").isNotNull())
+
+    def reading(name: str) -> Column:
+        running = F.when(F.col(f"begun_{name}") > F.col(f"ended_{name}"),
+                         F.col("_at") * F.col(f"rate_{name}") - F.col(f"base_{name}")).otherwise(F.lit(0.0))
+        return F.struct((F.col(f"past_whole_{name}") + F.col(f"whole_{name}") + running).alias("drawn"),
+                        *((F.col(f"past_{part}_{name}") + F.col(f"{part}_{name}")).alias(part)
+                          for part in ("begun", "ended"))).alias(name)
+
+    return read.join(earlier, ["vehicle_id", "hour"]).select("vehicle_id", "at", *map(reading, values))
+
+
 def planned_vs_actual(plans: DataFrame, hours: DataFrame) -> DataFrame:
     """What each plan expected beside what the vehicle's sessions drew and cost within its span.
 
-    A session partly inside the span counts for that part. Copies of a plan count once.
+    That is the difference of two meter readings (see :func:`drawn_until`). A session partly inside
+    the span counts for that part. Copies of a plan count once.
     """
-    begin, end = F.unix_micros("as_of"), F.unix_micros("horizon_end")
-    day = F.explode_outer(F.when(end > begin, F.sequence(F.floor(begin / DAY), F.floor((end - 1) / DAY))))
-    spans = plans.dropDuplicates(["plan_id"]).withColumn("_day", day)
-    pieces = hours.select("vehicle_id", F.floor(F.col("piece_from") / DAY).alias("_day"), "piece_from",
-                          "piece_to", "kwh", "price_kr")
-    low, high = F.greatest("piece_from", begin), F.least("piece_to", end)
-    length = F.col("piece_to") - F.col("piece_from")
-    inside = F.when(length > 0, F.greatest(high - low, F.lit(0)) / length).otherwise(
-        ((F.col("piece_from") >= begin) & (F.col("piece_from") < end)).cast("double"))
-    kwh = F.col("kwh") * inside
-    columns = ["plan_id", "vehicle_id", "as_of", "horizon_end", "planned_kwh", "planned_cost"]
-    sums = {"actual_kwh": kwh, "priced_kwh": F.when(F.col("price_kr").isNotNull(), kwh),
-            "actual_cost": kwh * F.col("price_kr")}
-    return spans.join(pieces, ["vehicle_id", "_day"], "left").groupBy(*columns).agg(
-        *(F.coalesce(F.sum(value), F.lit(0.0)).alias(name) for name, value in sums.items()))
+    plans = plans.dropDuplicates(["plan_id"]).withColumn("_begin", F.unix_micros("as_of")) \
+        .withColumn("_end", F.unix_micros("horizon_end"))
+    instants = plans.filter("_end > _begin").select("vehicle_id", F.explode(F.array("_begin", "_end")).alias("at"))
+    readings = drawn_until(instants.distinct(), hours)
+
+    def between(name: str) -> Column:
+        first, last = F.col(f"_first.{name}"), F.col(f"_last.{name}")
+        # Nothing lies inside when all pieces that had begun by the end had ended by the begin.
+        some = (F.col("_end") > F.col("_begin")) & (last["begun"] > first["ended"])
+        return F.when(some, last["drawn"] - first["drawn"]).otherwise(F.lit(0.0))
+
+    for instant, name in (("_begin", "_first"), ("_end", "_last")):
+        reading = readings.select("vehicle_id", F.col("at").alias(instant),
+                                  F.struct("kwh", "priced_kwh", "cost").alias(name))
+        plans = plans.join(reading, ["vehicle_id", instant], "left")
+    return plans.select("plan_id", "vehicle_id", "as_of", "horizon_end", "planned_kwh", "planned_cost",
+                        between("kwh").alias("actual_kwh"), between("priced_kwh").alias("priced_kwh"),
+                        between("cost").alias("actual_cost"))
 
 
 # ---------------------------------------------------------------- forecasts and plans over time
