@@ -52,6 +52,16 @@ def random_plan(rng, H):
         start_penalty=PENALTY)
 
 
+def test_a_plan_that_need_not_charge_is_solved_without_a_search(monkeypatch):
+    n = 96
+    inp = dp.PlanInput(price=np.linspace(0.5, 2.0, n), available=np.ones(n), solar_cap=np.zeros(n), trip=np.zeros(n),
+                       floor=np.full(n, 20.0), ceiling=np.full(n, 40.0), soc0=20.0, charge_eff=0.9, min_kwh=0.3,
+                       max_kwh=2.0, refund=0.1)
+    monkeypatch.setattr(dp, "search", None)
+    r = dp.solve(inp)
+    assert (r.status, r.objective, r.grid.sum(), r.solar.sum()) == ("optimal", 0.0, 0.0, 0.0)
+
+
 @pytest.mark.parametrize("seed", range(40))
 def test_exact_solver_matches_brute_force_on_grid_instances(seed):
     rng = np.random.default_rng(seed)

@@ -224,6 +224,9 @@ def solve(inp: PlanInput) -> PlanResult:
     if to_go is None:
         return PlanResult("infeasible", None, None, None)
     bound = relaxed(to_go[0], inp.soc0)
+    idle = np.zeros(len(inp.price))
+    if bound >= -SURE and violations(inp, idle, idle) <= EPS:  # nothing beats not charging at all
+        return PlanResult("optimal", idle, idle.copy(), 0.0)
     best = None
     for few in QUICK_PIECES:
         best = search(inp, to_go, INF, few)
