@@ -180,6 +180,12 @@ def test_sites_are_dealt_out_before_they_become_slots(spark, planner):
     assert sites.count() == planner.home().select("site_id", "as_of").distinct().count() > 0
 
 
+def test_plans_are_checked_without_building_slots(world, monkeypatch):
+    monkeypatch.setattr(FleetPlanner, "site_slots", None)
+    got = FleetPlanner(world, NOW).prechecks().orderBy("vehicle_id").collect()
+    assert [(r.vehicle_id, r.status, r.n_slots) for r in got] == [(1, None, 16), (2, "trip_infeasible", 16)]
+
+
 def test_a_period_has_the_slots_of_each_of_its_instants(world, planner):
     period = FleetPlanner(world, at(-15), at(30)).charging_slots()
     assert {r.as_of for r in period.select("as_of").distinct().collect()} == {naive(at(m)) for m in (-15, 0, 15)}
