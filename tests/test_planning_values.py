@@ -186,6 +186,12 @@ def test_plans_are_checked_without_building_slots(world, monkeypatch):
     assert [(r.vehicle_id, r.status, r.n_slots) for r in got] == [(1, None, 16), (2, "trip_infeasible", 16)]
 
 
+def test_forecasts_are_kept_for_coming_slots_only(world):
+    _, values = FleetPlanner(world, at(30)).solar()
+    got = sorted((r.payload_id, r.slot_ts, r.irradiance) for r in values.collect())
+    assert got == [(2, naive(at(m)), 1000.0 if m < 60 else 600.0) for m in range(30, 120, 15)]
+
+
 def test_a_period_has_the_slots_of_each_of_its_instants(world, planner):
     period = FleetPlanner(world, at(-15), at(30)).charging_slots()
     assert {r.as_of for r in period.select("as_of").distinct().collect()} == {naive(at(m)) for m in (-15, 0, 15)}

@@ -2,7 +2,7 @@ import json
 from datetime import datetime
 
 from voltaplan.functions.columns import ts_lit
-from voltaplan.sources.solar_feeds import decode_irradiance, newest_usable_payloads
+from voltaplan.sources.solar_feeds import decode_irradiance, newest_usable_payloads, payloads_reaching
 
 AS_OF = datetime(2024, 4, 10, 10, 0)
 
@@ -32,3 +32,11 @@ def test_newest_usable_payload_skips_broken_and_future_ones(spark):
     # Local midnight in Copenhagen (CEST) is 22:00 UTC the day before.
     two = sorted((r.ts, r.irradiance) for r in dec.filter("payload_id = 2").collect())
     assert two == [(datetime(2024, 4, 9, 22, 0), 1.0), (datetime(2024, 4, 9, 23, 0), 11.0)]
+
+
+def test_forecasts_that_can_reach_an_instant_are_kept_in_every_time_zone(spark):
+    # Made-up forecasts: 23:00 in Pago Pago is 10:00 UTC on the next day; the second one ended a day earlier.
+    rows = [(1, "hourly", hourly([5.0], "2024-04-09T23:00")), (2, "hourly", hourly([5.0], "2024-04-08T23:00")),
+            (3, "hourly", hourly([5.0], "2024-04-11T00:00")), (4, "hourly", "{}")]
+    feeds = spark.createDataFrame(rows, "payload_id long, resolution string, body string")
+    assert {r.payload_id for r in payloads_reaching(feeds, ts_lit(AS_OF)).collect()} == {1, 3}

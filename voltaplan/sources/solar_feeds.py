@@ -39,6 +39,16 @@ def usable_payloads(solar_feeds: DataFrame) -> DataFrame:
     return parsed.filter(usable).drop("_j")
 
 
+def payloads_reaching(solar_feeds: DataFrame, instant) -> DataFrame:
+    """The payloads that can have values at or after ``instant``, whatever the time zone of their site.
+
+    Times are local, at most 14 hours off UTC, so a day's margin keeps every payload that counts.
+    """
+    times, _ = _arrays(F.from_json("body", IRRADIANCE_SCHEMA))
+    earliest = instant - F.expr("INTERVAL 1 DAY")
+    return solar_feeds.filter(F.exists(times, lambda t: F.try_to_timestamp(t) >= earliest))
+
+
 def newest_usable_payloads(solar_feeds: DataFrame, as_of_col) -> DataFrame:
     """The newest payload per site and resolution fetched by ``as_of`` that can decode."""
     order = F.struct("fetched_at", "payload_id")
